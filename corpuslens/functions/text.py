@@ -13,7 +13,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMPTY_TOKENS = F.array().cast("array<string>")
+
+
+def _empty_tokens() -> Column:
+    return F.array().cast("array<string>")
+
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 ASCII_WHITESPACE = r" \t\n\x0B\f\r"
@@ -60,7 +64,7 @@ def clean_tokens(text: Column, stop_words: Sequence[str]) -> Column:
     parts = F.split(kept, f"[{ASCII_WHITESPACE}]+", -1)
     stop = list(stop_words)
     tokens = F.filter(parts, lambda w: (F.length(w) >= 2) & ~w.isin(stop) if stop else F.length(w) >= 2)
-    return F.coalesce(tokens, EMPTY_TOKENS)
+    return F.coalesce(tokens, _empty_tokens())
 
 
 def word_tokens(text: Column) -> Column:
@@ -73,15 +77,15 @@ def word_tokens(text: Column) -> Column:
     spaced = F.regexp_replace(F.lower(text), WORD_SPLIT_PATTERN, " ")
     parts = F.split(spaced, r"\s+", -1)
     stripped = F.transform(parts, lambda w: F.regexp_replace(w, r"^'+|[.']+$", ""))
-    return F.coalesce(F.filter(stripped, lambda w: w.rlike(r"^\p{L}+$")), EMPTY_TOKENS)
+    return F.coalesce(F.filter(stripped, lambda w: w.rlike(r"^\p{L}+$")), _empty_tokens())
 
 
 def remove_words(tokens: Column, words: Sequence[str]) -> Column:
     """Drop the elements equal to a listed word, keeping order and repeats of the rest."""
     stop = list(words)
     if not stop:
-        return F.coalesce(tokens, EMPTY_TOKENS)
-    return F.coalesce(F.filter(tokens, lambda w: ~w.isin(stop)), EMPTY_TOKENS)
+        return F.coalesce(tokens, _empty_tokens())
+    return F.coalesce(F.filter(tokens, lambda w: ~w.isin(stop)), _empty_tokens())
 
 
 def changing_forms(lemmas: Sequence[str], exceptions: Mapping[str, str]) -> list[str]:
@@ -134,7 +138,7 @@ def noun_lemma(word: Column, lemmas: Sequence[str], exceptions: Mapping[str, str
 def lemmatize(tokens: Column, lemmas: Sequence[str], exceptions: Mapping[str, str]) -> Column:
     """Replace each token with its noun lemma; the list keeps its length and order."""
     forms = changing_forms(lemmas, exceptions)
-    return F.coalesce(F.transform(tokens, lambda w: noun_lemma(w, lemmas, exceptions, forms)), EMPTY_TOKENS)
+    return F.coalesce(F.transform(tokens, lambda w: noun_lemma(w, lemmas, exceptions, forms)), _empty_tokens())
 
 
 def clean_lemmas(text: Column, stop_words: Sequence[str], lemmas: Sequence[str], exceptions: Mapping[str, str]) -> Column:

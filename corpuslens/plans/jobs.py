@@ -256,3 +256,44 @@ def run_raw_slice_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     from corpuslens.operators.audit import raw_slice_audit
 
     return raw_slice_audit(_papers(spark, base_dir))
+
+
+# Streaming runners: the landed-entries table file is the stream's only input file.
+
+FEED_FILE = "feed_entries.parquet"
+
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    out = new_run_dir(spark, label)
+    return out, f"{out}/_checkpoint"
+
+
+def run_feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    from corpuslens.streaming import feeds
+
+    out, ck = _stream_dirs(spark, "feed-stream")
+    return feeds.feed_stream_ingest(spark, base_dir, out, ck, file_glob=FEED_FILE)
+
+
+def run_stream_papers_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    from corpuslens.streaming import feeds
+
+    out, ck = _stream_dirs(spark, "stream-monthly")
+    return feeds.stream_papers_per_month(spark, base_dir, out, ck, file_glob=FEED_FILE)
+
+
+def run_stream_word_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    from corpuslens.plans.reports import DEFAULT_WORDS
+    from corpuslens.streaming import feeds
+
+    out, ck = _stream_dirs(spark, "stream-words")
+    lex = _inputs(spark, base_dir, "stop_words")
+    return feeds.stream_word_trend(spark, base_dir, lex, DEFAULT_WORDS, out, ck, file_glob=FEED_FILE)
+
+
+def run_stream_enrich_and_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    from corpuslens.streaming import feeds
+
+    out, ck = _stream_dirs(spark, "stream-enrich")
+    lex = _inputs(spark, base_dir, "stop_words", "sentiment_lexicon")
+    return feeds.stream_enrich_and_load(spark, base_dir, lex, out, ck, file_glob=FEED_FILE)

@@ -73,8 +73,8 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).withColumn("published_date", day)
 
 
-def accepted_papers(parsed: DataFrame) -> DataFrame:
-    """Raw paper rows of the accepted entries of :func:`parse_entries`."""
+def accepted_papers(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Raw paper rows of the accepted entries of :func:`parse_entries` (plus ``extra`` columns)."""
     e = F.col("e")
     return parsed.where(F.col("reason").isNull()).select(
         "entry_seq",
@@ -89,6 +89,7 @@ def accepted_papers(parsed: DataFrame) -> DataFrame:
                    F.array().cast("array<string>")).alias("categories"),
         "query_domain",
         "landed_at",
+        *extra,
     )
 
 
