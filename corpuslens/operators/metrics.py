@@ -112,32 +112,50 @@ def avg_authors_per_month_rows(papers: DataFrame, domain: str = "hep-ex") -> Dat
 def domain_monthly_overview(papers: DataFrame) -> DataFrame:
     """Per exact domain key and month: distinct papers, mean title and abstract words, mean authors.
 
-    One scan of the store feeds all four measures. Each mean is over its own
-    distinct (id, date, value) triples, so the three deduplications run as
-    separate aggregations on fingerprints and are joined on (domain_key, month),
-    a key whose cardinality is domains times months.
+    One scan and two shuffles serve all four measures. The first groups by
+    (domain_key, month, id) and keeps, per measure, the set of distinct
+    (date, fingerprint, value) triples of that paper, which is tiny (a paper's
+    repeats and revisions). The second sums those per (domain_key, month). Each
+    mean is therefore over distinct (id, date, value) triples, as in the
+    single-measure queries, without a join between measures.
     """
     rows = with_domain_key(papers).select(
-        "domain_key", month_key("submission_date").alias("month"), "id", "submission_date",
-        text_fingerprint("title").alias("fp_title"), space_word_count("title").alias("w_title"),
-        text_fingerprint("summary").alias("fp_summary"), space_word_count("summary").alias("w_summary"),
-        list_fingerprint("author").alias("fp_author"), list_length("author").alias("n_authors"),
+        "domain_key", month_key("submission_date").alias("month"), "id",
+        F.struct("submission_date", text_fingerprint("title").alias("fp"),
+                 space_word_count("title").alias("v")).alias("title"),
+        F.struct("submission_date", text_fingerprint("summary").alias("fp"),
+                 space_word_count("summary").alias("v")).alias("summary"),
+        F.struct("submission_date", list_fingerprint("author").alias("fp"),
+                 list_length("author").alias("v")).alias("author"),
     )
-    keys = ["domain_key", "month"]
-    counts = rows.groupBy(*keys).agg(F.count_distinct("id").alias("papers"))
-    title = (
-        rows.dropDuplicates([*keys, "id", "submission_date", "fp_title"])
-        .groupBy(*keys).agg(F.avg("w_title").alias("avg_title_words"))
+    per_paper = rows.groupBy("domain_key", "month", "id").agg(
+        *[F.collect_set(m).alias(m) for m in ("title", "summary", "author")]
     )
-    summary = (
-        rows.dropDuplicates([*keys, "id", "submission_date", "fp_summary"])
-        .groupBy(*keys).agg(F.avg("w_summary").alias("avg_summary_words"))
+
+    def total(m: str):
+        return F.aggregate(m, F.lit(0).cast("long"), lambda acc, x: acc + F.coalesce(x["v"], F.lit(0)).cast("long"))
+
+    def known(m: str):
+        return F.size(F.filter(m, lambda x: x["v"].isNotNull()))
+
+    sums = per_paper.select(
+        "domain_key", "month", "id",
+        *[x for m in ("title", "summary", "author") for x in (total(m).alias(f"{m}_sum"), known(m).alias(f"{m}_n"))],
     )
-    authors = (
-        rows.dropDuplicates([*keys, "id", "submission_date", "fp_author"])
-        .groupBy(*keys).agg(F.avg("n_authors").cast("double").alias("avg_authors"))
+
+    def mean(m: str):
+        return F.try_divide(F.sum(f"{m}_sum").cast("double"), F.sum(f"{m}_n").cast("double"))
+
+    return (
+        sums.groupBy("domain_key", "month")
+        .agg(
+            F.count("id").alias("papers"),
+            mean("title").alias("avg_title_words"),
+            mean("summary").alias("avg_summary_words"),
+            mean("author").alias("avg_authors"),
+        )
+        .orderBy("domain_key", "month")
     )
-    return counts.join(title, keys).join(summary, keys).join(authors, keys).orderBy(*keys)
 
 
 def papers_per_month_approx(papers: DataFrame, relative_sd: float = 0.01) -> DataFrame:

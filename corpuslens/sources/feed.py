@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpuslens.sources.tables import spread_for_cpu
+
 # Declared schema of one <entry>: element texts, author names, category terms.
 ENTRY_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -61,7 +63,7 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     submission date is the date part of that UTC instant, whatever the session
     time zone.
     """
-    parsed = entries.withColumn("e", F.from_xml(_normalised_xml(F.col("entry_xml")), ENTRY_SCHEMA, XML_OPTIONS))
+    parsed = spread_for_cpu(entries).withColumn("e", F.from_xml(_normalised_xml(F.col("entry_xml")), ENTRY_SCHEMA, XML_OPTIONS))
     published = F.col("e.published")
     day = F.try_to_date(published.substr(1, 10), "yyyy-MM-dd")
     reason = (
