@@ -119,6 +119,8 @@ def spread_for_cpu(df: DataFrame, spark: SparkSession | None = None) -> DataFram
     A scan with fewer tasks than the cluster has cores (a single-row-group file,
     say) is round-robin repartitioned so the tokenizing runs in parallel.
     """
+    if df.isStreaming:
+        return df
     spark = spark or df.sparkSession
     cores = default_parallelism(spark)
     if df.rdd.getNumPartitions() < cores:
