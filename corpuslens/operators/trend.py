@@ -95,7 +95,7 @@ def trend_band(series: DataFrame, x: str = "x", y: str = "value", by: Sequence[s
 
 
 def series_with_band(series: DataFrame, label: str = "month", x: str = "x", y: str = "value",
-                     points: int = GRID_POINTS) -> DataFrame:
+                     points: int = GRID_POINTS, by: Sequence[str] = ()) -> DataFrame:
     """A monthly series and its fit as the chart draws it.
 
     Rows of kind 'month' carry the series with fitted value and band at their x;
@@ -103,18 +103,18 @@ def series_with_band(series: DataFrame, label: str = "month", x: str = "x", y: s
     rows. The fit statistics reach the month rows through a window over the
     series, which is already aggregated (one row per month), so no join is needed.
     """
-    w = Window.partitionBy()
+    w = Window.partitionBy(*by)
     with_stats = series.withColumns({name: c.over(w) for name, c in _fit_exprs(x, y).items()})
     with_stats = _finish_fit(with_stats).where(F.col("n") >= 1)
     fitted, lower, upper = fitted_and_band(F.col(x))
     months = with_stats.select(
-        F.lit("month").alias("kind"), F.lit(None).cast("int").alias("i"), F.col(label).alias("month"),
+        *by, F.lit("month").alias("kind"), F.lit(None).cast("int").alias("i"), F.col(label).alias("month"),
         F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("value"),
         fitted.alias("fitted"), lower.alias("lower"), upper.alias("upper"),
     )
-    band = trend_band(series, x, y, (), points)
+    band = trend_band(series, x, y, by, points)
     grid = band.select(
-        F.lit("grid").alias("kind"), "i", F.lit(None).cast("string").alias("month"), "x",
+        *by, F.lit("grid").alias("kind"), "i", F.lit(None).cast("string").alias("month"), "x",
         F.lit(None).cast("double").alias("value"), "fitted", "lower", "upper",
     )
     return months.unionByName(grid)

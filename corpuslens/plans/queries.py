@@ -301,3 +301,21 @@ def report_bigram_trends(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.validate_requests(tables.read_table(spark, base_dir, "report_requests"))
+
+
+def named_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid report request served with the rows of its report."""
+    return reports.serve_requests(tables.read_table(spark, base_dir, "report_requests"), _papers(spark, base_dir),
+                                  _stop(spark, base_dir))
+
+
+def term_emergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    from corpuslens.operators.emergence import term_emergence as emergence
+
+    return emergence(_papers(spark, base_dir), _stop(spark, base_dir), "cs", "cleaned_title")
+
+
+def term_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    from corpuslens.operators.emergence import term_correlation as correlation
+
+    return correlation(_papers(spark, base_dir), _stop(spark, base_dir), "hep-ex")

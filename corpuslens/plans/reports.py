@@ -139,3 +139,161 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         F.when(valid & is_top, F.coalesce(top_n, F.lit(DEFAULT_TOP_N))).cast("int").alias("top_n_used"),
         F.when(valid & is_trend, F.coalesce(given_terms, default_terms)).alias("terms_used"),
     ).orderBy("request_id")
+
+
+# Serving many requests at once -------------------------------------------------------
+
+SERVED_COLUMNS = (
+    "request_id bigint, report string, domain string, kind string, i int, period string, term string, "
+    "value double, x double, fitted double, lower double, upper double, percent double, rank int, label string, "
+    "found boolean, peak bigint"
+)
+
+
+def _family_rows(papers: DataFrame) -> DataFrame:
+    """Rows of the served domain families, tagged with the served domain they belong to."""
+    from corpuslens.functions.columns import domain_key, domain_key_value
+
+    key = domain_key("harvest_domain")
+    family = F.lit(None).cast("string")
+    for d in reversed(SERVED_DOMAINS):
+        family = F.when(key.startswith(domain_key_value(d)), F.lit(d)).otherwise(family)
+    return papers.withColumn("family", family).where(F.col("family").isNotNull())
+
+
+def _served_series(rows: DataFrame) -> DataFrame:
+    """(family, report, month, value) for the four series reports, with their duplicate rules."""
+    from corpuslens.functions.columns import list_fingerprint, list_length, month_key, space_word_count, text_fingerprint
+
+    month = month_key("submission_date").alias("month")
+    counts = rows.groupBy("family", month).agg(F.count_distinct("id").cast("double").alias("value")).withColumn(
+        "report", F.lit("papers_per_month"))
+    parts = [counts]
+    for report, fp, val in (
+        ("avg_title_length", text_fingerprint("title"), space_word_count("title")),
+        ("avg_summary_length", text_fingerprint("summary"), space_word_count("summary")),
+        ("avg_authors", list_fingerprint("author"), list_length("author")),
+    ):
+        triples = rows.select("family", "id", "submission_date", fp.alias("fp"), val.alias("v")).dropDuplicates(
+            ["family", "id", "submission_date", "fp"])
+        parts.append(triples.groupBy("family", month_key("submission_date").alias("month"))
+                     .agg(F.avg("v").cast("double").alias("value")).withColumn("report", F.lit(report)))
+    out = parts[0].select("family", "report", "month", "value")
+    for p in parts[1:]:
+        out = out.unionByName(p.select("family", "report", "month", "value"))
+    return out
+
+
+def serve_requests(requests: DataFrame, papers: DataFrame, lex: Lexicons) -> DataFrame:
+    """Rows of every valid request's report, in one long table keyed by request_id.
+
+    Requests are validated first; the distinct parameter sets then drive one
+    set-based computation per report family, never one job per request:
+
+    * series reports: the four monthly series of every served domain, fitted and
+      banded per (domain, report) with grouped windows;
+    * top reports: paper counts per (domain, column, kind, term), ranked once
+      and cut at each request's top_n, with shares per request;
+    * trend reports: yearly paper counts of the requested terms only, joined
+      back to the requests with found and peak.
+
+    Columns: request_id, report, domain, kind ('month', 'grid', 'top', 'trend'),
+    i, period (month or year), term, value, x, fitted, lower, upper, percent,
+    rank, label, found, peak.
+    """
+    from pyspark.sql import Window
+
+    from corpuslens.functions.columns import bigrams, month_start_day, year_key
+    from corpuslens.functions.text import clean_tokens
+    from corpuslens.sources.tables import spread_for_cpu
+
+    checked = validate_requests(requests).where("valid").join(
+        requests.select("request_id", "report", "domain"), "request_id")
+    checked = checked.persist()
+    rows = _family_rows(papers)
+
+    # Series reports.
+    series = _served_series(rows).withColumn("x", month_start_day("month"))
+    banded = trend.series_with_band(series, "month", "x", "value", by=["family", "report"])
+    series_req = checked.where(F.col("report").isin(list(SERIES_REPORTS))).select("request_id", "report", "domain")
+    series_out = series_req.join(
+        banded.withColumnRenamed("family", "domain"), ["domain", "report"]
+    ).select(
+        "request_id", "report", "domain", "kind", "i", F.col("month").alias("period"),
+        F.lit(None).cast("string").alias("term"), "value", "x", "fitted", "lower", "upper",
+        F.lit(None).cast("double").alias("percent"), F.lit(None).cast("int").alias("rank"),
+        F.lit(None).cast("string").alias("label"), F.lit(None).cast("boolean").alias("found"),
+        F.lit(None).cast("long").alias("peak"),
+    )
+
+    # Token lists of the family rows, both columns, computed once.
+    tok = spread_for_cpu(rows.select("family", "id", "submission_date", "title", "summary")).select(
+        "family", "id", year_key("submission_date").alias("year"),
+        clean_tokens(F.col("title"), lex.stop_words).alias("cleaned_title"),
+        clean_tokens(F.col("summary"), lex.stop_words).alias("cleaned_summary"),
+    )
+    long_tokens = tok.select("family", "id", "year", F.explode(F.array(
+        F.struct(F.lit("cleaned_title").alias("column"), F.col("cleaned_title").alias("tokens")),
+        F.struct(F.lit("cleaned_summary").alias("column"), F.col("cleaned_summary").alias("tokens")),
+    )).alias("t")).select("family", "id", "year", "t.column", "t.tokens")
+
+    # Top reports.
+    spec = F.create_map(*[x for name, (kind, col) in TOP_REPORT_SPECS.items()
+                          for x in (F.lit(name), F.struct(F.lit(kind).alias("kind"), F.lit(col).alias("column")))])
+    top_req = checked.where(F.col("report").isin(list(TOP_REPORTS))).select(
+        "request_id", "report", "domain", "top_n_used",
+        F.element_at(spec, F.col("report")).getField("kind").alias("kind"),
+        F.element_at(spec, F.col("report")).getField("column").alias("column"),
+    )
+    top_out = None
+    wanted = top_req.groupBy("domain", "kind", "column").agg(F.max("top_n_used").alias("depth"))
+    terms_long = long_tokens.select("family", "id", "column", F.explode(F.array(
+        F.struct(F.lit("word").alias("kind"), F.array_distinct("tokens").alias("terms")),
+        F.struct(F.lit("bigram").alias("kind"), F.array_distinct(bigrams("tokens")).alias("terms")),
+    )).alias("k")).select("family", "id", "column", "k.kind", F.explode("k.terms").alias("term"))
+    counts = terms_long.groupBy("family", "column", "kind", "term").agg(F.count_distinct("id").alias("count"))
+    ranked = counts.withColumnRenamed("family", "domain").join(wanted, ["domain", "kind", "column"]).withColumn(
+        "pos", F.row_number().over(Window.partitionBy("domain", "kind", "column").orderBy(F.desc("count"), "term"))
+    ).where(F.col("pos") <= F.col("depth"))
+    per_request = top_req.join(ranked, ["domain", "kind", "column"]).where(F.col("pos") <= F.col("top_n_used"))
+    wr = Window.partitionBy("request_id")
+    share = per_request.withColumn("total", F.sum("count").over(wr)).withColumn("listed", F.count("*").over(wr)) \
+        .withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("count"),
+                                                                                         F.desc("term"))))
+    top_out = share.select(
+        "request_id", "report", "domain", F.lit("top").alias("kind"), F.lit(None).cast("int").alias("i"),
+        F.lit(None).cast("string").alias("period"), "term", F.col("count").cast("double").alias("value"),
+        F.lit(None).cast("double").alias("x"), F.lit(None).cast("double").alias("fitted"),
+        F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
+        (F.lit(100.0) * F.try_divide(F.col("count").cast("double"), F.col("total").cast("double"))).alias("percent"),
+        F.col("rank").cast("int").alias("rank"),
+        F.when((F.col("listed") <= 7) | (F.col("rank") <= 6), F.col("term")).otherwise(F.lit("Other")).alias("label"),
+        F.lit(None).cast("boolean").alias("found"), F.lit(None).cast("long").alias("peak"),
+    )
+
+    # Trend reports.
+    trend_req = checked.where(F.col("report").isin(list(TREND_REPORTS))).select(
+        "request_id", "report", "domain", F.col("column_used").alias("column"),
+        F.when(F.col("report") == "word_trends", F.lit("word")).otherwise(F.lit("bigram")).alias("kind"),
+        F.explode(F.array_distinct("terms_used")).alias("term"),
+    )
+    asked = trend_req.select("domain", "column", "kind", "term").distinct()
+    per_year = long_tokens.select("family", "id", "year", "column", F.explode(F.array(
+        F.struct(F.lit("word").alias("kind"), F.array_distinct("tokens").alias("terms")),
+        F.struct(F.lit("bigram").alias("kind"), F.array_distinct(bigrams("tokens")).alias("terms")),
+    )).alias("k")).select("family", "id", "year", "column", "k.kind", F.explode("k.terms").alias("term"))
+    yearly = per_year.withColumnRenamed("family", "domain").join(asked, ["domain", "column", "kind", "term"],
+                                                                   "left_semi") \
+        .groupBy("domain", "column", "kind", "term", "year").agg(F.count_distinct("id").alias("count"))
+    yearly = yearly.withColumn("peak", F.max("count").over(Window.partitionBy("domain", "column", "kind", "term")))
+    trend_out = trend_req.join(yearly, ["domain", "column", "kind", "term"], "left").select(
+        "request_id", "report", "domain", F.lit("trend").alias("kind"), F.lit(None).cast("int").alias("i"),
+        F.col("year").alias("period"), "term", F.col("count").cast("double").alias("value"),
+        F.lit(None).cast("double").alias("x"), F.lit(None).cast("double").alias("fitted"),
+        F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
+        F.lit(None).cast("double").alias("percent"), F.lit(None).cast("int").alias("rank"),
+        F.lit(None).cast("string").alias("label"), F.col("count").isNotNull().alias("found"),
+        F.col("peak").cast("long").alias("peak"),
+    )
+    return series_out.unionByName(top_out).unionByName(trend_out).orderBy("request_id", "kind", "i", "period",
+                                                                          "rank", "term")
