@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.functions.columns import bigrams, year_key
 from corpuslens.functions.lexicons import Lexicons
+from corpuslens.functions.ranking import top_k_per_group
 from corpuslens.operators.enrich import cleaned, source_text_column
 from corpuslens.sources.tables import domain_exact_rows, domain_prefix_rows, spread_for_cpu
 
@@ -124,8 +125,8 @@ def top_words_by_domain_year(papers: DataFrame, lex: Lexicons, token_column: str
     """Top top_n words by distinct papers for every exact domain key and year.
 
     Counts come from one aggregation over (domain_key, year, word). The ranking
-    window then partitions by (domain_key, year) over already-aggregated word
-    counts, so its groups are bounded by the vocabulary of one slice.
+    is a salted two-phase top-k over those counts, so a slice with a huge
+    vocabulary is ranked by many tasks.
     """
     from corpuslens.sources.tables import with_domain_key
 
@@ -138,8 +139,7 @@ def top_words_by_domain_year(papers: DataFrame, lex: Lexicons, token_column: str
         "domain_key", "year", "id", F.explode(F.array_distinct(tokens)).alias("word")
     )
     counts = pairs.groupBy("domain_key", "year", "word").agg(F.count_distinct("id").alias("count"))
-    w = Window.partitionBy("domain_key", "year").orderBy(F.desc("count"), F.asc("word"))
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= int(top_n))
+    ranked = top_k_per_group(counts, ["domain_key", "year"], [F.desc("count"), F.asc("word")], int(top_n), "word")
     return ranked.select("domain_key", "year", "rank", "word", "count").orderBy("domain_key", "year", "rank")
 
 

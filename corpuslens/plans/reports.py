@@ -204,6 +204,7 @@ def serve_requests(requests: DataFrame, papers: DataFrame, lex: Lexicons) -> Dat
     from pyspark.sql import Window
 
     from corpuslens.functions.columns import bigrams, month_start_day, year_key
+    from corpuslens.functions.ranking import top_k_per_group
     from corpuslens.functions.text import clean_tokens
     from corpuslens.sources.tables import spread_for_cpu
 
@@ -252,9 +253,10 @@ def serve_requests(requests: DataFrame, papers: DataFrame, lex: Lexicons) -> Dat
         F.struct(F.lit("bigram").alias("kind"), F.array_distinct(bigrams("tokens")).alias("terms")),
     )).alias("k")).select("family", "id", "column", "k.kind", F.explode("k.terms").alias("term"))
     counts = terms_long.groupBy("family", "column", "kind", "term").agg(F.count_distinct("id").alias("count"))
-    ranked = counts.withColumnRenamed("family", "domain").join(wanted, ["domain", "kind", "column"]).withColumn(
-        "pos", F.row_number().over(Window.partitionBy("domain", "kind", "column").orderBy(F.desc("count"), "term"))
-    ).where(F.col("pos") <= F.col("depth"))
+    ranked = top_k_per_group(
+        counts.withColumnRenamed("family", "domain").join(wanted, ["domain", "kind", "column"]),
+        ["domain", "kind", "column"], [F.desc("count"), F.asc("term")], "depth", "term", rank_name="pos",
+    )
     per_request = top_req.join(ranked, ["domain", "kind", "column"]).where(F.col("pos") <= F.col("top_n_used"))
     wr = Window.partitionBy("request_id")
     share = per_request.withColumn("total", F.sum("count").over(wr)).withColumn("listed", F.count("*").over(wr)) \

@@ -14,10 +14,11 @@ so a window that holds a third of all rows never lands in one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.functions.columns import domain_key
+from corpuslens.functions.ranking import top_k_per_group
 from corpuslens.sources.feed import accepted_papers, parse_entries, rejected_entries
 from corpuslens.sources.tables import RAW_COLUMNS
 
@@ -71,19 +72,17 @@ def window_entries(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """Accepted, once-counted entries joined to every window they belong to.
 
     An entry belongs to a window when its query_domain equals the window's
-    domain exactly and its submission date lies inside the window.
+    domain exactly and its submission date lies inside the window. Windows are
+    whole calendar months, so that is an equi-join on (domain, first day of the
+    month): a busy domain spreads over its months instead of meeting every
+    window of the domain in one range join.
     """
     windows = harvest_windows(requests)
-    domain_windows = windows.select("domain", "domain_key", "window_start", "window_end").distinct()
+    domain_windows = windows.select(F.col("domain").alias("query_domain"), "domain_key", "window_start").distinct()
     caps = window_caps(windows).select("domain_key", "window_start", "cap")
-    papers = accepted_papers(parse_entries(first_landings(entries)))
-    joined = papers.join(
-        domain_windows,
-        (papers["query_domain"] == domain_windows["domain"])
-        & (papers["submission_date"] >= domain_windows["window_start"])
-        & (papers["submission_date"] <= domain_windows["window_end"]),
-        "inner",
-    )
+    papers = accepted_papers(parse_entries(first_landings(entries))).withColumn(
+        "window_start", F.trunc("submission_date", "month"))
+    joined = papers.join(domain_windows, ["query_domain", "window_start"])
     return joined.join(caps, ["domain_key", "window_start"])
 
 
@@ -95,11 +94,7 @@ def _keep_capped(in_windows: DataFrame, salts: int) -> DataFrame:
     marked = in_windows.join(found, key)
     under = marked.where(F.col("found") <= F.col("cap"))
     over = marked.where(F.col("found") > F.col("cap"))
-    salted = over.withColumn("salt", F.pmod(F.xxhash64("entry_seq"), F.lit(salts)))
-    local = salted.withColumn("r", F.row_number().over(Window.partitionBy(*key, "salt").orderBy(*order)))
-    survivors = local.where(F.col("r") <= F.col("cap")).drop("r", "salt")
-    ranked = survivors.withColumn("r", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    kept_over = ranked.where(F.col("r") <= F.col("cap")).drop("r")
+    kept_over = top_k_per_group(over, key, order, "cap", "entry_seq", rank_name="r", salts=salts).drop("r")
     return under.unionByName(kept_over)
 
 
