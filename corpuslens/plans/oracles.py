@@ -278,3 +278,170 @@ ORACLE_SQL = {
     "raw_slice_audit": RAW_SLICE_AUDIT_SQL,
     "harvest_windows": HARVEST_WINDOWS_SQL,
 }
+
+
+# Reports, shares, coverage and bands --------------------------------------------------
+
+def _top_list(domain_key: str, column: str, kind: str, top_n: int = 20) -> str:
+    """SQL of a top-N term list by distinct papers for a domain family."""
+    expr = "tok" if kind == "word" else _bigrams("tok")
+    return f"""
+WITH stop AS (SELECT {_STOP} AS s),
+t AS (SELECT id, {_clean(column)} AS tok FROM papers, stop WHERE starts_with({_KEY}, '{domain_key}')),
+p AS (SELECT DISTINCT id, unnest({expr}) AS term FROM t)
+SELECT term, count(DISTINCT id) AS count FROM p GROUP BY 1 ORDER BY count DESC, term LIMIT {top_n}
+"""
+
+
+def _share(top_sql: str) -> str:
+    return f"""
+WITH top AS ({top_sql}),
+s AS (SELECT term, count, sum(count) OVER () AS total, count(*) OVER () AS n,
+             row_number() OVER (ORDER BY count DESC, term DESC) AS rank FROM top)
+SELECT term, count, 100.0 * count / total AS percent, rank::INTEGER AS rank,
+       CASE WHEN n <= 7 OR rank <= 6 THEN term ELSE 'Other' END AS label
+FROM s ORDER BY rank
+"""
+
+
+TERM_SHARE_SQL = _share(_top_list("cs", "title", "word"))
+REPORT_TOP_WORDS_TITLE_SQL = _share(_top_list("hep_ex", "title", "word"))
+REPORT_TOP_WORDS_SUMMARY_SQL = _share(_top_list("hep_ex", "summary", "word"))
+REPORT_TOP_BIGRAMS_TITLE_SQL = _share(_top_list("hep_ex", "title", "bigram"))
+REPORT_TOP_BIGRAMS_SUMMARY_SQL = _share(_top_list("hep_ex", "summary", "bigram"))
+
+
+def _yearly(domain_key: str, column: str, kind: str, terms: list[str]) -> str:
+    expr = "tok" if kind == "word" else _bigrams("tok")
+    listed = ", ".join("'" + t.replace("'", "''") + "'" for t in terms)
+    return f"""
+WITH stop AS (SELECT {_STOP} AS s),
+t AS (SELECT id, strftime(submission_date, '%Y') AS year, {_clean(column)} AS tok FROM papers, stop
+      WHERE starts_with({_KEY}, '{domain_key}')),
+p AS (SELECT id, year, unnest({expr}) AS term FROM t)
+SELECT year, term, count(DISTINCT id) AS count FROM p WHERE term IN ({listed}) GROUP BY 1, 2
+"""
+
+
+def _requested(terms: list[str]) -> str:
+    return "SELECT DISTINCT unnest([" + ", ".join("'" + t.replace("'", "''") + "'" for t in terms) + "]) AS term"
+
+
+def _coverage(domain_key: str, column: str, kind: str, terms: list[str]) -> str:
+    return f"""
+WITH tr AS ({_yearly(domain_key, column, kind, terms)}),
+req AS ({_requested(terms)}),
+agg AS (SELECT term, max(count) AS peak, count(*) AS years FROM tr WHERE regexp_full_match(year, '[0-9]{{4}}')
+        GROUP BY 1)
+SELECT req.term, agg.peak IS NOT NULL AS found, agg.peak, coalesce(agg.years, 0) AS years
+FROM req LEFT JOIN agg USING (term) ORDER BY 1
+"""
+
+
+def _trend_report(domain_key: str, column: str, kind: str, terms: list[str]) -> str:
+    return f"""
+WITH tr AS ({_yearly(domain_key, column, kind, terms)}),
+req AS ({_requested(terms)}),
+found AS (SELECT term, year, count, true AS found, max(count) OVER (PARTITION BY term) AS peak FROM tr)
+SELECT term, year, count, found, peak FROM found
+UNION ALL
+SELECT term, NULL, NULL, false, NULL FROM req WHERE term NOT IN (SELECT term FROM tr)
+"""
+
+
+TERM_COVERAGE_SQL = _coverage("hep_ex", "title", "word", ["collision", "decay", "search", "Decay", "zzz"])
+REPORT_WORD_TRENDS_SQL = _trend_report("hep_ex", "title", "word", _WORDS)
+REPORT_BIGRAM_TRENDS_SQL = _trend_report("hep_ex", "summary", "bigram", _BIGRAMS)
+
+
+def _t975(dof: str) -> str:
+    """t(0.975, dof) in SQL: the table up to 30 degrees of freedom, the expansion above."""
+    from corpuslens.functions.stats import T_975_TABLE, Z_975
+
+    x = Z_975
+    g = [(x**3 + x) / 4, (5 * x**5 + 16 * x**3 + 3 * x) / 96, (3 * x**7 + 19 * x**5 + 17 * x**3 - 15 * x) / 384,
+         (79 * x**9 + 776 * x**7 + 1482 * x**5 - 1920 * x**3 - 945 * x) / 92160]
+    table = ", ".join(repr(v) for v in T_975_TABLE)
+    dof = f"({dof})"
+    return (f"(CASE WHEN {dof} < 1 THEN NULL WHEN {dof} <= 30 THEN [{table}][{dof}] "
+            f"ELSE {x!r} + {g[0]!r} / {dof} + {g[1]!r} / pow({dof}, 2) + {g[2]!r} / pow({dof}, 3) "
+            f"+ {g[3]!r} / pow({dof}, 4) END)")
+
+
+def _band(series_sql: str, with_months: bool) -> str:
+    """Fit, band and 100-point grid over a (month, value) series."""
+    grid_cols = ("'grid' AS kind, i::INTEGER AS i, NULL::VARCHAR AS month, gx AS x, NULL::DOUBLE AS value"
+                 if with_months else "i::INTEGER AS i, gx AS x")
+    half = (f"{_t975('n - 2')} * sqrt(greatest(syy - slope * sxy, 0) / (n - 2) * "
+            "(1.0 / n + pow({x} - avg_x, 2) / sxx))")
+    body = f"""
+WITH s AS ({series_sql}),
+p AS (SELECT month, (CAST(month || '-01' AS DATE) - DATE '1970-01-01')::DOUBLE AS x, value::DOUBLE AS value FROM s),
+f AS (SELECT regr_count(value, x) AS n, regr_slope(value, x) AS slope, regr_intercept(value, x) AS intercept,
+             regr_avgx(value, x) AS avg_x, regr_sxx(value, x) AS sxx, regr_sxy(value, x) AS sxy,
+             regr_syy(value, x) AS syy, min(x) FILTER (WHERE value IS NOT NULL) AS lo,
+             max(x) FILTER (WHERE value IS NOT NULL) AS hi FROM p),
+g AS (SELECT i, lo + i * (hi - lo) / 99.0 AS gx, f.* FROM f, range(0, 100) r(i) WHERE n >= 1),
+grid AS (SELECT {grid_cols},
+         CASE WHEN n >= 2 THEN intercept + slope * gx END AS fitted,
+         CASE WHEN n >= 3 THEN intercept + slope * gx - {half.format(x='gx')} END AS lower,
+         CASE WHEN n >= 3 THEN intercept + slope * gx + {half.format(x='gx')} END AS upper FROM g)"""
+    if not with_months:
+        return body + "\nSELECT * FROM grid ORDER BY i"
+    return body + f""",
+m AS (SELECT 'month' AS kind, NULL::INTEGER AS i, p.month, p.x, p.value,
+      CASE WHEN n >= 2 THEN intercept + slope * p.x END AS fitted,
+      CASE WHEN n >= 3 THEN intercept + slope * p.x - {half.format(x='p.x')} END AS lower,
+      CASE WHEN n >= 3 THEN intercept + slope * p.x + {half.format(x='p.x')} END AS upper
+      FROM p, f WHERE n >= 1)
+SELECT * FROM m UNION ALL SELECT * FROM grid
+"""
+
+
+TREND_BAND_SQL = _band(PAPERS_PER_MONTH_SQL.replace("ORDER BY 1", ""), False)
+REPORT_PAPERS_PER_MONTH_SQL = _band(PAPERS_PER_MONTH_SQL.replace("ORDER BY 1", ""), True)
+REPORT_AVG_SUMMARY_LENGTH_SQL = _band(AVG_SUMMARY_WORDS_PER_MONTH_SQL.replace("ORDER BY 1", ""), True)
+REPORT_AVG_TITLE_LENGTH_SQL = _band(
+    AVG_SUMMARY_WORDS_PER_MONTH_SQL.replace("summary", "title").replace("ORDER BY 1", ""), True)
+REPORT_AVG_AUTHORS_SQL = _band(AVG_AUTHORS_PER_MONTH_SQL.replace("ORDER BY 1", ""), True)
+
+TOP_TITLE_WORDS_BY_DOMAIN_YEAR_SQL = f"""
+WITH stop AS (SELECT {_STOP} AS s),
+t AS (SELECT {_KEY} AS domain_key, strftime(submission_date, '%Y') AS year, id, {_clean('title')} AS tok
+      FROM papers, stop),
+p AS (SELECT DISTINCT domain_key, year, id, unnest(tok) AS word FROM t),
+c AS (SELECT domain_key, year, word, count(DISTINCT id) AS count FROM p GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY domain_key, year ORDER BY count DESC, word) AS rank FROM c)
+SELECT domain_key, year, rank::INTEGER AS rank, word, count FROM r WHERE rank <= 20 ORDER BY 1, 2, 3
+"""
+
+TREND_FITS_ALL_DOMAINS_SQL = f"""
+WITH o AS ({DOMAIN_MONTHLY_OVERVIEW_SQL.replace("ORDER BY 1, 2", "")}),
+l AS (SELECT domain_key, (CAST(month || '-01' AS DATE) - DATE '1970-01-01')::DOUBLE AS x, m.metric, m.value
+      FROM o, (SELECT unnest([{{'metric': 'papers', 'value': papers::DOUBLE}},
+                              {{'metric': 'avg_title_words', 'value': avg_title_words}},
+                              {{'metric': 'avg_summary_words', 'value': avg_summary_words}},
+                              {{'metric': 'avg_authors', 'value': avg_authors}}]) AS m))
+SELECT domain_key, metric, regr_count(value, x) AS n,
+       CASE WHEN regr_count(value, x) >= 2 THEN regr_slope(value, x) END AS slope,
+       CASE WHEN regr_count(value, x) >= 2 THEN regr_intercept(value, x) END AS intercept
+FROM l GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+ORACLE_SQL.update({
+    "term_share": TERM_SHARE_SQL,
+    "report_top_words_title": REPORT_TOP_WORDS_TITLE_SQL,
+    "report_top_words_summary": REPORT_TOP_WORDS_SUMMARY_SQL,
+    "report_top_bigrams_title": REPORT_TOP_BIGRAMS_TITLE_SQL,
+    "report_top_bigrams_summary": REPORT_TOP_BIGRAMS_SUMMARY_SQL,
+    "term_coverage": TERM_COVERAGE_SQL,
+    "report_word_trends": REPORT_WORD_TRENDS_SQL,
+    "report_bigram_trends": REPORT_BIGRAM_TRENDS_SQL,
+    "trend_band": TREND_BAND_SQL,
+    "report_papers_per_month": REPORT_PAPERS_PER_MONTH_SQL,
+    "report_avg_summary_length": REPORT_AVG_SUMMARY_LENGTH_SQL,
+    "report_avg_title_length": REPORT_AVG_TITLE_LENGTH_SQL,
+    "report_avg_authors": REPORT_AVG_AUTHORS_SQL,
+    "top_words_by_domain_year": TOP_TITLE_WORDS_BY_DOMAIN_YEAR_SQL,
+    "trend_fits_all_domains": TREND_FITS_ALL_DOMAINS_SQL,
+})

@@ -12,7 +12,7 @@ from corpuslens.plans.oracles import ORACLE_SQL
 from helpers import assert_same_rows, duckdb_rows
 
 # Slopes are about 1e-3 per day, so fits are compared to more digits.
-DIGITS = {"trend_fit": 9}
+DIGITS = {"trend_fit": 9, "trend_fits_all_domains": 9}
 
 
 def runner(name):
