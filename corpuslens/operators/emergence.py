@@ -41,7 +41,8 @@ def yearly_paper_counts(papers: DataFrame, lex: Lexicons, domain: str, token_col
 
 
 def term_emergence(papers: DataFrame, lex: Lexicons, domain: str = "cs", token_column: str = "cleaned_title",
-                   recent_years: int = 3, min_papers: int = 3, min_growth: float = 2.0) -> DataFrame:
+                   recent_years: int = 3, min_papers: int = 3, min_growth: float = 2.0,
+                   top_n: int = 100) -> DataFrame:
     """Terms whose share of a domain's papers is newly and rapidly growing.
 
     The recent period is the last ``recent_years`` years that have papers; the
@@ -49,8 +50,8 @@ def term_emergence(papers: DataFrame, lex: Lexicons, domain: str = "cs", token_c
     counts and shares in both periods, and growth = recent share / prior share
     (null when the term is new). A term is emerging when it has at least
     ``min_papers`` recent papers and is either new in the recent period or its
-    share grew at least ``min_growth`` times. Rows are ranked by recent share
-    gained, then term.
+    share grew at least ``min_growth`` times. The ``top_n`` emerging terms are
+    returned, ranked by recent share gained, then term.
     """
     counts, totals = yearly_paper_counts(papers, lex, domain, token_column)
     last = totals.agg(F.max(F.col("year").cast("int"))).first()[0]
@@ -80,7 +81,8 @@ def term_emergence(papers: DataFrame, lex: Lexicons, domain: str = "cs", token_c
     emerging = scored.where(
         (F.col("recent_papers") >= min_papers) & (F.col("new") | (F.col("growth") >= min_growth))
     )
-    ranked = emerging.orderBy(F.desc(F.col("recent_share") - F.col("prior_share")), F.asc("term"))
+    order = [F.desc(F.col("recent_share") - F.col("prior_share")), F.asc("term")]
+    ranked = emerging.orderBy(*order).limit(int(top_n))
     from pyspark.sql import Window
 
     w = Window.orderBy(F.desc(F.col("recent_share") - F.col("prior_share")), F.asc("term"))

@@ -8,6 +8,7 @@ overwrite semantics, so a failed job leaves the previous files in place.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,7 @@ def replace_domains(df: DataFrame, table: str, domain_column: str = "domain_key"
     domains = {d for d, _ in written}
     stale = []
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        spec = dict(part.split("=", 1) for part in row[0].split("/"))
+        spec = dict((k, unquote(v)) for k, v in (part.split("=", 1) for part in row[0].split("/")))
         d, y = spec[domain_column], spec[year_column]
         if d in domains and (d, int(y)) not in written:
             stale.append((d, int(y)))
@@ -151,3 +152,21 @@ def bulk_load(spark: SparkSession, pattern: str, table: str, mode: str = "trunca
         rows.write.mode(write_mode).format("parquet").saveAsTable(table)
     total = spark.table(table).count()
     return spark.createDataFrame([(loaded, total)], "loaded bigint, total bigint")
+
+
+def union_slices(frames) -> DataFrame | None:
+    """Concatenate slice frames by column name, keeping duplicates; None when there is no input.
+
+    Frames read separately (one per year, say) line up by name, so a slice
+    written with its columns in another order still joins the others. With no
+    frames there is nothing to write, and callers skip the write. When the
+    slices are files, one multi-path scan (``spark.read.parquet(*paths)``) is
+    the cheaper form of the same union.
+    """
+    frames = [f for f in frames if f is not None]
+    if not frames:
+        return None
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
