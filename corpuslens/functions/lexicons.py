@@ -1,7 +1,7 @@
 """Reading the small lexicon tables into literal lists with a checked size bound.
 
 Stop words, noun lemmas, irregular noun forms and sentiment words are fixed
-reference tables of a few hundred to a few thousand entries. They are embedded
+lookup tables of a few hundred to a few thousand entries. They are embedded
 in column expressions as literal sets, so their size is checked before they are
 read: a lexicon beyond the bound fails loudly instead of bloating every task.
 """

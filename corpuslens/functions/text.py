@@ -76,7 +76,9 @@ def word_tokens(text: Column) -> Column:
     """
     spaced = F.regexp_replace(F.lower(text), WORD_SPLIT_PATTERN, " ")
     parts = F.split(spaced, r"\s+", -1)
-    stripped = F.transform(parts, lambda w: F.regexp_replace(w, r"^'+|[.']+$", ""))
+    stripped = F.transform(parts, lambda w: F.when(
+        w.startswith("'") | w.endswith("'") | w.endswith("."), F.regexp_replace(w, r"^'+|[.']+$", "")
+    ).otherwise(w))
     return F.coalesce(F.filter(stripped, lambda w: w.rlike(r"^\p{L}+$")), _empty_tokens())
 
 
