@@ -60,12 +60,16 @@ def first_landings(entries: DataFrame) -> DataFrame:
     """One landing per (query_domain, entry_xml): the one with the smallest entry_seq.
 
     Repeated landings are identical text, so this is a partial-then-final
-    aggregation on the pair; each task first collapses its own repeats.
+    aggregation keyed by a SHA-256 fingerprint of (query_domain, entry_xml):
+    each task first collapses its own repeats, and the shuffle hashes and
+    compares 32-byte keys rather than whole entries.
     """
-    return entries.groupBy("query_domain", "entry_xml").agg(
-        F.min_by(F.struct("entry_seq", "request_id", "landed_at", "window_start", "window_end"), F.col("entry_seq"))
-        .alias("first")
-    ).select("query_domain", "entry_xml", "first.*")
+    key = F.sha2(F.concat_ws("\u0001", F.col("query_domain"), F.col("entry_xml")), 256)
+    first = F.min_by(
+        F.struct("entry_seq", "query_domain", "entry_xml", "request_id", "landed_at", "window_start", "window_end"),
+        F.col("entry_seq"),
+    )
+    return entries.groupBy(key.alias("entry_key")).agg(first.alias("first")).select("first.*")
 
 
 def window_entries(requests: DataFrame, entries: DataFrame) -> DataFrame:

@@ -162,3 +162,19 @@ def test_stream_counts_equal_batch_counts(spark, sf001):
     want = accepted.groupBy(domain_key("query_domain").alias("domain_key"),
                             month_key("submission_date").alias("month")).agg(F.count_distinct("id").alias("papers"))
     assert rows_of(got) == rows_of(want.where("papers > 0"))
+
+
+def test_harvest_rerun_rewrites_the_same_slices_and_keeps_other_domains(spark, sf001):
+    out = fresh_dir()
+    requests = tables.read_table(spark, sf001, "harvest_requests")
+    entries = tables.read_table(spark, sf001, "feed_entries")
+    other = spark.createDataFrame(
+        [("zz_other", 1999, "t", "s", None, "x", [], "zz.other", ["zz.other"])],
+        "domain_key string, year int, title string, summary string, submission_date date, id string, "
+        "author array<string>, primary_category string, categories array<string>")
+    storage.write_raw_slices(other, f"{out}/slices")
+    first = rows_of(jobs.harvest_raw_slices(requests, entries, out))
+    second = jobs.harvest_raw_slices(requests, entries, out)
+    assert rows_of(second) == first
+    assert second.where(F.col("domain_key") == "zz_other").count() == 1
+    assert len(first) - 1 == jobs.harvest.harvest_slices(requests, entries).count()
