@@ -143,6 +143,9 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 # Serving many requests at once -------------------------------------------------------
 
+# Largest number of distinct requested trend terms inlined as a hash set.
+MAX_INLINE_TERMS = 100_000
+
 SERVED_COLUMNS = (
     "request_id bigint, report string, domain string, kind string, i int, period string, term string, "
     "value double, x double, fitted double, lower double, upper double, percent double, rank int, label string, "
@@ -248,10 +251,18 @@ def serve_requests(requests: DataFrame, papers: DataFrame, lex: Lexicons) -> Dat
     )
     top_out = None
     wanted = top_req.groupBy("domain", "kind", "column").agg(F.max("top_n_used").alias("depth"))
-    terms_long = long_tokens.select("family", "id", "column", F.explode(F.array(
-        F.struct(F.lit("word").alias("kind"), F.array_distinct("tokens").alias("terms")),
-        F.struct(F.lit("bigram").alias("kind"), F.array_distinct(bigrams("tokens")).alias("terms")),
-    )).alias("k")).select("family", "id", "column", "k.kind", F.explode("k.terms").alias("term"))
+    # At most domains x kinds x columns combinations: only those asked for are exploded.
+    combos = {(r["domain"], r["kind"], r["column"]) for r in wanted.collect()}
+    kind_lists = []
+    for kind, expr in (("word", F.array_distinct("tokens")), ("bigram", F.array_distinct(bigrams("tokens")))):
+        asked_here = F.lit(False)
+        for d, k, c in combos:
+            if k == kind:
+                asked_here = asked_here | ((F.col("family") == d) & (F.col("column") == c))
+        kind_lists.append(F.struct(F.lit(kind).alias("kind"),
+                                   F.when(asked_here, expr).otherwise(F.array().cast("array<string>")).alias("terms")))
+    terms_long = long_tokens.select("family", "id", "column", F.explode(F.array(*kind_lists)).alias("k")).select(
+        "family", "id", "column", "k.kind", F.explode("k.terms").alias("term"))
     counts = terms_long.groupBy("family", "column", "kind", "term").agg(F.count_distinct("id").alias("count"))
     ranked = top_k_per_group(
         counts.withColumnRenamed("family", "domain").join(wanted, ["domain", "kind", "column"]),
@@ -280,9 +291,18 @@ def serve_requests(requests: DataFrame, papers: DataFrame, lex: Lexicons) -> Dat
         F.explode(F.array_distinct("terms_used")).alias("term"),
     )
     asked = trend_req.select("domain", "column", "kind", "term").distinct()
+    # Requested terms are user input; when their number is modest, lists are cut
+    # to them (a hash-set test) before exploding. The semi-join below keeps the
+    # result exact either way.
+    asked_terms = [r["term"] for r in asked.select("term").distinct().limit(MAX_INLINE_TERMS + 1).collect()]
+    inline = [t for t in asked_terms if t is not None] if len(asked_terms) <= MAX_INLINE_TERMS else None
+
+    def only_asked(arr):
+        return F.filter(arr, lambda t: t.isin(inline)) if inline is not None else arr
+
     per_year = long_tokens.select("family", "id", "year", "column", F.explode(F.array(
-        F.struct(F.lit("word").alias("kind"), F.array_distinct("tokens").alias("terms")),
-        F.struct(F.lit("bigram").alias("kind"), F.array_distinct(bigrams("tokens")).alias("terms")),
+        F.struct(F.lit("word").alias("kind"), only_asked(F.array_distinct("tokens")).alias("terms")),
+        F.struct(F.lit("bigram").alias("kind"), only_asked(F.array_distinct(bigrams("tokens"))).alias("terms")),
     )).alias("k")).select("family", "id", "year", "column", "k.kind", F.explode("k.terms").alias("term"))
     yearly = per_year.withColumnRenamed("family", "domain").join(asked, ["domain", "column", "kind", "term"],
                                                                    "left_semi") \
