@@ -53,6 +53,7 @@ def enrich_and_load(papers: DataFrame, lex: Lexicons, table: str, cleaner: str =
 
 
 def read_enriched_table(spark: SparkSession, table: str) -> DataFrame:
+    """The enriched catalog table with its columns in the enriched order."""
     return spark.table(table).select(*ENRICHED_COLUMNS)
 
 
@@ -109,6 +110,7 @@ def harvest_raw_slices(requests: DataFrame, entries: DataFrame, out_dir: str) ->
 
 
 def read_slices(spark: SparkSession, path: str) -> DataFrame:
+    """Raw slices stored by domain_key and year, read with the declared schema."""
     return spark.read.schema(SLICE_SCHEMA).parquet(path).select(*harvest.SLICE_COLUMNS)
 
 
@@ -143,6 +145,7 @@ def incremental_harvest(requests: DataFrame, entries: DataFrame, stored: DataFra
 
 
 def csv_sample_roundtrip(papers: DataFrame, path: str, n: int = 1000) -> DataFrame:
+    """The first n rows by id through CSV and back, in the raw column order with lists as JSON text."""
     out = storage.csv_sample_roundtrip(papers, path, n)
     return out.select(
         F.col("title").cast("string"), F.col("summary").cast("string"), F.col("submission_date").cast("date"),
@@ -185,6 +188,7 @@ def run_replace_domain_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_write_year_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """hep-ex enriched rows written partitioned by year and read back."""
     lex = _inputs(spark, base_dir, "stop_words", "sentiment_lexicon")
     path = f"{new_run_dir(spark, 'year-partitioned')}/data"
     return write_year_partitioned(enrich(_papers(spark, base_dir), lex), path, "hep-ex")
@@ -192,42 +196,50 @@ def run_write_year_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_write_parquet_overwrite(spark: SparkSession, base_dir: str, path: str | None = None,
                                 files: int | None = None) -> DataFrame:
+    """Enriched rows replacing whatever ``path`` held (a fresh folder by default), read back."""
     lex = _inputs(spark, base_dir, "stop_words", "sentiment_lexicon")
     path = path or f"{new_run_dir(spark, 'overwrite')}/data"
     return write_parquet_overwrite(enrich(_papers(spark, base_dir), lex), path, files)
 
 
 def run_bulk_load(spark: SparkSession, base_dir: str, table: str | None = None, mode: str = "truncate") -> DataFrame:
+    """The papers file loaded into a table (a fresh one by default); returns loaded and total counts."""
     return storage.bulk_load(spark, tables.table_path(base_dir, "papers"), table or new_table_name("bulk"), mode)
 
 
 def run_csv_sample_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 1,000 stored rows by id written to CSV and read back with inferred types."""
     path = f"{new_run_dir(spark, 'csv-sample')}/sample"
     return csv_sample_roundtrip(_papers(spark, base_dir), path, 1000)
 
 
 def run_harvest_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly query windows of every harvest request."""
     return harvest.harvest_windows(tables.read_table(spark, base_dir, "harvest_requests")).orderBy(
         "request_id", "window_start")
 
 
 def run_harvest_slices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each harvest window's kept papers as raw slice rows."""
     return harvest.harvest_slices(tables.read_table(spark, base_dir, "harvest_requests"),
                                   tables.read_table(spark, base_dir, "feed_entries"))
 
 
 def run_harvest_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries found, kept and dropped per harvest window."""
     return harvest.harvest_window_counts(tables.read_table(spark, base_dir, "harvest_requests"),
                                          tables.read_table(spark, base_dir, "feed_entries"))
 
 
 def run_harvest_raw_slices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full harvest: slices written by domain and year, with rejects and window counts."""
     return harvest_raw_slices(tables.read_table(spark, base_dir, "harvest_requests"),
                               tables.read_table(spark, base_dir, "feed_entries"),
                               new_run_dir(spark, "harvest"))
 
 
 def run_incremental_harvest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Harvest of the slices not yet stored plus refreshed ones, written by domain and year."""
     return incremental_harvest(tables.read_table(spark, base_dir, "harvest_requests"),
                                tables.read_table(spark, base_dir, "feed_entries"),
                                _papers(spark, base_dir),
@@ -235,24 +247,28 @@ def run_incremental_harvest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_feed_to_papers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed feed entries parsed into the raw paper schema."""
     from corpuslens.sources.feed import feed_to_papers
 
     return feed_to_papers(tables.read_table(spark, base_dir, "feed_entries"))
 
 
 def run_feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed feed entries that cannot be parsed, with the reason."""
     from corpuslens.sources.feed import feed_rejects
 
     return feed_rejects(tables.read_table(spark, base_dir, "feed_entries"))
 
 
 def run_slice_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored slices per domain key and year with size and date range."""
     from corpuslens.operators.audit import slice_catalog
 
     return slice_catalog(_papers(spark, base_dir))
 
 
 def run_raw_slice_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeats, revised texts and missing fields per harvested category."""
     from corpuslens.operators.audit import raw_slice_audit
 
     return raw_slice_audit(_papers(spark, base_dir))
@@ -269,6 +285,7 @@ def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def run_feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed entries parsed as a stream into papers and rejects; returns the papers."""
     from corpuslens.streaming import feeds
 
     out, ck = _stream_dirs(spark, "feed-stream")
@@ -276,6 +293,7 @@ def run_feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_stream_papers_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running distinct paper counts per domain and month over the entry stream."""
     from corpuslens.streaming import feeds
 
     out, ck = _stream_dirs(spark, "stream-monthly")
@@ -283,6 +301,7 @@ def run_stream_papers_per_month(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def run_stream_word_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running yearly paper counts of the default title words per domain over the stream."""
     from corpuslens.plans.reports import DEFAULT_WORDS
     from corpuslens.streaming import feeds
 
@@ -292,6 +311,7 @@ def run_stream_word_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_stream_enrich_and_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed entries cleaned, scored and appended to a partitioned table as a stream."""
     from corpuslens.streaming import feeds
 
     out, ck = _stream_dirs(spark, "stream-enrich")
