@@ -27,7 +27,7 @@ TERM_KINDS = ("word", "bigram")
 def _tokens(rows: DataFrame, token_column: str, lex: Lexicons, cleaner: str = "tokens") -> DataFrame:
     """Rows with their cleaned token list under ``tokens`` (computed unless already stored)."""
     if token_column in rows.columns:
-        return rows.withColumn("tokens", F.col(token_column))
+        return rows.select("id", "submission_date", F.col(token_column).alias("tokens"))
     text = source_text_column(token_column)
     return spread_for_cpu(rows.select("id", "submission_date", text)).withColumn(
         "tokens", cleaned(text, lex, cleaner)

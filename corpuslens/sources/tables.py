@@ -80,20 +80,29 @@ def key_equals_filter(key: str, source: str = "harvest_domain") -> Column:
     return (F.col(source).startswith(raw) & exact) if raw else exact
 
 
+def _has_stored_key(papers: DataFrame) -> bool:
+    return "domain_key" in papers.columns and "harvest_domain" not in papers.columns
+
+
 def domain_prefix_rows(papers: DataFrame, domain: str) -> DataFrame:
     """The rows of a domain family: every row whose key starts with key(domain).
 
     It is a plain, case-sensitive string prefix ('_' is no wildcard), so 'cs'
     covers cs.AI and cs.LG, and a paper listed in two matching slices appears
-    twice. Adds ``domain_key``.
+    twice. Adds ``domain_key``. On the enriched table, which stores
+    ``domain_key`` as a partition column, the prefix test prunes partitions.
     """
     key = domain_key_value(domain)
+    if _has_stored_key(papers):
+        return papers.where(F.col("domain_key").startswith(key))
     return with_domain_key(papers.where(key_prefix_filter(key)))
 
 
 def domain_exact_rows(papers: DataFrame, domain: str) -> DataFrame:
     """The rows of one exact domain slice (key equality, not prefix). Adds ``domain_key``."""
     key = domain_key_value(domain)
+    if _has_stored_key(papers):
+        return papers.where(F.col("domain_key") == F.lit(key))
     return with_domain_key(papers.where(key_equals_filter(key)))
 
 

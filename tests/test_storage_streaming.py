@@ -178,3 +178,21 @@ def test_harvest_rerun_rewrites_the_same_slices_and_keeps_other_domains(spark, s
     assert rows_of(second) == first
     assert second.where(F.col("domain_key") == "zz_other").count() == 1
     assert len(first) - 1 == jobs.harvest.harvest_slices(requests, entries).count()
+
+
+def test_queries_read_the_enriched_table_like_the_raw_store(spark, sf001):
+    from corpuslens.operators import metrics, terms
+
+    papers = tables.scan_fixed_schema(spark, tables.table_path(sf001, "papers"))
+    lex = Lexicons.from_tables(stop_words=tables.read_table(spark, sf001, "stop_words"),
+                               sentiment_lexicon=tables.read_table(spark, sf001, "sentiment_lexicon"))
+    table = jobs.new_table_name("enriched")
+    enriched = jobs.enrich_and_load(papers, lex, table)
+    for domain in ("cs", "hep-ex"):
+        assert rows_of(terms.top_words(enriched, lex, domain, "cleaned_summary", 20)) == rows_of(
+            terms.top_words(papers, lex, domain, "cleaned_summary", 20))
+        assert rows_of(metrics.avg_authors_per_month(enriched, domain)) == rows_of(
+            metrics.avg_authors_per_month(papers, domain))
+    stored = spark.table(table)
+    plan = terms.top_words(stored, lex, "cs", "cleaned_title", 20)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "StartsWith(domain_key" in plan
