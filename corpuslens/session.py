@@ -19,10 +19,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example hdfs:// or s3a://) before running jobs that stage data"
-        )
+        # Unset: fall back to a folder beside the session's warehouse, which a
+        # cluster keeps on shared storage for its managed tables, and record it
+        # as the session's checkpoint folder.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = f"{warehouse.rstrip('/')}/_corpuslens_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
