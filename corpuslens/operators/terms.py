@@ -158,7 +158,8 @@ def top_words_approx(papers: DataFrame, lex: Lexicons, domain: str = "cs", token
 
     The result therefore equals :func:`top_words`, and the final shuffle carries
     the pairs of the few words that can still win. The pair list is persisted
-    (memory and disk) because three jobs read it.
+    (memory and disk) while the three jobs that read it run, and released after;
+    the result is the top_n rows themselves.
     """
     if top_n is None or top_n < 1:
         return papers.sparkSession.createDataFrame([], "word string, count bigint")
@@ -176,7 +177,9 @@ def top_words_approx(papers: DataFrame, lex: Lexicons, domain: str = "cs", token
     bound = exact_probe[-1]["count"] if len(exact_probe) >= top_n else 0
     candidates = row_counts.where(F.col("rows") >= bound).select("word")
     counts = pairs.join(candidates, "word", "left_semi").groupBy("word").agg(F.count_distinct("id").alias("count"))
-    return _top(counts, "word", top_n)
+    top = _top(counts, "word", top_n).collect()
+    pairs.unpersist()
+    return papers.sparkSession.createDataFrame(top, "word string, count bigint")
 
 
 def latest_papers(papers: DataFrame, category: str = "hep-ex", n: int = 500) -> DataFrame:

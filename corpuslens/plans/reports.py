@@ -213,7 +213,6 @@ def serve_requests(requests: DataFrame, papers: DataFrame, lex: Lexicons) -> Dat
 
     checked = validate_requests(requests).where("valid").join(
         requests.select("request_id", "report", "domain"), "request_id")
-    checked = checked.persist()
     rows = _family_rows(papers)
 
     # Series reports.
