@@ -143,6 +143,57 @@ def lemmatize(tokens: Column, lemmas: Sequence[str], exceptions: Mapping[str, st
     return F.coalesce(F.transform(tokens, lambda w: noun_lemma(w, lemmas, exceptions, forms)), _empty_tokens())
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_list(values: Sequence[str]) -> str:
+    return ", ".join(_sql_string(v) for v in values)
+
+
+def lemma_sql(column: str, lemmas: Sequence[str], exceptions: Mapping[str, str]) -> str:
+    """SQL of :func:`lemmatize` over a named token-list column.
+
+    The same rule as :func:`noun_lemma`, written as one SQL lambda so a large
+    lexicon reaches the JVM as a single parsed expression; its IN lists become
+    hash sets (``InSet``) like the column form.
+    """
+    if not lemmas:
+        return f"coalesce(`{column}`, array())"
+    forms = changing_forms(lemmas, exceptions)
+    if exceptions:
+        exc = "map(" + ", ".join(f"{_sql_string(k)}, {_sql_string(v)}" for k, v in sorted(exceptions.items())) + ")"
+        irregular = f"try_element_at({exc}, w)"
+    else:
+        irregular = "CAST(NULL AS STRING)"
+    rewrites = ", ".join(
+        f"CASE WHEN endswith(w, {_sql_string(s)}) THEN concat(substr(w, 1, length(w) - {len(s)}), {_sql_string(r)}) END"
+        for s, r in NOUN_SUFFIX_RULES
+    )
+    candidates = f"CASE WHEN {irregular} IS NOT NULL THEN array(w, {irregular}) ELSE array(w, {rewrites}) END"
+    found = f"filter({candidates}, c -> c IS NOT NULL AND c IN ({_sql_list(lemmas)}))"
+    best = f"array_min(transform({found}, c -> named_struct('n', length(c), 'w', c))).w"
+    return (f"coalesce(transform(`{column}`, w -> CASE WHEN w IN ({_sql_list(forms)}) "
+            f"THEN coalesce({best}, w) ELSE w END), array())")
+
+
+def with_lemmas(df, outputs: Mapping[str, str], lemmas: Sequence[str], exceptions: Mapping[str, str]):
+    """Add one lemma list per (output name -> token-list column) to a DataFrame."""
+    return df.withColumns({out: F.expr(lemma_sql(src, lemmas, exceptions)) for out, src in outputs.items()})
+
+
+def with_clean_lemmas(df, outputs: Mapping[str, str], stop_words: Sequence[str], lemmas: Sequence[str],
+                      exceptions: Mapping[str, str]):
+    """Add one lemmatizing-cleaner list per (output name -> raw text column) to a DataFrame.
+
+    Word tokens without stop words are projected first; the lemma rule then runs
+    as one SQL lambda per column. The intermediate columns are dropped.
+    """
+    tmp = {out: f"__stop_free_{i}" for i, out in enumerate(outputs)}
+    staged = df.withColumns({tmp[out]: remove_words(word_tokens(F.col(src)), stop_words) for out, src in outputs.items()})
+    return with_lemmas(staged, {out: tmp[out] for out in outputs}, lemmas, exceptions).drop(*tmp.values())
+
+
 def clean_lemmas(text: Column, stop_words: Sequence[str], lemmas: Sequence[str], exceptions: Mapping[str, str]) -> Column:
     """The lemmatizing cleaner: word tokens, stop words removed, then noun lemmas.
 

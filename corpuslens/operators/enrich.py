@@ -74,21 +74,17 @@ def remove_stopwords_table(papers: DataFrame, lex: Lexicons) -> DataFrame:
 def lemmatize_table(papers: DataFrame, lex: Lexicons) -> DataFrame:
     """Stop-word-free word tokens of title and summary mapped to noun lemmas."""
     words = remove_stopwords_table(papers, lex)
-    return words.select(
-        "id", "harvest_domain",
-        tx.lemmatize(F.col("title_words"), lex.lemmas, lex.exceptions).alias("title_lemmas"),
-        tx.lemmatize(F.col("summary_words"), lex.lemmas, lex.exceptions).alias("summary_lemmas"),
-    )
+    lemmas = tx.with_lemmas(words, {"title_lemmas": "title_words", "summary_lemmas": "summary_words"},
+                            lex.lemmas, lex.exceptions)
+    return lemmas.select("id", "harvest_domain", "title_lemmas", "summary_lemmas")
 
 
 def clean_lemmas_table(papers: DataFrame, lex: Lexicons) -> DataFrame:
     """id, harvest_domain and the lemmatizing-cleaner tokens of title and summary."""
     papers = spread_for_cpu(papers.select("id", "harvest_domain", "title", "summary"))
-    return papers.select(
-        "id", "harvest_domain",
-        tx.clean_lemmas(F.col("title"), lex.stop_words, lex.lemmas, lex.exceptions).alias("cleaned_title"),
-        tx.clean_lemmas(F.col("summary"), lex.stop_words, lex.lemmas, lex.exceptions).alias("cleaned_summary"),
-    )
+    out = tx.with_clean_lemmas(papers, {"cleaned_title": "title", "cleaned_summary": "summary"},
+                               lex.stop_words, lex.lemmas, lex.exceptions)
+    return out.select("id", "harvest_domain", "cleaned_title", "cleaned_summary")
 
 
 def sentiment_table(papers: DataFrame, lex: Lexicons) -> DataFrame:

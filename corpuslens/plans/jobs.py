@@ -25,16 +25,14 @@ def enrich(papers: DataFrame, lex: Lexicons, cleaner: str = "tokens", domain_sou
     cleaner 'tokens' is the default ASCII cleaner, 'lemmas' the lemmatizing one.
     Null or empty text gives an empty token list and a 0.0 score.
     """
-    if cleaner == "tokens":
-        clean = {c: tx.clean_tokens(F.col(src), lex.stop_words) for c, src in
-                 (("cleaned_title", "title"), ("cleaned_summary", "summary"))}
-    elif cleaner == "lemmas":
-        clean = {c: tx.clean_lemmas(F.col(src), lex.stop_words, lex.lemmas, lex.exceptions) for c, src in
-                 (("cleaned_title", "title"), ("cleaned_summary", "summary"))}
-    else:
+    if cleaner not in ("tokens", "lemmas"):
         raise ValueError(f"unknown cleaner {cleaner!r}; expected 'tokens' or 'lemmas'")
     rows = tables.spread_for_cpu(papers.select(*RAW_COLUMNS, domain_source))
-    rows = rows.withColumns(clean)
+    sources = {"cleaned_title": "title", "cleaned_summary": "summary"}
+    if cleaner == "tokens":
+        rows = rows.withColumns({c: tx.clean_tokens(F.col(src), lex.stop_words) for c, src in sources.items()})
+    else:
+        rows = tx.with_clean_lemmas(rows, sources, lex.stop_words, lex.lemmas, lex.exceptions)
     rows = tx.with_sentiment(rows, {"sentiment_title": "title", "sentiment_summary": "summary"}, lex.sentiment)
     return rows.select(
         *RAW_COLUMNS, "cleaned_title", "cleaned_summary", "sentiment_title", "sentiment_summary",

@@ -115,3 +115,18 @@ def test_lexicon_size_is_checked(spark):
 
         word_list(df, "word", max_rows=10)
     assert Lexicons.from_tables(stop_words=df).stop_words[:2] == ["0", "1"]
+
+
+def test_lemma_sql_equals_the_column_form(spark, sf001):
+    lex = Lexicons.from_tables(
+        stop_words=tables.read_table(spark, sf001, "stop_words"),
+        noun_lemmas=tables.read_table(spark, sf001, "noun_lemmas"),
+        noun_exceptions=tables.read_table(spark, sf001, "noun_exceptions"),
+    )
+    words = queries.remove_stopwords(spark, sf001).select("summary_words")
+    both = tx.with_lemmas(words, {"a": "summary_words"}, lex.lemmas, lex.exceptions).select(
+        "a", tx.lemmatize(F.col("summary_words"), lex.lemmas, lex.exceptions).alias("b"))
+    assert both.where(F.col("a") != F.col("b")).count() == 0
+    odd = spark.createDataFrame([(["it's", "a\\\\b", "women", None],)], "t array<string>")
+    got = tx.with_lemmas(odd, {"a": "t"}, ["woman", "it's"], {"women": "woman"}).first()["a"]
+    assert got == ["it's", "a\\\\b", "woman", None]
