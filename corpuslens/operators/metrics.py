@@ -119,8 +119,17 @@ def domain_monthly_overview(papers: DataFrame) -> DataFrame:
     mean is therefore over distinct (id, date, value) triples, as in the
     single-measure queries, without a join between measures.
     """
-    rows = with_domain_key(papers).select(
-        "domain_key", month_key("submission_date").alias("month"), "id",
+    return monthly_measures(with_domain_key(papers), "domain_key")
+
+
+def monthly_measures(rows: DataFrame, group: str) -> DataFrame:
+    """(group, month, papers, avg_title_words, avg_summary_words, avg_authors) in two shuffles.
+
+    ``group`` names the column that splits the rows (an exact domain key, a
+    served domain family, ...); see :func:`domain_monthly_overview`.
+    """
+    rows = rows.select(
+        F.col(group).alias("domain_key"), month_key("submission_date").alias("month"), "id",
         F.struct("submission_date", text_fingerprint("title").alias("fp"),
                  space_word_count("title").alias("v")).alias("title"),
         F.struct("submission_date", text_fingerprint("summary").alias("fp"),
@@ -154,7 +163,8 @@ def domain_monthly_overview(papers: DataFrame) -> DataFrame:
             mean("summary").alias("avg_summary_words"),
             mean("author").alias("avg_authors"),
         )
-        .orderBy("domain_key", "month")
+        .withColumnRenamed("domain_key", group)
+        .orderBy(group, "month")
     )
 
 

@@ -165,26 +165,21 @@ def _family_rows(papers: DataFrame) -> DataFrame:
 
 
 def _served_series(rows: DataFrame) -> DataFrame:
-    """(family, report, month, value) for the four series reports, with their duplicate rules."""
-    from corpuslens.functions.columns import list_fingerprint, list_length, month_key, space_word_count, text_fingerprint
-
-    month = month_key("submission_date").alias("month")
-    counts = rows.groupBy("family", month).agg(F.count_distinct("id").cast("double").alias("value")).withColumn(
-        "report", F.lit("papers_per_month"))
-    parts = [counts]
-    for report, fp, val in (
-        ("avg_title_length", text_fingerprint("title"), space_word_count("title")),
-        ("avg_summary_length", text_fingerprint("summary"), space_word_count("summary")),
-        ("avg_authors", list_fingerprint("author"), list_length("author")),
-    ):
-        triples = rows.select("family", "id", "submission_date", fp.alias("fp"), val.alias("v")).dropDuplicates(
-            ["family", "id", "submission_date", "fp"])
-        parts.append(triples.groupBy("family", month_key("submission_date").alias("month"))
-                     .agg(F.avg("v").cast("double").alias("value")).withColumn("report", F.lit(report)))
-    out = parts[0].select("family", "report", "month", "value")
-    for p in parts[1:]:
-        out = out.unionByName(p.select("family", "report", "month", "value"))
-    return out
+    """(family, report, month, value) for the four series reports, with their duplicate rules.
+
+    One pass computes all four monthly measures per family (see
+    :func:`corpuslens.operators.metrics.monthly_measures`); they are then
+    unpivoted into one row per report.
+    """
+    measures = metrics.monthly_measures(rows, "family")
+    pairs = F.array(
+        F.struct(F.lit("papers_per_month").alias("report"), F.col("papers").cast("double").alias("value")),
+        F.struct(F.lit("avg_title_length").alias("report"), F.col("avg_title_words").alias("value")),
+        F.struct(F.lit("avg_summary_length").alias("report"), F.col("avg_summary_words").alias("value")),
+        F.struct(F.lit("avg_authors").alias("report"), F.col("avg_authors").alias("value")),
+    )
+    return measures.select("family", "month", F.explode(pairs).alias("m")).select(
+        "family", "m.report", "month", "m.value")
 
 
 def serve_requests(requests: DataFrame, papers: DataFrame, lex: Lexicons) -> DataFrame:
