@@ -101,10 +101,14 @@ def rejected_entries(parsed: DataFrame) -> DataFrame:
 
 
 def feed_to_papers(entries: DataFrame) -> DataFrame:
-    """Accepted entries as raw paper rows; every landing of an entry gives its own row."""
-    return accepted_papers(parse_entries(entries)).orderBy("entry_seq")
+    """Accepted entries as raw paper rows; every landing of an entry gives its own row.
+
+    Rows come in no particular order: a global sort of every landing would cost
+    a sampling job and a full shuffle and is left to callers that need it.
+    """
+    return accepted_papers(parse_entries(entries))
 
 
 def feed_rejects(entries: DataFrame) -> DataFrame:
     """Landed entries that cannot be parsed, each with its reason."""
-    return rejected_entries(parse_entries(entries)).orderBy("entry_seq")
+    return rejected_entries(parse_entries(entries))
