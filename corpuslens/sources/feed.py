@@ -3,7 +3,8 @@
 Entries are parsed with ``from_xml`` against a declared schema in PERMISSIVE
 mode, so a bad entry becomes a row with a reason instead of stopping the run.
 The namespace prefix of ``primary_category`` varies between feeds while the
-namespace stays the same; the prefix is normalised before parsing.
+namespace stays the same, so prefixes are ignored when matching elements.
+Feeds that land as XML files are read the same way with the XML file source.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
     "ignoreSurroundingSpaces": "false",
-    "ignoreNamespace": "false",
+    "ignoreNamespace": "true",
 }
 
 # The one accepted form of a publication instant: yyyy-MM-ddTHH:mm:ssZ, with an
@@ -43,11 +44,6 @@ FEED_COLUMNS = ["entry_seq", "title", "summary", "submission_date", "id", "autho
 REJECT_COLUMNS = ["entry_seq", "request_id", "landed_at", "reason", "entry_xml"]
 
 
-def _normalised_xml(xml: Column) -> Column:
-    """Drop the namespace prefix of primary_category so every feed parses the same way."""
-    return F.regexp_replace(xml, r"<(/?)[A-Za-z_][A-Za-z0-9_.-]*:primary_category\b", "<$1primary_category")
-
-
 def _single_element(xml: Column) -> Column:
     """True when the text, trimmed, is one element: it opens with '<' and ends its root."""
     trimmed = F.trim(xml)
@@ -63,18 +59,44 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     submission date is the date part of that UTC instant, whatever the session
     time zone.
     """
-    parsed = spread_for_cpu(entries).withColumn("e", F.from_xml(_normalised_xml(F.col("entry_xml")), ENTRY_SCHEMA, XML_OPTIONS))
-    published = F.col("e.published")
+    parsed = spread_for_cpu(entries).withColumn("e", F.from_xml(F.col("entry_xml"), ENTRY_SCHEMA, XML_OPTIONS))
+    malformed = F.col("e._corrupt_record").isNotNull() | F.col("e").isNull() | ~_single_element(F.col("entry_xml"))
+    return _with_reason(parsed, F.col("e"), malformed)
+
+
+def _with_reason(parsed: DataFrame, e: Column, malformed: Column) -> DataFrame:
+    published = e.getField("published")
     day = F.try_to_date(published.substr(1, 10), "yyyy-MM-dd")
     reason = (
-        F.when(F.col("e._corrupt_record").isNotNull() | F.col("e").isNull() | ~_single_element(F.col("entry_xml")),
-               F.lit("malformed"))
+        F.when(malformed, F.lit("malformed"))
         .when(published.isNull() | (published == ""), F.lit("missing_published"))
         .when(~published.rlike(PUBLISHED_PATTERN) | day.isNull(), F.lit("bad_timestamp"))
     )
     return parsed.withColumn("reason", reason).withColumn("published_date", day)
 
 
+def read_feed_files(spark, path: str, query_domain: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(papers, rejects) of Atom feed files, one row per <entry>, read by the XML file source.
+
+    Uses ``rowTag=entry`` with the declared entry schema; an entry that does not
+    parse lands in ``rejects`` with its text and reason. ``query_domain`` is the
+    category the files answered, when known.
+    """
+    raw = (
+        spark.read.format("xml").option("rowTag", "entry").options(**XML_OPTIONS).schema(ENTRY_SCHEMA).load(path)
+    )
+    rows = raw.select(
+        F.struct(*[F.col(f.name) for f in ENTRY_SCHEMA.fields]).alias("e"),
+        F.col("_corrupt_record").alias("entry_xml"),
+        F.lit(query_domain).cast("string").alias("query_domain"),
+        F.lit(None).cast("long").alias("entry_seq"),
+        F.lit(None).cast("long").alias("request_id"),
+        F.current_timestamp().alias("landed_at"),
+    )
+    parsed = _with_reason(rows, F.col("e"), F.col("e._corrupt_record").isNotNull())
+    return accepted_papers(parsed).drop("entry_seq"), rejected_entries(parsed).drop("entry_seq", "request_id")
+
+
 def accepted_papers(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Raw paper rows of the accepted entries of :func:`parse_entries` (plus ``extra`` columns)."""
     e = F.col("e")

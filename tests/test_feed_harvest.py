@@ -137,3 +137,16 @@ def test_window_counts_add_up_to_the_slices(spark, sf001):
     assert kept == harvest.harvest_slices(requests, entries).count()
     assert counts.where(F.col("found") != F.col("kept") + F.col("dropped")).count() == 0
     assert counts.where(F.col("dropped") > 0).count() > 0
+
+
+def test_feed_files_are_read_with_the_xml_source(spark, tmp_path):
+    body = entry().replace(f" {NS.format(p='ext')}", "") + entry(prefix="meta").replace(
+        f" {NS.format(p='meta')}", "") + "<entry><id>p3</id><published>bad</entry>"
+    (tmp_path / "feed.xml").write_text(
+        '<feed xmlns="http://www.w3.org/2005/Atom" xmlns:ext="http://example.org/ext" '
+        'xmlns:meta="http://example.org/ext">' + body + "</feed>")
+    papers, rejects = feed.read_feed_files(spark, str(tmp_path), "hep-ex")
+    rows = papers.collect()
+    assert [r["primary_category"] for r in rows] == ["hep-ex", "hep-ex"]
+    assert rows[0]["author"] == ["A", " B "] and rows[0]["submission_date"] == datetime.date(2012, 7, 31)
+    assert [r["reason"] for r in rejects.collect()] == ["malformed"]
