@@ -75,20 +75,23 @@ def write_year_partitioned(df: DataFrame, path: str, year_column: str = "year")
 
 
 def replace_domains(df: DataFrame, table: str, domain_column: str = "domain_key",
-                    year_column: str = "year") -> None:
+                    year_column: str = "year", fmt: str = "parquet", options: dict | None = None) -> None:
     """Load ``df`` into a catalog table partitioned by (domain, year), replacing whole domains.
 
     Every (domain, year) partition in ``df`` is overwritten in one parallel,
     dynamic-overwrite write. Partitions of the same domains that ``df`` no
     longer has (stale years) are then dropped through the catalog, and every
-    other domain stays untouched. The table is created on first use.
+    other domain stays untouched. The table is created on first use, in ``fmt``
+    (Parquet by default; ORC and other file formats keep list columns too) with
+    any writer ``options``.
     """
     spark = df.sparkSession
     columns = [c for c in df.columns if c not in (domain_column, year_column)] + [domain_column, year_column]
     ordered = df.select(*columns)
     if not spark.catalog.tableExists(table):
         (
-            ordered.limit(0).write.format("parquet").partitionBy(domain_column, year_column).saveAsTable(table)
+            ordered.limit(0).write.format(fmt).options(**(options or {}))
+            .partitionBy(domain_column, year_column).saveAsTable(table)
         )
     with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         ordered.repartition(domain_column, year_column).write.mode("overwrite").insertInto(table)

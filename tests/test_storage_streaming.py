@@ -196,3 +196,11 @@ def test_queries_read_the_enriched_table_like_the_raw_store(spark, sf001):
     stored = spark.table(table)
     plan = terms.top_words(stored, lex, "cs", "cleaned_title", 20)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "StartsWith(domain_key" in plan
+
+
+def test_whole_domain_replacement_in_orc_keeps_lists(spark):
+    papers = edge_papers(spark)
+    table = jobs.new_table_name("orc")
+    storage.replace_domains(jobs.enrich(papers, LEX), table, fmt="orc")
+    got = spark.table(table).where(F.col("id") == "p4").first()
+    assert got["cleaned_title"] == ["stateoftheart", "decay", "searches", "tev"] and got["author"] is None
