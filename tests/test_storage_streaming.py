@@ -204,3 +204,32 @@ def test_whole_domain_replacement_in_orc_keeps_lists(spark):
     storage.replace_domains(jobs.enrich(papers, LEX), table, fmt="orc")
     got = spark.table(table).where(F.col("id") == "p4").first()
     assert got["cleaned_title"] == ["stateoftheart", "decay", "searches", "tev"] and got["author"] is None
+
+
+def test_stream_load_and_word_counts_survive_a_restart(spark, sf001):
+    from corpuslens.functions.columns import domain_key, year_key
+    from corpuslens.functions.text import clean_tokens
+
+    src = split_feed(spark, sf001, 3)
+    moved = fresh_dir()
+    os.rename(os.path.join(src, "part02"), os.path.join(moved, "part02"))
+    lex = Lexicons.from_tables(stop_words=tables.read_table(spark, sf001, "stop_words"),
+                               sentiment_lexicon=tables.read_table(spark, sf001, "sentiment_lexicon"))
+    out, ck = fresh_dir(), os.path.join(fresh_dir(), "ck")
+    wout, wck = fresh_dir(), os.path.join(fresh_dir(), "ck")
+    words = ["collision", "decay", "search"]
+    feeds.stream_enrich_and_load(spark, f"{src}/*", lex, out, ck, max_files_per_trigger=1)
+    feeds.stream_word_trend(spark, f"{src}/*", lex, words, wout, wck, max_files_per_trigger=1)
+    os.rename(os.path.join(moved, "part02"), os.path.join(src, "part02"))
+    table = feeds.stream_enrich_and_load(spark, f"{src}/*", lex, out, ck, max_files_per_trigger=1)
+    counts = feeds.stream_word_trend(spark, f"{src}/*", lex, words, wout, wck, max_files_per_trigger=1)
+
+    want = expected_ingest(spark, sf001)
+    assert table.count() == want.count()
+    assert rows_of(table.select("id", "submission_date", "title")) == rows_of(
+        want.select("id", "submission_date", "title"))
+    tokens = want.select(domain_key("query_domain").alias("domain_key"), year_key("submission_date").alias("year"),
+                         "id", F.explode(F.array_intersect(clean_tokens(F.col("title"), lex.stop_words),
+                                                           F.array(*[F.lit(w) for w in words]))).alias("word"))
+    batch = tokens.groupBy("domain_key", "year", "word").agg(F.count_distinct("id").alias("count"))
+    assert rows_of(counts) == rows_of(batch)
