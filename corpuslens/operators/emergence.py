@@ -106,7 +106,7 @@ def term_correlation(papers: DataFrame, lex: Lexicons, domain: str = "hep-ex", t
     spark = papers.sparkSession
     if terms is None:
         terms = [r[kind] for r in top_terms(papers, lex, domain, token_column, top_n, kind).collect()]
-    chosen = sorted(set(terms))
+    chosen = sorted({t for t in terms if t is not None})
     schema = "term_a string, term_b string, years int, correlation double"
     if len(chosen) < 2:
         return spark.createDataFrame([], schema)

@@ -139,7 +139,7 @@ def filter_terms(papers: DataFrame, lex: Lexicons, words: Sequence[str], token_c
     Matching is exact and case-sensitive; the list is filtered to the chosen
     words before it is exploded, so rows without any chosen word emit nothing.
     """
-    chosen = sorted(set(words))
+    chosen = sorted({t for t in words if t is not None})
     schema = "id string, harvest_domain string, word string, occurrences int"
     if not chosen:
         return papers.sparkSession.createDataFrame([], schema)

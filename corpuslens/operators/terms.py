@@ -94,7 +94,7 @@ def term_trend(papers: DataFrame, lex: Lexicons, terms: Sequence[str], domain: s
     exploded, so only matching pairs reach the shuffle. Years without the term
     are absent, and an empty term list gives no rows.
     """
-    chosen = sorted(set(terms or []))
+    chosen = sorted({t for t in (terms or []) if t is not None})
     if not chosen:
         return papers.sparkSession.createDataFrame([], f"year string, {kind} string, count bigint")
     rows = domain_prefix_rows(papers, domain)
@@ -110,7 +110,7 @@ def term_trend(papers: DataFrame, lex: Lexicons, terms: Sequence[str], domain: s
 def term_trend_occurrences(papers: DataFrame, lex: Lexicons, terms: Sequence[str], domain: str = "hep-ex",
                            token_column: str = "cleaned_title", kind: str = "word") -> DataFrame:
     """(year, term, count): occurrences per year of each chosen term in one exact domain slice."""
-    chosen = sorted(set(terms or []))
+    chosen = sorted({t for t in (terms or []) if t is not None})
     if not chosen:
         return papers.sparkSession.createDataFrame([], f"year string, {kind} string, count bigint")
     rows = domain_exact_rows(papers, domain)

@@ -146,7 +146,7 @@ def term_share(top: DataFrame, term: str = "word", labelled: int = 6, max_unmerg
 
 
 def _requested_terms(spark, terms: Sequence[str]) -> DataFrame:
-    distinct = sorted(set(terms or []))
+    distinct = sorted({t for t in (terms or []) if t is not None})
     return spark.createDataFrame([(t,) for t in distinct], "term string")
 
 

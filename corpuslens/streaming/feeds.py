@@ -174,7 +174,7 @@ def stream_word_trend(spark: SparkSession, source: str, lex: Lexicons, words: Se
                       checkpoint: str, max_files_per_trigger: int | None = None,
                       file_glob: str | None = None) -> DataFrame:
     """Distinct ids per (domain_key, year, word) whose title tokens hold each chosen word."""
-    chosen = sorted(set(words))
+    chosen = sorted({t for t in words if t is not None})
     papers = _accepted_stream(read_feed_stream(spark, source, max_files_per_trigger, file_glob))
     tokens = tx.clean_tokens(F.col("title"), lex.stop_words)
     hits = F.array_intersect(tokens, F.array(*[F.lit(w) for w in chosen])) if chosen else F.array().cast(

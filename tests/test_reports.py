@@ -57,3 +57,10 @@ def test_serving_requests_equals_single_reports(spark, sf0001):
                        for r in got.collect())
             b = sorted((r["term"], r["year"], r["count"], r["found"], r["peak"]) for r in want.collect())
         assert a == b, req["request_id"]
+
+
+def test_null_and_repeated_terms_are_ignored(spark):
+    p = edge_papers(spark)
+    lex = Lexicons(stop_words=STOP_WORDS)
+    rows = reports.report(p, lex, "word_trends", "hep-ex", words=[None, "decay", "decay"]).collect()
+    assert [tuple(r) for r in rows] == [("decay", "2013", 1, True, 1)]
