@@ -8,7 +8,7 @@ from corpuslens.sources.tables import STORED_SCHEMA
 
 D = datetime.date
 
-# Seven stored rows. The title of p2 has two spaces before "matter"; p5 is
+# Seven stored rows, made up for the tests. The title of p2 has two spaces before "matter"; p5 is
 # listed in two cs slices; p3 has an empty abstract and no authors; p4 has a
 # null abstract and null authors.
 EDGE_ROWS = [

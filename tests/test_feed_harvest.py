@@ -13,6 +13,8 @@ from corpuslens.sources import feed, harvest, tables
 NS = 'xmlns="http://www.w3.org/2005/Atom" xmlns:{p}="http://example.org/ext"'
 
 
+# Feed entries below are made up for the tests, including the deliberately
+# broken ones (bad timestamps, a truncated element).
 def entry(published="<published>2012-07-31T23:59:00Z</published>", prefix="ext", tail="</entry>",
           title="<title>Observation of the Higgs boson</title>"):
     return (

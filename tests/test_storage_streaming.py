@@ -168,6 +168,7 @@ def test_harvest_rerun_rewrites_the_same_slices_and_keeps_other_domains(spark, s
     out = fresh_dir()
     requests = tables.read_table(spark, sf001, "harvest_requests")
     entries = tables.read_table(spark, sf001, "feed_entries")
+    # A slice of a made-up domain that the harvest must leave alone.
     other = spark.createDataFrame(
         [("zz_other", 1999, "t", "s", None, "x", [], "zz.other", ["zz.other"])],
         "domain_key string, year int, title string, summary string, submission_date date, id string, "
