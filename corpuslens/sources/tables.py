@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from corpuslens.functions.columns import domain_key, domain_key_value, raw_prefix_for_key
@@ -135,3 +136,26 @@ def spread_for_cpu(df: DataFrame, spark: SparkSession | None = None) -> DataFram
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def scan_slice_store(spark: SparkSession, root: str, domains: Sequence[str], start_year: int, end_year: int,
+                     schema: T.StructType | None = None) -> DataFrame:
+    """Read the stored slices of chosen domains over [start_year, end_year) from a partitioned store.
+
+    ``root`` is a dataset partitioned by domain_key and year (as the harvest
+    writes it). Only the wanted partition folders are listed, through one brace
+    glob; alternatives that do not exist (years or domains never harvested) are
+    skipped without error, and when nothing matches the result is empty.
+    """
+    keys = sorted({domain_key_value(d) for d in domains})
+    years = list(range(int(start_year), int(end_year)))
+    schema = schema or T.StructType(RAW_FIELDS + [T.StructField("domain_key", T.StringType()),
+                                                  T.StructField("year", T.IntegerType())])
+    if not keys or not years:
+        return spark.createDataFrame([], schema)
+    pattern = f"{root.rstrip('/')}/domain_key={{{','.join(keys)}}}/year={{{','.join(map(str, years))}}}"
+    try:
+        df = spark.read.schema(schema).option("basePath", root).parquet(pattern)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return df.select(*[f.name for f in schema.fields])

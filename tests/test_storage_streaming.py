@@ -234,3 +234,13 @@ def test_stream_load_and_word_counts_survive_a_restart(spark, sf001):
                                                            F.array(*[F.lit(w) for w in words]))).alias("word"))
     batch = tokens.groupBy("domain_key", "year", "word").agg(F.count_distinct("id").alias("count"))
     assert rows_of(counts) == rows_of(batch)
+
+
+def test_slice_store_scan_skips_years_never_stored(spark):
+    root = os.path.join(fresh_dir(), "slices")
+    rows = jobs.enrich(edge_papers(spark), LEX).select("domain_key", "year", *tables.RAW_COLUMNS)
+    storage.write_raw_slices(rows, root)
+    got = tables.scan_slice_store(spark, root, ["hep-ex", "cs.LG", "no.such"], 2000, 2013)
+    assert sorted(r["id"] for r in got.collect()) == ["p1", "p2", "p3"]
+    assert tables.scan_slice_store(spark, root, ["no.such"], 2000, 2025).count() == 0
+    assert tables.scan_slice_store(spark, root, ["cs.LG"], 2013, 2014).count() == 2
