@@ -50,6 +50,18 @@ def enrich_and_load(papers: DataFrame, lex: Lexicons, table: str, cleaner: str =
     return read_enriched_table(papers.sparkSession, table)
 
 
+def load_domains(spark: SparkSession, store_root: str, domains, start_year: int, end_year: int, lex: Lexicons,
+                 table: str, cleaner: str = "tokens") -> DataFrame:
+    """The load as a whole: scan the stored slices of some domains and years, enrich, replace those domains.
+
+    Years without a stored slice are skipped; each listed domain present in the
+    store is replaced whole in ``table`` and other domains stay untouched.
+    """
+    rows = tables.scan_slice_store(spark, store_root, domains, start_year, end_year)
+    storage.replace_domains(enrich(rows, lex, cleaner, domain_source="domain_key"), table)
+    return read_enriched_table(spark, table)
+
+
 def read_enriched_table(spark: SparkSession, table: str) -> DataFrame:
     """The enriched catalog table with its columns in the enriched order."""
     return spark.table(table).select(*ENRICHED_COLUMNS)

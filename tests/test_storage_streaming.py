@@ -244,3 +244,16 @@ def test_slice_store_scan_skips_years_never_stored(spark):
     assert sorted(r["id"] for r in got.collect()) == ["p1", "p2", "p3"]
     assert tables.scan_slice_store(spark, root, ["no.such"], 2000, 2025).count() == 0
     assert tables.scan_slice_store(spark, root, ["cs.LG"], 2013, 2014).count() == 2
+
+
+def test_load_domains_from_a_slice_store(spark):
+    root = os.path.join(fresh_dir(), "slices")
+    rows = jobs.enrich(edge_papers(spark), LEX).select("domain_key", "year", *tables.RAW_COLUMNS)
+    storage.write_raw_slices(rows, root)
+    table = jobs.new_table_name("load")
+    got = jobs.load_domains(spark, root, ["hep-ex", "cs.LG"], 2000, 2025, LEX, table)
+    assert sorted((r["domain_key"], r["id"]) for r in got.collect()) == [
+        ("cs_LG", "p5"), ("cs_LG", "p6"), ("hep_ex", "p1"), ("hep_ex", "p2"), ("hep_ex", "p3"), ("hep_ex", "p4")]
+    again = jobs.load_domains(spark, root, ["hep-ex"], 2013, 2025, LEX, table)
+    assert sorted((r["domain_key"], r["id"]) for r in again.collect()) == [
+        ("cs_LG", "p5"), ("cs_LG", "p6"), ("hep_ex", "p4")]
