@@ -108,14 +108,21 @@ def harvest_raw_slices(requests: DataFrame, entries: DataFrame, out_dir: str) ->
 
     Writes three datasets under ``out_dir``: ``slices`` (partitioned by
     domain_key and year, dynamic overwrite, so a rerun rewrites the same slices
-    and other domains stay), ``rejects`` and ``window_counts``. Returns the
-    slices as read back.
+    and other domains stay), ``rejects`` and ``window_counts``. Entries are
+    parsed once (persisted while the three writes run). Returns the slices as
+    read back.
     """
+    from corpuslens.sources.feed import parse_entries, rejected_entries
+
     spark = requests.sparkSession
-    slices = harvest.harvest_slices(requests, entries)
-    storage.write_raw_slices(slices, f"{out_dir}/slices")
-    harvest.feed_rejects_of(entries).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    harvest.harvest_window_counts(requests, entries).write.mode("overwrite").parquet(f"{out_dir}/window_counts")
+    parsed = parse_entries(entries).persist()
+    try:
+        storage.write_raw_slices(harvest.harvest_slices(requests, entries, parsed=parsed), f"{out_dir}/slices")
+        rejected_entries(parsed).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+        harvest.harvest_window_counts(requests, entries, parsed).write.mode("overwrite").parquet(
+            f"{out_dir}/window_counts")
+    finally:
+        parsed.unpersist()
     return read_slices(spark, f"{out_dir}/slices")
 
 

@@ -72,7 +72,7 @@ def first_landings(entries: DataFrame) -> DataFrame:
     return entries.groupBy(key.alias("entry_key")).agg(first.alias("first")).select("first.*")
 
 
-def window_entries(requests: DataFrame, entries: DataFrame) -> DataFrame:
+def window_entries(requests: DataFrame, entries: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Accepted, once-counted entries joined to every window they belong to.
 
     An entry belongs to a window when its query_domain equals the window's
@@ -84,8 +84,12 @@ def window_entries(requests: DataFrame, entries: DataFrame) -> DataFrame:
     windows = harvest_windows(requests)
     domain_windows = windows.select(F.col("domain").alias("query_domain"), "domain_key", "window_start").distinct()
     caps = window_caps(windows).select("domain_key", "window_start", "cap")
-    papers = accepted_papers(parse_entries(first_landings(entries))).withColumn(
-        "window_start", F.trunc("submission_date", "month"))
+    if parsed is None:
+        papers = accepted_papers(parse_entries(first_landings(entries)))
+    else:
+        firsts = first_landings(entries).select("entry_seq")
+        papers = accepted_papers(parsed).join(firsts, "entry_seq", "left_semi")
+    papers = papers.withColumn("window_start", F.trunc("submission_date", "month"))
     joined = papers.join(domain_windows, ["query_domain", "window_start"])
     return joined.join(caps, ["domain_key", "window_start"])
 
@@ -102,16 +106,21 @@ def _keep_capped(in_windows: DataFrame, salts: int) -> DataFrame:
     return under.unionByName(kept_over)
 
 
-def harvest_slices(requests: DataFrame, entries: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Each window's kept papers as raw slice rows: domain_key, year and the seven raw columns."""
-    kept = _keep_capped(window_entries(requests, entries), salts)
+def harvest_slices(requests: DataFrame, entries: DataFrame, salts: int = DEFAULT_SALTS,
+                   parsed: DataFrame | None = None) -> DataFrame:
+    """Each window's kept papers as raw slice rows: domain_key, year and the seven raw columns.
+
+    ``parsed`` may hold :func:`parse_entries` of ``entries`` already computed, so
+    a job that also lists rejects parses each entry once.
+    """
+    kept = _keep_capped(window_entries(requests, entries, parsed), salts)
     return kept.select("domain_key", F.year("submission_date").cast("int").alias("year"), *RAW_COLUMNS)
 
 
-def harvest_window_counts(requests: DataFrame, entries: DataFrame) -> DataFrame:
+def harvest_window_counts(requests: DataFrame, entries: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per distinct window: entries found, kept under the cap and dropped by it."""
     windows = window_caps(harvest_windows(requests))
-    found = window_entries(requests, entries).groupBy("domain_key", "window_start").agg(
+    found = window_entries(requests, entries, parsed).groupBy("domain_key", "window_start").agg(
         F.count("*").alias("found")
     )
     counts = windows.join(found, ["domain_key", "window_start"], "left").withColumn(

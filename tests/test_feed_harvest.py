@@ -152,3 +152,14 @@ def test_feed_files_are_read_with_the_xml_source(spark, tmp_path):
     assert [r["primary_category"] for r in rows] == ["hep-ex", "hep-ex"]
     assert rows[0]["author"] == ["A", " B "] and rows[0]["submission_date"] == datetime.date(2012, 7, 31)
     assert [r["reason"] for r in rejects.collect()] == ["malformed"]
+
+
+def test_selection_from_parsed_entries_equals_parsing_inside(spark, sf001):
+    requests = tables.read_table(spark, sf001, "harvest_requests").withColumn("max_per_window", F.lit(2))
+    entries = tables.read_table(spark, sf001, "feed_entries")
+    parsed = feed.parse_entries(entries)
+    a = sorted(map(repr, harvest.harvest_slices(requests, entries, parsed=parsed).collect()))
+    b = sorted(map(repr, harvest.harvest_slices(requests, entries).collect()))
+    assert a == b
+    c = sorted(map(tuple, harvest.harvest_window_counts(requests, entries, parsed).collect()))
+    assert c == sorted(map(tuple, harvest.harvest_window_counts(requests, entries).collect()))
