@@ -12,7 +12,6 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,56 +23,31 @@ from pyspark.sql import functions as F
 from corpuslens.llm.staging import stored
 
 # How byte-level BPE vocabularies of this kind split a text before merging.
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"""
+_AHEAD, _BLANK = r"\s+(?!\S)|", r"\s+"
 _BLANKS = re.compile(r"\s\s")
-_CACHED_WORDS = 300_000
 #: Usual BM25 settings: saturation of repeats, and weight of a document's length.
 K1, B = 1.2, 0.75
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks: bytes, end_of_text: str) -> tiktoken.Encoding:
-    merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=merges, special_tokens={end_of_text: len(merges)})
-
-
-class _Words(dict):
-    """Packed ids of words that follow a space, encoded once each."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        ids = np.array(self.encode(" " + word), "<u4").tobytes()
-        self[word] = ids
-        return ids
-
-
 class Tokenizer:
     """Encodes texts with a byte-level BPE vocabulary given as a file of ranks.
 
-    Ids are packed as little-endian unsigned 32-bit integers. Since a space
-    always starts a new piece unless another blank is beside it, texts without
-    double blanks are encoded word by word from a cache.
+    Splitting is faster without looking ahead, which only matters where two
+    blanks stand together, so most texts take the plain pattern.
     """
 
     def __init__(self, ranks: bytes, end_of_text: str = "<|endoftext|>"):
-        self.end_of_text = end_of_text
-        self.encoding = _encoding(ranks, end_of_text)
-        self.words = _Words(self.encoding.encode_ordinary)
+        merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+        special = {end_of_text: len(merges)}
+        self.full, self.plain = (
+            tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=merges, special_tokens=special) for p in (_PATTERN + _AHEAD + _BLANK, _PATTERN + _BLANK)
+        )
 
-    def encode(self, text: str | None) -> bytes:
-        text = text or ""
-        if self.end_of_text in text:
-            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-        if _BLANKS.search(text):
-            return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
-        first, blank, rest = text.partition(" ")
-        start = np.array(self.encoding.encode_ordinary(first), "<u4").tobytes()
-        return start + b"".join(map(self.words.__getitem__, rest.split(" "))) if blank else start
+    def encode(self, text: str | None) -> np.ndarray:
+        """Ids of a text; the end-of-text mark in a text is that token."""
+        encoding = self.full if _BLANKS.search(text or "") else self.plain
+        return encoding.encode_to_numpy(text or "", allowed_special="all", disallowed_special=())
 
 
 def tokenize(docs: DataFrame, ranks_path: str, end_id: int = 0) -> DataFrame:
@@ -85,19 +59,19 @@ def tokenize(docs: DataFrame, ranks_path: str, end_id: int = 0) -> DataFrame:
     with open(ranks_path, "rb") as file:
         ranks = file.read()
     n_ids = ranks.count(b"\n") + 2
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = Tokenizer(ranks)
         counts, seen = np.zeros(n_ids + 2, "<i8"), np.zeros(n_ids, bool)
         for rows in batches:
-            encoded = [tokenizer.encode(t) + end for t in rows["text"]]
-            for ids in encoded:
-                values = np.frombuffer(ids, "<u4")
-                seen[values] = True
+            encoded = []
+            for text in rows["text"]:
+                ids = np.append(tokenizer.encode(text), end_id).astype("<u4")
+                seen[ids] = True
                 counts[:n_ids] += seen
-                seen[values] = False
-                counts[n_ids:] += (1, len(values))
+                seen[ids] = False
+                counts[n_ids:] += (1, len(ids))
+                encoded.append(ids.tobytes())
             yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": encoded, "counts": None})
         yield pd.DataFrame({"doc_id": [None], "ids": [None], "counts": [counts.tobytes()]})
 
@@ -150,7 +124,7 @@ class _Index:
         at = np.searchsorted(self.distinct, self.terms[self.begins[seed] : self.begins[seed + 1]])
         sizes = self.size[at]
         postings = np.repeat(self.first[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return np.bincount(self.owner[postings], self.weights[postings], minlength=self.n)
+        return np.bincount(self.owner[postings], self.weights[postings], minlength=self.n).astype("f8")
 
 
 def pack_shard(
