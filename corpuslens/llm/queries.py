@@ -17,6 +17,7 @@ from corpuslens.llm import (
     url_filter,
     vector_search,
 )
+from corpuslens.llm.staging import stored
 
 #: Addresses that are always allowed or blocked; the vocabulary judges all others.
 URL_RULES = (
@@ -93,15 +94,15 @@ def edit_fingerprints(edits: DataFrame) -> DataFrame:
     ``edits`` has ``doc_id``, ``text``, ``edited_text`` and ``next_id``, the id of
     the document to compare with besides the edited text.
     """
-    prints = edits.select(
+    prints = stored(edits.select(
         "doc_id",
         "next_id",
         F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
         F.sha2(F.coalesce("edited_text", F.lit("")).cast("binary"), 256).alias("edited_sha256"),
         multiset_hash.multiset_hash("text").alias("own"),
         multiset_hash.multiset_hash("edited_text").alias("edited"),
-    )
-    others = edits.select(F.col("doc_id").alias("next_id"), multiset_hash.multiset_hash("text").alias("next")).distinct()
+    ), "edit-fingerprints")
+    others = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next")).distinct()
     return prints.join(others, "next_id", "left").select(
         "doc_id",
         "n_chars",

@@ -132,16 +132,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id.
 
-    All columns stay. Rows without an id stay. Of several rows with the kept id,
-    the one whose text has the smallest hash stays.
+    All columns stay. Rows without an id stay. Of several rows with the kept id in
+    a group, the one whose text has the smallest hash stays.
+
+    The documents are joined to the ids to leave out, which are fewer than those
+    to keep. Ids with several rows are left out too and looked at row by row.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = stored(
-        groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("_copies")), "kept-documents"
-    )
-    by_id = kept.withColumnRenamed("doc_id", "_kept_id")
-    rows = docs.join(by_id, docs["doc_id"] == by_id["_kept_id"])
-    once = rows.where("_copies = 1").select(*(docs[c] for c in docs.columns))
-    named = rows.where("_copies > 1").select(*(docs[c] for c in docs.columns))
-    ranked = named.groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), F.xxhash64("text")).alias("_row"))
-    return once.unionByName(ranked.select("_row.*")).unionByName(docs.where("doc_id IS NULL"))
+    groups = near_duplicates(docs, shingle_words, max_bits).where("doc_id IS NOT NULL")
+    kept = F.col("doc_id") == F.col("component_id")
+    by_id = stored(groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(kept).alias("kept")), "duplicate-ids")
+    out = stored(by_id.where("n > 1 OR NOT kept").select(F.col("doc_id").alias("_out")), "left-out-ids")
+    once = docs.join(out, docs["doc_id"] == out["_out"], "left_anti")
+
+    repeated = by_id.where("n > 1 AND kept").select("doc_id")
+    prints = stored(groups.where(kept).join(repeated, "doc_id").select(F.col("doc_id").alias("_id"), F.col("print").alias("_print")).distinct(), "repeated-ids")
+    rows = docs.join(prints, docs["doc_id"] == prints["_id"]).select(F.struct(*(docs[c] for c in docs.columns)).alias("_row"), "_print")
+    same = rows.withColumn("_own", fingerprint(F.col("_row.text"), shingle_words)).where("_own = _print")
+    one = same.groupBy(F.col("_row.doc_id").alias("_id")).agg(F.min_by("_row", F.xxhash64("_row.text")).alias("_row"))
+    return once.unionByName(one.select("_row.*"))

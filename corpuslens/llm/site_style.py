@@ -202,7 +202,8 @@ def style_tree(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["host", "page", "node", "content", "feature"])
 
     marks = pages.select("host", "html").mapInPandas(read, "host string, page long, node long, content boolean, feature long")
-    counted = marks.distinct().groupBy("host", "node", "content", "feature").agg(F.count("*").alias("n"))
+    marks = stored(marks.distinct(), "page-marks")
+    counted = marks.groupBy("host", "node", "content", "feature").agg(F.count("*").alias("n"))
     shown = marks.select("host", "node", "page").distinct().groupBy("host", "node").agg(F.count("*").alias("pages"))
     totals = counted.groupBy("host", "node").agg(
         F.avg(F.when(F.col("content"), F.log("n"))).alias("spread"),

@@ -38,10 +38,6 @@ def tokens(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_WORD_BYTES).split()
 
 
-def _beginnings(words: set[bytes]) -> set[bytes]:
-    return {w[:k] for w in words for k in range(SHORTEST, min(LONGEST, len(w)) + 1)}
-
-
 @dataclass(frozen=True)
 class Segment:
     first: int
@@ -125,15 +121,23 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * evidence + self.offset))))
 
 
-def _weights(toxic: list[set[bytes]], clean: list[set[bytes]]) -> dict[bytes, float]:
+def _weights(toxic: list[bytes], clean: list[bytes]) -> dict[bytes, float]:
     """Log-odds of word beginnings, each with the shorter beginning as its Dirichlet prior."""
-    in_toxic: Counter[bytes] = Counter()
-    for words in toxic:
-        in_toxic.update(_beginnings(words))
-    seen = {b: n for b, n in in_toxic.items() if n >= LEAST_DOCUMENTS}
+    seen: dict[bytes, int] = {}
+    for k in range(SHORTEST, LONGEST + 1):  # a longer beginning is never more frequent than a shorter one
+        level: Counter[bytes] = Counter()
+        for text in toxic:
+            level.update({w[:k] for w in tokens(text) if len(w) >= k and (k == SHORTEST or w[: k - 1] in seen)})
+        seen.update((b, n) for b, n in level.items() if n >= LEAST_DOCUMENTS)
     in_clean: Counter[bytes] = Counter()
-    for words in clean:
-        in_clean.update(_beginnings(words) & seen.keys())
+    for text in clean:
+        found = set()
+        for word in set(tokens(text)):
+            for k in range(SHORTEST, min(LONGEST, len(word)) + 1):
+                if word[:k] not in seen:
+                    break
+                found.add(word[:k])
+        in_clean.update(found)
     base = len(toxic) / (len(toxic) + len(clean))
     share: dict[bytes, float] = {}
     for b in sorted(seen, key=len):
@@ -145,10 +149,10 @@ def _weights(toxic: list[set[bytes]], clean: list[set[bytes]]) -> dict[bytes, fl
     return {b: max(s, 0.0) for b, s in odds.items() if s > 0 or any(odds[b[:k]] > 0 for k in range(SHORTEST, len(b)))}
 
 
-def _chance_rate(clean: list[list[bytes]], weights: dict[bytes, float]) -> float:
+def _chance_rate(clean: list[bytes], weights: dict[bytes, float]) -> float:
     """The positive root of E[exp(rate * score)] = 1 over the tokens of clean texts."""
     known = _WordScores(weights)
-    scores = Counter(round(known[w], 2) for words in clean for w in words)
+    scores = Counter(round(known[w], 2) for text in clean for w in tokens(text))
     total = sum(scores.values()) + 1
     scores[max([1.0, *weights.values()])] += 1  # so that there is a root when clean texts hold no such word
     shares = [(s if s > 0 else GAP, n / total) for s, n in scores.items()]
@@ -181,17 +185,17 @@ def fit(sample: list[tuple[bytes, int]]) -> ToxicityModel:
     Without both labels in the sample every text gets the same score: the share
     of toxic texts in the sample, or 0.5 without any.
     """
-    parts = [[(tokens(t), y) for t, y in sample[i::3]] for i in range(3)]
-    learn, check = parts[0] + parts[1], parts[2]
-    toxic, clean = ([set(w) for w, y in learn if bool(y) == kind] for kind in (True, False))
+    check = sample[2::3]
+    learn = sample[0::3] + sample[1::3]
+    toxic, clean = ([t for t, y in learn if bool(y) == kind] for kind in (True, False))
     if not toxic or not clean:
         share = (sum(y for _, y in sample) + 0.5) / (len(sample) + 1)
         return ToxicityModel({}, 1.0, 1.0, 0.0, math.log(share / (1 - share)))
     weights = _weights(toxic, clean)
-    rate = _chance_rate([w for w, y in check if not y] or [w for w, y in learn if not y], weights)
+    rate = _chance_rate([t for t, y in check if not y] or clean, weights)
     model = ToxicityModel(weights, rate, 1 - math.exp(rate * GAP), 1.0, 0.0)
     known = _WordScores(weights)
-    evidence = np.array([model.evidence(w, known) for w, _ in check or learn])
+    evidence = np.array([model.evidence(tokens(t), known) for t, _ in check or learn])
     slope, offset = _logistic(evidence, np.array([float(y) for _, y in check or learn]))
     return ToxicityModel(weights, rate, model.size, slope, offset)
 
