@@ -51,8 +51,8 @@ def fingerprint(text: str | Column, shingle_words: int = 4) -> Column:
 
 
 def _segments(max_bits: int) -> list[tuple[int, int]]:
-    """Offset and width of ``max_bits + 1`` segments that cover the 64 bits."""
-    n = max_bits + 1
+    """Offset and width of ``max_bits + 1`` segments, at least 3, that cover the 64 bits."""
+    n = max(max_bits + 1, 3)
     ends = [64 * i // n for i in range(n + 1)]
     return [(a, b - a) for a, b in zip(ends, ends[1:])]
 
@@ -63,7 +63,7 @@ def near_pairs(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     ``prints`` has one row per fingerprint: ``print`` (long) and ``id``. Returns
     ``id`` and ``other_id``, each pair once.
 
-    The bits form a ring of ``max_bits + 1`` segments. If two fingerprints differ
+    The bits form a ring of segments, one more than ``max_bits`` or three. If two fingerprints differ
     in at most ``max_bits`` bits, then from some segment on, every chain of
     consecutive segments stays within its share of the budget: no difference in
     the first, at most one in the first two, and so on. So a pair is looked up
