@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslens.functions.columns import year_key
 from corpuslens.functions.lexicons import Lexicons
 from corpuslens.operators.terms import _tokens, _terms_of, top_terms
-from corpuslens.sources.tables import domain_prefix_rows
+from corpuslens.sources.tables import domain_prefix_rows, with_domain_key
 
 
 def yearly_paper_counts(papers: DataFrame, lex: Lexicons, domain: str, token_column: str = "cleaned_title",
@@ -42,7 +42,7 @@ def yearly_paper_counts(papers: DataFrame, lex: Lexicons, domain: str, token_col
 
 def term_emergence(papers: DataFrame, lex: Lexicons, domain: str = "cs", token_column: str = "cleaned_title",
                    recent_years: int = 3, min_papers: int = 3, min_growth: float = 2.0,
-                   top_n: int = 100) -> DataFrame:
+                   top_n: int | None = None) -> DataFrame:
     """Terms whose share of a domain's papers is newly and rapidly growing.
 
     The recent period is the last ``recent_years`` years that have papers; the
@@ -50,8 +50,8 @@ def term_emergence(papers: DataFrame, lex: Lexicons, domain: str = "cs", token_c
     counts and shares in both periods, and growth = recent share / prior share
     (null when the term is new). A term is emerging when it has at least
     ``min_papers`` recent papers and is either new in the recent period or its
-    share grew at least ``min_growth`` times. The ``top_n`` emerging terms are
-    returned, ranked by recent share gained, then term.
+    share grew at least ``min_growth`` times. All emerging terms are returned, or
+    the first ``top_n``, ranked by recent share gained, then term.
     """
     counts, totals = yearly_paper_counts(papers, lex, domain, token_column)
     last = totals.agg(F.max(F.col("year").cast("int"))).first()[0]
@@ -82,9 +82,7 @@ def term_emergence(papers: DataFrame, lex: Lexicons, domain: str = "cs", token_c
         (F.col("recent_papers") >= min_papers) & (F.col("new") | (F.col("growth") >= min_growth))
     )
     order = [F.desc(F.col("recent_share") - F.col("prior_share")), F.asc("term")]
-    ranked = emerging.orderBy(*order).limit(int(top_n))
-    from pyspark.sql import Window
-
+    ranked = emerging if top_n is None else emerging.orderBy(*order).limit(int(top_n))
     w = Window.orderBy(F.desc(F.col("recent_share") - F.col("prior_share")), F.asc("term"))
     return ranked.select(
         F.row_number().over(w).cast("int").alias("rank"), "term", "first_year", "recent_papers", "prior_papers",
@@ -92,6 +90,43 @@ def term_emergence(papers: DataFrame, lex: Lexicons, domain: str = "cs", token_c
     )
 
 
+def term_surges(papers: DataFrame, lex: Lexicons, domain: str = "hep-ex",
+                token_column: str = "cleaned_title") -> DataFrame:
+    """The pivotal year of each word and word pair: the one in which its share of papers rose most.
+
+    Each year is compared with the latest earlier year that has papers; a term
+    without papers then had a share of 0. Terms that never rose are left out, and
+    the earliest of equal rises (to 9 decimals) counts.
+    """
+    words, totals = yearly_paper_counts(papers, lex, domain, token_column, "word")
+    pairs, _ = yearly_paper_counts(papers, lex, domain, token_column, "bigram")
+    # One row per year, so one task orders a few dozen rows.
+    years = totals.withColumn("year_before", F.lag("year").over(Window.orderBy("year")))
+    shares = words.unionByName(pairs).join(F.broadcast(years), "year").withColumn("share", F.col("papers") / F.col("total"))
+    by_year = Window.partitionBy("term").orderBy("year")
+    follows = F.lag("year").over(by_year) == F.col("year_before")
+    before = F.when(follows, F.lag("share").over(by_year)).otherwise(0.0)
+    rises = shares.withColumn("share_before", before)
+    rises = rises.where(F.col("year_before").isNotNull()).withColumn("gain", F.col("share") - F.col("share_before"))
+    row = F.struct(F.col("year").cast("int").alias("year"), "papers", "share", "share_before", "gain")
+    largest = F.max_by(row, F.struct(F.round("gain", 9), -F.col("year").cast("int")))
+    return rises.where(F.round("gain", 9) > 0).groupBy("term").agg(largest.alias("r")).select("term", "r.*")
+
+
+def term_spread(papers: DataFrame, lex: Lexicons) -> DataFrame:
+    """When each domain first used each word pair in a title, and in which order domains took it up.
+
+    Domains that start on the same day share a position.
+    """
+    titles = with_domain_key(papers).select("domain_key", F.struct("id", "domain_key").alias("id"), "submission_date", "title")
+    pairs = _tokens(titles, "cleaned_title", lex).select(
+        "id.domain_key", "id.id", "submission_date", F.explode(F.array_distinct(_terms_of("tokens", "bigram"))).alias("term"))
+    first = pairs.groupBy("term", "domain_key").agg(
+        F.min("submission_date").alias("first_date"), F.count_distinct("id").alias("papers"))
+    order = Window.partitionBy("term").orderBy("first_date")
+    return first.withColumn("position", F.rank().over(order))
+
+
 def term_correlation(papers: DataFrame, lex: Lexicons, domain: str = "hep-ex", terms: Sequence[str] | None = None,
                      token_column: str = "cleaned_title", kind: str = "word", top_n: int = 10) -> DataFrame:
     """Pearson correlation of the yearly paper shares of each pair of chosen terms.

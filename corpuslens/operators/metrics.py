@@ -88,6 +88,26 @@ def avg_authors_per_month(papers: DataFrame, domain: str = "hep-ex") -> DataFram
     )
 
 
+def column_measures_per_month(papers: DataFrame, domain: str = "hep-ex", value_column: str = "primary_category",
+                              list_column: str = "categories") -> DataFrame:
+    """Distinct values of any column and mean length of any list column, per month of a domain family.
+
+    Nulls aren't counted as values. Lengths are over distinct (id, date, list)
+    triples; an empty list counts 0 and a null list is left out.
+    """
+    kinds = {f.name: f.dataType.typeName() for f in papers.schema.fields}
+    if kinds.get(value_column, "array") == "array":
+        raise ValueError(f"{value_column!r} is no column of single values")
+    if kinds.get(list_column) != "array":
+        raise ValueError(f"{list_column!r} is no list column")
+    rows = domain_prefix_rows(papers, domain).withColumn("month", month_key("submission_date"))
+    values = rows.groupBy("month").agg(F.count_distinct(value_column).alias("distinct_values"))
+    lists = rows.select("month", "id", "submission_date", list_fingerprint(list_column).alias("fp"),
+                        list_length(list_column).alias("n")).distinct()
+    lengths = lists.groupBy("month").agg(F.avg("n").cast("double").alias("avg_length"))
+    return values.join(lengths, "month").select("month", "distinct_values", "avg_length").orderBy("month")
+
+
 def avg_words_per_month_rows(papers: DataFrame, domain: str = "hep-ex", column: str = "summary") -> DataFrame:
     """Mean word count per month over every row of one exact domain slice, repeats counted."""
     _check_text_column(column)

@@ -54,11 +54,12 @@ def load_domains(spark: SparkSession, store_root: str, domains, start_year: int,
                  table: str, cleaner: str = "tokens") -> DataFrame:
     """The load as a whole: scan the stored slices of some domains and years, enrich, replace those domains.
 
-    Years without a stored slice are skipped; each listed domain present in the
-    store is replaced whole in ``table`` and other domains stay untouched.
+    Years without a stored slice are skipped; each listed domain is
+    replaced whole in ``table`` and other domains stay untouched.
     """
     rows = tables.scan_slice_store(spark, store_root, domains, start_year, end_year)
-    storage.replace_domains(enrich(rows, lex, cleaner, domain_source="domain_key"), table)
+    keys = [domain_key_value(d) for d in domains]
+    storage.replace_domains(enrich(rows, lex, cleaner, domain_source="domain_key"), table, domains=keys)
     return read_enriched_table(spark, table)
 
 
@@ -79,7 +80,7 @@ def replace_domain_table(papers: DataFrame, lex: Lexicons, table: str, domain: s
     reload_rows = papers.where(
         (domain_key("harvest_domain") == F.lit(key)) & (F.year("submission_date") >= from_year)
     )
-    storage.replace_domains(enrich(reload_rows, lex), table)
+    storage.replace_domains(enrich(reload_rows, lex), table, domains=[key])
     return read_enriched_table(papers.sparkSession, table)
 
 
@@ -142,7 +143,6 @@ def incremental_harvest(requests: DataFrame, entries: DataFrame, stored: DataFra
     ``out_dir`` the output is written there partitioned by domain_key and year
     (dynamic overwrite, so a restart neither loses nor doubles rows).
     """
-    slices = harvest.harvest_slices(requests, entries)
     have = stored.select(domain_key("harvest_domain").alias("domain_key"),
                          F.year("submission_date").cast("int").alias("year")).distinct()
     windows = harvest.harvest_windows(requests)
@@ -152,15 +152,27 @@ def incremental_harvest(requests: DataFrame, entries: DataFrame, stored: DataFra
         .distinct()
         .join(have, ["domain_key", "year"], "left_semi")
     )
-    new = slices.join(have, ["domain_key", "year"], "left_anti")
-    again = slices.join(refreshed, ["domain_key", "year"], "left_semi")
-    out = new.unionByName(again)
+    settled = have.join(refreshed, ["domain_key", "year"], "left_anti")
+    out = harvest.harvest_slices(requests, entries, skip=settled)
     if out_dir is not None:
         storage.write_raw_slices(out, out_dir)
         return read_slices(requests.sparkSession, out_dir)
     return out
 
 
+def union_slices(stored: DataFrame, harvested: DataFrame) -> DataFrame:
+    """Stored slices and harvested ones as one raw table; a harvested slice replaces its stored one whole.
+
+    ``stored`` holds raw rows with ``harvest_domain``, ``harvested`` has
+    ``domain_key`` and ``year`` too. Columns are matched by name, repeated rows stay.
+    """
+    old = stored.select(domain_key("harvest_domain").alias("domain_key"),
+                        F.year("submission_date").cast("int").alias("year"), *RAW_COLUMNS)
+    renewed = harvested.select("domain_key", "year").distinct()
+    return storage.union_slices([old.join(renewed, ["domain_key", "year"], "left_anti"), harvested]).select(
+        *harvest.SLICE_COLUMNS)
+
+
 def csv_sample_roundtrip(papers: DataFrame, path: str, n: int = 1000) -> DataFrame:
     """The first n rows by id through CSV and back, in the raw column order with lists as JSON text."""
     out = storage.csv_sample_roundtrip(papers, path, n)
@@ -263,6 +275,11 @@ def run_incremental_harvest(spark: SparkSession, base_dir: str) -> DataFrame:
                                f"{new_run_dir(spark, 'incremental')}/slices")
 
 
+def run_union_slices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored slices joined with what an incremental harvest adds or renews."""
+    return union_slices(_papers(spark, base_dir), run_incremental_harvest(spark, base_dir))
+
+
 def run_feed_to_papers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed feed entries parsed into the raw paper schema."""
     from corpuslens.sources.feed import feed_to_papers
@@ -291,9 +308,10 @@ def run_raw_slice_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_slice_audit(_papers(spark, base_dir))
 
 
-# Streaming runners: the landed-entries table file is the stream's only input file.
+# Streaming runners. A stream takes a folder as its source or a glob pattern; the
+# braces make the table's path a pattern that fits a single file as well as a folder.
 
-FEED_FILE = "feed_entries.parquet"
+FEED_TABLE = "{feed_entries}.parquet"
 
 
 def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -306,7 +324,7 @@ def run_feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     from corpuslens.streaming import feeds
 
     out, ck = _stream_dirs(spark, "feed-stream")
-    return feeds.feed_stream_ingest(spark, base_dir, out, ck, file_glob=FEED_FILE)
+    return feeds.feed_stream_ingest(spark, f"{base_dir}/{FEED_TABLE}", out, ck)
 
 
 def run_stream_papers_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -314,7 +332,7 @@ def run_stream_papers_per_month(spark: SparkSession, base_dir: str) -> DataFrame
     from corpuslens.streaming import feeds
 
     out, ck = _stream_dirs(spark, "stream-monthly")
-    return feeds.stream_papers_per_month(spark, base_dir, out, ck, file_glob=FEED_FILE)
+    return feeds.stream_papers_per_month(spark, f"{base_dir}/{FEED_TABLE}", out, ck)
 
 
 def run_stream_word_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -324,7 +342,7 @@ def run_stream_word_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
     out, ck = _stream_dirs(spark, "stream-words")
     lex = _inputs(spark, base_dir, "stop_words")
-    return feeds.stream_word_trend(spark, base_dir, lex, DEFAULT_WORDS, out, ck, file_glob=FEED_FILE)
+    return feeds.stream_word_trend(spark, f"{base_dir}/{FEED_TABLE}", lex, DEFAULT_WORDS, out, ck)
 
 
 def run_stream_enrich_and_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -333,4 +351,4 @@ def run_stream_enrich_and_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
     out, ck = _stream_dirs(spark, "stream-enrich")
     lex = _inputs(spark, base_dir, "stop_words", "sentiment_lexicon")
-    return feeds.stream_enrich_and_load(spark, base_dir, lex, out, ck, file_glob=FEED_FILE)
+    return feeds.stream_enrich_and_load(spark, f"{base_dir}/{FEED_TABLE}", lex, out, ck)

@@ -361,6 +361,25 @@ def term_emergence(spark: SparkSession, base_dir: str) -> DataFrame:
     return emergence(_papers(spark, base_dir), _stop(spark, base_dir), "cs", "cleaned_title")
 
 
+def term_surges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The year in which each hep-ex title word and word pair gained most."""
+    from corpuslens.operators.emergence import term_surges as surges
+
+    return surges(_papers(spark, base_dir), _stop(spark, base_dir))
+
+
+def term_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order in which the stored domains took up each title word pair."""
+    from corpuslens.operators.emergence import term_spread as spread
+
+    return spread(_papers(spark, base_dir), _stop(spark, base_dir))
+
+
+def column_measures_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct main categories and mean number of categories per month of the hep-ex family."""
+    return metrics.column_measures_per_month(_papers(spark, base_dir))
+
+
 def term_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Correlation of yearly paper shares for each pair of the top 10 hep-ex title words."""
     from corpuslens.operators.emergence import term_correlation as correlation

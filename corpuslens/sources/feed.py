@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpuslens.sources.tables import spread_for_cpu
-
 # Declared schema of one <entry>: element texts, author names, category terms.
 ENTRY_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -44,10 +42,17 @@ FEED_COLUMNS = ["entry_seq", "title", "summary", "submission_date", "id", "autho
 REJECT_COLUMNS = ["entry_seq", "request_id", "landed_at", "reason", "entry_xml"]
 
 
-def _single_element(xml: Column) -> Column:
-    """True when the text, trimmed, is one element: it opens with '<' and ends its root."""
-    trimmed = F.trim(xml)
-    return trimmed.startswith("<") & (trimmed.endswith("</entry>") | trimmed.rlike(r"^<entry\b[^>]*/>$"))
+# A text is parsed inside an element of its own, which shows whether it is one
+# element or several, and whether other text stands beside it.
+_WRAPPED_SCHEMA = T.StructType([
+    T.StructField("entry", T.ArrayType(T.StructType([f for f in ENTRY_SCHEMA.fields if f.name != "_corrupt_record"]))),
+    T.StructField("_VALUE", T.StringType()),
+    T.StructField("_corrupt_record", T.StringType()),
+])
+
+
+def _wrapped(xml: Column) -> Column:
+    return F.from_xml(F.concat(F.lit("<landed>"), xml, F.lit("</landed>")), _WRAPPED_SCHEMA, XML_OPTIONS)
 
 
 def parse_entries(entries: DataFrame) -> DataFrame:
@@ -59,9 +64,11 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     submission date is the date part of that UTC instant, whatever the session
     time zone.
     """
-    parsed = spread_for_cpu(entries).withColumn("e", F.from_xml(F.col("entry_xml"), ENTRY_SCHEMA, XML_OPTIONS))
-    malformed = F.col("e._corrupt_record").isNotNull() | F.col("e").isNull() | ~_single_element(F.col("entry_xml"))
-    return _with_reason(parsed, F.col("e"), malformed)
+    parsed = entries.withColumn("w", _wrapped(F.col("entry_xml")))
+    beside = F.coalesce(F.trim(F.translate("w._VALUE", "\n\r\t", "   ")), F.lit(""))
+    single = F.col("w._corrupt_record").isNull() & (F.size("w.entry") == 1) & (beside == "")
+    parsed = parsed.withColumn("single", F.coalesce(single, F.lit(False))).withColumn("e", F.try_element_at("w.entry", F.lit(1)))
+    return _with_reason(parsed.drop("w"), F.col("e"), ~F.col("single")).drop("single")
 
 
 def _with_reason(parsed: DataFrame, e: Column, malformed: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.functions.columns import domain_key
 from corpuslens.functions.ranking import top_k_per_group
-from corpuslens.sources.feed import accepted_papers, parse_entries, rejected_entries
+from corpuslens.sources.feed import accepted_papers, parse_entries
 from corpuslens.sources.tables import RAW_COLUMNS
 
 DEFAULT_CAP = 10_000
@@ -59,29 +59,28 @@ def window_caps(windows: DataFrame) -> DataFrame:
 def first_landings(entries: DataFrame) -> DataFrame:
     """One landing per (query_domain, entry_xml): the one with the smallest entry_seq.
 
-    Repeated landings are identical text, so this is a partial-then-final
-    aggregation keyed by a SHA-256 fingerprint of (query_domain, entry_xml):
-    each task first collapses its own repeats, and the shuffle hashes and
-    compares 32-byte keys rather than whole entries.
+    The smallest entry_seq per SHA-256 fingerprint of (query_domain, entry_xml) is
+    a hash aggregation over short keys; the entries themselves are then picked by it.
     """
     key = F.sha2(F.concat_ws("\u0001", F.col("query_domain"), F.col("entry_xml")), 256)
-    first = F.min_by(
-        F.struct("entry_seq", "query_domain", "entry_xml", "request_id", "landed_at", "window_start", "window_end"),
-        F.col("entry_seq"),
-    )
-    return entries.groupBy(key.alias("entry_key")).agg(first.alias("first")).select("first.*")
+    first = entries.groupBy(key.alias("entry_key")).agg(F.min("entry_seq").alias("entry_seq")).select("entry_seq")
+    return entries.join(first, "entry_seq", "left_semi")
 
 
-def window_entries(requests: DataFrame, entries: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+def window_entries(requests: DataFrame, entries: DataFrame, parsed: DataFrame | None = None,
+                   skip: DataFrame | None = None) -> DataFrame:
     """Accepted, once-counted entries joined to every window they belong to.
 
     An entry belongs to a window when its query_domain equals the window's
     domain exactly and its submission date lies inside the window. Windows are
     whole calendar months, so that is an equi-join on (domain, first day of the
     month): a busy domain spreads over its months instead of meeting every
-    window of the domain in one range join.
+    window of the domain in one range join. Windows of the slices in ``skip``
+    (``domain_key`` and ``year``) are left out before any entry is looked at.
     """
     windows = harvest_windows(requests)
+    if skip is not None:
+        windows = windows.withColumn("year", F.year("window_start")).join(skip, ["domain_key", "year"], "left_anti")
     domain_windows = windows.select(F.col("domain").alias("query_domain"), "domain_key", "window_start").distinct()
     caps = window_caps(windows).select("domain_key", "window_start", "cap")
     if parsed is None:
@@ -107,13 +106,13 @@ def _keep_capped(in_windows: DataFrame, salts: int) -> DataFrame:
 
 
 def harvest_slices(requests: DataFrame, entries: DataFrame, salts: int = DEFAULT_SALTS,
-                   parsed: DataFrame | None = None) -> DataFrame:
+                   parsed: DataFrame | None = None, skip: DataFrame | None = None) -> DataFrame:
     """Each window's kept papers as raw slice rows: domain_key, year and the seven raw columns.
 
     ``parsed`` may hold :func:`parse_entries` of ``entries`` already computed, so
     a job that also lists rejects parses each entry once.
     """
-    kept = _keep_capped(window_entries(requests, entries, parsed), salts)
+    kept = _keep_capped(window_entries(requests, entries, parsed, skip), salts)
     return kept.select("domain_key", F.year("submission_date").cast("int").alias("year"), *RAW_COLUMNS)
 
 
@@ -131,8 +130,3 @@ def harvest_window_counts(requests: DataFrame, entries: DataFrame, parsed: DataF
         "domain_key", "window_start", "window_end", "cap", "found", kept.alias("kept"),
         (F.col("found") - kept).alias("dropped"),
     ).orderBy("domain_key", "window_start")
-
-
-def feed_rejects_of(entries: DataFrame) -> DataFrame:
-    """The rejects of a set of landed entries (see :mod:`corpuslens.sources.feed`)."""
-    return rejected_entries(parse_entries(entries))

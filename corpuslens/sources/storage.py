@@ -35,11 +35,11 @@ def write_partitioned_dynamic(df: DataFrame, path: str, partition_by: list[str])
 
     Reruns rewrite the same partitions whole (no doubled rows), partitions that
     ``df`` does not touch stay as they are, and a partition without rows is not
-    written at all. Rows are clustered by the partition columns first, so each
-    task writes few files.
+    written at all. Rows are gathered by the partition columns first, so each
+    task writes few files; a partition too large for one task is split.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -71,11 +71,12 @@ def write_parquet_overwrite(df: DataFrame, path: str, files: int | None = None)
 
 def write_year_partitioned(df: DataFrame, path: str, year_column: str = "year") -> None:
     """Replace a path with ``df`` as Parquet partitioned by year; empty years write nothing."""
-    df.repartition(year_column).write.mode("overwrite").partitionBy(year_column).parquet(path)
+    df.hint("rebalance", year_column).write.mode("overwrite").partitionBy(year_column).parquet(path)
 
 
 def replace_domains(df: DataFrame, table: str, domain_column: str = "domain_key",
-                    year_column: str = "year", fmt: str = "parquet", options: dict | None = None) -> None:
+                    year_column: str = "year", fmt: str = "parquet", options: dict | None = None,
+                    domains: list[str] | None = None) -> None:
     """Load ``df`` into a catalog table partitioned by (domain, year), replacing whole domains.
 
     Every (domain, year) partition in ``df`` is overwritten in one parallel,
@@ -84,6 +85,9 @@ def replace_domains(df: DataFrame, table: str, domain_column: str = "domain_key"
     other domain stays untouched. The table is created on first use, in ``fmt``
     (Parquet by default; ORC and other file formats keep list columns too) with
     any writer ``options``.
+
+    ``domains`` lists the domains to replace, also those without a row in ``df``,
+    which then have none in the table. By default they are those of ``df``.
     """
     spark = df.sparkSession
     columns = [c for c in df.columns if c not in (domain_column, year_column)] + [domain_column, year_column]
@@ -94,17 +98,17 @@ def replace_domains(df: DataFrame, table: str, domain_column: str = "domain_key"
             .partitionBy(domain_column, year_column).saveAsTable(table)
         )
     with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        ordered.repartition(domain_column, year_column).write.mode("overwrite").insertInto(table)
+        ordered.hint("rebalance", domain_column, year_column).write.mode("overwrite").insertInto(table)
     written = {
         (r[0], r[1]) for r in ordered.select(domain_column, year_column).distinct().collect()
     }
-    domains = {d for d, _ in written}
     stale = []
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        spec = dict((k, unquote(v)) for k, v in (part.split("=", 1) for part in row[0].split("/")))
-        d, y = spec[domain_column], spec[year_column]
-        if d in domains and (d, int(y)) not in written:
-            stale.append((d, int(y)))
+    for domain in sorted({d for d, _ in written}.union(domains or ())):
+        only = f"PARTITION ({domain_column} = '{domain.replace(chr(39), chr(39) * 2)}')"
+        for row in spark.sql(f"SHOW PARTITIONS {table} {only}").collect():
+            spec = dict((k, unquote(v)) for k, v in (part.split("=", 1) for part in row[0].split("/")))
+            if (domain, int(spec[year_column])) not in written:
+                stale.append((domain, int(spec[year_column])))
     if stale:
         specs = ", ".join(
             f"PARTITION ({domain_column} = '{d.replace(chr(39), chr(39) * 2)}', {year_column} = {y})" for d, y in stale
@@ -129,6 +133,7 @@ def csv_sample_roundtrip(papers: DataFrame, path: str, n: int = 1000) -> DataFra
     (
         flat.write.mode("overwrite")
         .option("header", True).option("quoteAll", True).option("escape", '"').option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     spark = papers.sparkSession

@@ -138,6 +138,11 @@ def spread_for_cpu(df: DataFrame, spark: SparkSession | None = None) -> DataFram
     return df
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing is stored at the path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def scan_slice_store(spark: SparkSession, root: str, domains: Sequence[str], start_year: int, end_year: int,
                      schema: T.StructType | None = None) -> DataFrame:
     """Read the stored slices of chosen domains over [start_year, end_year) from a partitioned store.
@@ -156,6 +161,8 @@ def scan_slice_store(spark: SparkSession, root: str, domains: Sequence[str], sta
     pattern = f"{root.rstrip('/')}/domain_key={{{','.join(keys)}}}/year={{{','.join(map(str, years))}}}"
     try:
         df = spark.read.schema(schema).option("basePath", root).parquet(pattern)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return spark.createDataFrame([], schema)
+        raise
     return df.select(*[f.name for f in schema.fields])

@@ -32,7 +32,7 @@ from corpuslens.functions import text as tx
 from corpuslens.functions.columns import domain_key, month_key, year_key
 from corpuslens.functions.lexicons import Lexicons
 from corpuslens.sources.feed import FEED_COLUMNS, REJECT_COLUMNS, accepted_papers, parse_entries, rejected_entries
-from corpuslens.sources.tables import ENRICHED_COLUMNS, ENRICHED_SCHEMA, RAW_COLUMNS
+from corpuslens.sources.tables import ENRICHED_COLUMNS, ENRICHED_SCHEMA, RAW_COLUMNS, is_missing_path
 
 FEED_ENTRY_SCHEMA = T.StructType([
     T.StructField("entry_seq", T.LongType()),
@@ -45,16 +45,13 @@ FEED_ENTRY_SCHEMA = T.StructType([
 ])
 
 
-def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                     file_glob: str | None = None) -> DataFrame:
-    """Landed feed entries as a stream, read with the declared schema from a folder.
+def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed feed entries as a stream, read with the declared schema.
 
-    ``file_glob`` restricts the folder to matching file names (for example one
-    table's file among others).
+    ``source`` is a folder or a glob pattern; with a pattern, a table is read
+    whole whether it is one file or a folder of part files.
     """
     reader = spark.readStream.schema(FEED_ENTRY_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source)
@@ -76,11 +73,11 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence
 def _earlier_keys(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Entry keys accepted by batches before ``batch_id``, or None before the first write."""
     try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if "entry_key" not in stored.columns:
-        return None
+        stored = spark.read.schema("entry_key string, batch_id long").parquet(path)
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return None
+        raise
     return stored.where(F.col("batch_id") < batch_id).select("entry_key")
 
 
@@ -123,19 +120,24 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool
 
 
 def feed_stream_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse landed entries continuously; returns the accepted papers stored so far."""
-    stream = read_feed_stream(spark, source, max_files_per_trigger, file_glob)
+    stream = read_feed_stream(spark, source, max_files_per_trigger)
     run_stream(stream, lambda df, bid: ingest_batch(df, bid, out_dir), checkpoint)
     return read_ingested(spark, out_dir)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/papers").select(*FEED_COLUMNS)
+    schema = (
+        "entry_seq long, title string, summary string, submission_date date, id string, author array<string>, "
+        "primary_category string, categories array<string>, query_domain string, landed_at timestamp"
+    )
+    return spark.read.schema(schema).parquet(f"{out_dir}/papers").select(*FEED_COLUMNS)
 
 
 def read_stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/rejects").select(*REJECT_COLUMNS)
+    schema = "entry_seq long, request_id long, landed_at timestamp, reason string, entry_xml string"
+    return spark.read.schema(schema).parquet(f"{out_dir}/rejects").select(*REJECT_COLUMNS)
 
 
 # Running counts --------------------------------------------------------------------
@@ -153,14 +155,15 @@ def _changelog_handler(path: str, keys: Sequence[str]):
 
 def read_changelog(spark: SparkSession, path: str, keys: Sequence[str], value: str) -> DataFrame:
     """Current value per key: the row of the newest batch in an update-mode changelog."""
-    log = spark.read.parquet(path)
+    schema = ", ".join([*(f"{k} string" for k in keys), f"{value} long", "batch_id long"])
+    log = spark.read.schema(schema).parquet(path)
     return log.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value)).orderBy(*keys)
 
 
 def stream_papers_per_month(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct ids per (domain_key, month) of accepted entries, kept up to date as entries land."""
-    papers = _accepted_stream(read_feed_stream(spark, source, max_files_per_trigger, file_glob))
+    papers = _accepted_stream(read_feed_stream(spark, source, max_files_per_trigger))
     pairs = papers.select(
         domain_key("query_domain").alias("domain_key"), month_key("submission_date").alias("month"), "id"
     ).dropDuplicates(["domain_key", "month", "id"])
@@ -171,11 +174,10 @@ def stream_papers_per_month(spark: SparkSession, source: str, out_dir: str, chec
 
 
 def stream_word_trend(spark: SparkSession, source: str, lex: Lexicons, words: Sequence[str], out_dir: str,
-                      checkpoint: str, max_files_per_trigger: int | None = None,
-                      file_glob: str | None = None) -> DataFrame:
+                      checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct ids per (domain_key, year, word) whose title tokens hold each chosen word."""
     chosen = sorted({t for t in words if t is not None})
-    papers = _accepted_stream(read_feed_stream(spark, source, max_files_per_trigger, file_glob))
+    papers = _accepted_stream(read_feed_stream(spark, source, max_files_per_trigger))
     tokens = tx.clean_tokens(F.col("title"), lex.stop_words)
     hits = F.array_intersect(tokens, F.array(*[F.lit(w) for w in chosen])) if chosen else F.array().cast(
         "array<string>")
@@ -186,10 +188,7 @@ def stream_word_trend(spark: SparkSession, source: str, lex: Lexicons, words: Se
     counts = pairs.groupBy("domain_key", "year", "word").agg(F.count("id").alias("count"))
     keys = ["domain_key", "year", "word"]
     run_stream(counts, _changelog_handler(f"{out_dir}/changes", keys), checkpoint, output_mode="update")
-    try:
-        return read_changelog(spark, f"{out_dir}/changes", keys, "count").where(F.col("count") > 0)
-    except AnalysisException:
-        return spark.createDataFrame([], "domain_key string, year string, word string, count bigint")
+    return read_changelog(spark, f"{out_dir}/changes", keys, "count").where(F.col("count") > 0)
 
 
 def enrich_batch(batch: DataFrame, batch_id: int, out_dir: str, lex: Lexicons) -> None:
@@ -215,13 +214,13 @@ def enrich_batch(batch: DataFrame, batch_id: int, out_dir: str, lex: Lexicons) -
 
 
 def stream_enrich_and_load(spark: SparkSession, source: str, lex: Lexicons, out_dir: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean, score and append landed entries to a table partitioned by domain_key and year.
 
     Each batch writes below domain_key=/year=/batch_id=, so a replayed batch
     replaces only its own files. Returns the table as read back.
     """
-    stream = read_feed_stream(spark, source, max_files_per_trigger, file_glob)
+    stream = read_feed_stream(spark, source, max_files_per_trigger)
     run_stream(stream, lambda df, bid: enrich_batch(df, bid, out_dir, lex), checkpoint)
     return read_enriched_stream_table(spark, out_dir)
 
