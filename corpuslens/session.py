@@ -11,8 +11,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage intermediate tables write below it, so the
-    data survives the loss of any executor. The setting must be present; a
-    machine-local fallback would break on a cluster.
+    data survives the loss of any executor. Where the setting is missing, a folder
+    beside the session's warehouse is used; on a cluster both must be shared storage.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
