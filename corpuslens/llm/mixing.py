@@ -62,6 +62,12 @@ def _step(rank: Column) -> Column:
     return F.floor(rank / (1 + rank) * STEPS)
 
 
+def _comes_first() -> Column:
+    """Whether a document ranks within its source's sample."""
+    here = F.col("step") == F.col("last_step")
+    return F.coalesce((F.col("step") < F.col("last_step")) | (here & (F.struct("rank", "doc_id") <= F.col("last"))), F.lit(False))
+
+
 def _plan(sizes: DataFrame, weights: Sequence[float], most_copies: int, seed: int) -> DataFrame:
     """What each source gives: whole copies of all, and the rank up to which documents give one more."""
     sources = sizes.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("documents"))
@@ -89,16 +95,26 @@ def _plan(sizes: DataFrame, weights: Sequence[float], most_copies: int, seed: in
     )
     last = ranked.join(crossing, F.col("source").eqNullSafe(F.col("_s")) & (F.col("step") == F.col("last_step")))
     in_order = Window.partitionBy("source").orderBy("rank", "doc_id")
-    nearest = (
+    fitting = (
         last.groupBy("source", "rank", "doc_id").agg(F.sum("size").alias("size"), F.first("room").alias("room"))
         .withColumn("upto", F.sum("size").over(in_order))
-        .where(F.col("upto") - F.col("size") / 2 < F.col("room"))
-        .groupBy("source")
-        .agg(F.max(F.struct("rank", "doc_id")).alias("last"))
+        .where("upto <= room")
+        .groupBy(F.col("source").alias("_s"))
+        .agg(F.max(F.struct("rank", "doc_id")).alias("last"), F.max("upto").alias("filled"))
+    )
+    by_source = F.col("source").eqNullSafe(F.col("_s"))
+    ends = targets.join(crossing, by_source, "left").drop("_s").join(fitting, by_source, "left").drop("_s")
+    ends = stored(ends.withColumn("gap", F.col("room") - F.coalesce("filled", F.lit(0))).drop("room", "filled"), "mixture-ends")
+    over = ranked.select("source", "doc_id", "size", "rank", "step").join(
+        ends.select(F.col("source").alias("_s"), "last_step", "last", "gap"), by_source
     )
-    joined = targets.join(crossing, F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s", "room")
-    ends = nearest.withColumnRenamed("source", "_s")
-    return stored(joined.join(ends, F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s"), "mixture")
+    closest = (
+        over.where(~_comes_first() & (F.col("size") < 2 * F.col("gap")))
+        .groupBy(F.col("source").alias("_s"))
+        .agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "rank", "doc_id")).alias("best"))
+        .select("_s", F.struct("best.rank", "best.doc_id").alias("extra"))
+    )
+    return stored(ends.join(closest, by_source, "left").drop("_s", "gap"), "mixture")
 
 
 def assign_copies(
@@ -110,8 +126,8 @@ def assign_copies(
     weight's share of all words, at most ``most_copies`` times its own. As many
     whole copies as the target holds are certain for every document. For the
     rest, documents are ranked by random odds divided by inclusion odds (a
-    Pareto sample), and those that come first give one more copy until their
-    words come nearest to the target.
+    Pareto sample), and those that come first give one more copy as long as they
+    fit. One further document per source, of the size closest to it, fills the gap.
 
     Returns ``docs`` with a struct column ``_mix``: ``size``, ``source_size``,
     ``target`` and ``copies``. The draw depends on ids alone, so a rerun agrees;
@@ -120,17 +136,15 @@ def assign_copies(
     """
     sizes = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "document-sizes")
     plan = _plan(sizes, weights, most_copies, seed)
-    names = ["source", "words", "documents", "target", "whole", "rest", "last_step", "last"]
+    names = ["source", "words", "documents", "target", "whole", "rest", "last_step", "last", "extra"]
     packed = plan.select(F.struct(*names).alias("_plan"))
     rows = docs.select(F.struct(*docs.columns).alias("_doc")).join(packed, F.col("_doc.source").eqNullSafe(F.col("_plan.source")))
     facts = rows.select(
         "_doc", F.col("_doc.doc_id").alias("doc_id"), word_count("_doc.text").alias("size"), *(F.col(f"_plan.{n}") for n in names)
     )
     ranked = facts.withColumn("rank", _rank(seed)).withColumn("step", _step(F.col("rank")))
-    more = (F.col("step") < F.col("last_step")) | (
-        (F.col("step") == F.col("last_step")) & (F.struct("rank", "doc_id") <= F.col("last"))
-    )
-    copies = (F.col("whole") + F.coalesce(more, F.lit(False)).cast("long")).alias("copies")
+    more = _comes_first() | F.coalesce(F.struct("rank", "doc_id") == F.col("extra"), F.lit(False))
+    copies = (F.col("whole") + more.cast("long")).alias("copies")
     return ranked.select("_doc.*", F.struct("size", F.col("words").alias("source_size"), "target", copies).alias("_mix"))
 
 

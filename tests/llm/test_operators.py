@@ -132,7 +132,7 @@ def test_sources_reach_their_targets(spark):
     assert len(taken) == len(rows) and all(0 <= r["copies"] <= 3 for r in taken)
     for source in ("a", "b", "c", "d", None):
         own = [r for r in taken if r["source"] == source]
-        assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= 60
+        assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= 3
         assert own[0]["target"] <= 3 * own[0]["source_size"] + 1e-6
     total = sum(r["size"] for r in taken)
     assert sum({r["source"]: r["target"] for r in taken}.values()) == pytest.approx(total)
