@@ -93,8 +93,7 @@ def build_index(vectors: DataFrame) -> VectorIndex:
 def _best(found: np.ndarray, k: int) -> np.ndarray:
     """The first ``k`` of each query: highest score, then smallest id."""
     found = found[np.lexsort((found["id"], -found["score"], found["query"]))]
-    starts = np.flatnonzero(np.append(True, found["query"][1:] != found["query"][:-1])) if len(found) else []
-    place = np.arange(len(found)) - np.repeat(starts, np.diff(np.append(starts, len(found)))).astype("i8")
+    place = np.arange(len(found)) - np.searchsorted(found["query"], found["query"])
     return found[place < k]
 
 
