@@ -157,29 +157,25 @@ def top_words_approx(papers: DataFrame, lex: Lexicons, domain: str = "cs", token
        pairs alone are shuffled for the exact distinct count.
 
     The result therefore equals :func:`top_words`, and the final shuffle carries
-    the pairs of the few words that can still win. The pair list is persisted
-    (memory and disk) while the three jobs that read it run, and released after;
-    the result is the top_n rows themselves.
+    the pairs of the few words that can still win. Each step reads the texts
+    again; no pairs are kept between steps.
     """
+    spark = papers.sparkSession
+    schema = "word string, count bigint"
     if top_n is None or top_n < 1:
-        return papers.sparkSession.createDataFrame([], "word string, count bigint")
-    rows = domain_prefix_rows(papers, domain)
-    df = _tokens(rows, token_column, lex)
-    pairs = df.select("id", F.explode(F.array_distinct("tokens")).alias("word")).persist()
-    row_counts = pairs.groupBy("word").agg(F.count("*").alias("rows"))
-    probe_words = [r["word"] for r in row_counts.orderBy(F.desc("rows"), F.asc("word")).limit(probe * top_n).collect()]
-    if not probe_words:
-        return papers.sparkSession.createDataFrame([], "word string, count bigint")
-    exact_probe = (
-        pairs.where(F.col("word").isin(probe_words)).groupBy("word").agg(F.count_distinct("id").alias("count"))
-        .orderBy(F.desc("count"), F.asc("word")).limit(top_n).collect()
-    )
-    bound = exact_probe[-1]["count"] if len(exact_probe) >= top_n else 0
+        return spark.createDataFrame([], schema)
+    lists = _tokens(domain_prefix_rows(papers, domain), token_column, lex).select("id", F.array_distinct("tokens").alias("words"))
+    row_counts = lists.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("rows"))
+    probed = [r["word"] for r in row_counts.orderBy(F.desc("rows"), F.asc("word")).limit(probe * top_n).collect()]
+    if not probed:
+        return spark.createDataFrame([], schema)
+    hits = F.filter("words", lambda w: w.isin(probed))
+    exact = lists.select("id", F.explode(hits).alias("word")).groupBy("word").agg(F.count_distinct("id").alias("count"))
+    best = _top(exact, "word", top_n).collect()
+    bound = best[-1]["count"] if len(best) == top_n else 0
     candidates = row_counts.where(F.col("rows") >= bound).select("word")
-    counts = pairs.join(candidates, "word", "left_semi").groupBy("word").agg(F.count_distinct("id").alias("count"))
-    top = _top(counts, "word", top_n).collect()
-    pairs.unpersist()
-    return papers.sparkSession.createDataFrame(top, "word string, count bigint")
+    pairs = lists.select("id", F.explode("words").alias("word")).join(candidates, "word", "left_semi")
+    return _top(pairs.groupBy("word").agg(F.count_distinct("id").alias("count")), "word", top_n)
 
 
 def latest_papers(papers: DataFrame, category: str = "hep-ex", n: int = 500) -> DataFrame:

@@ -11,9 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslens.functions.columns import month_start_day
+from corpuslens.functions.columns import bigrams, month_start_day, year_key
 from corpuslens.functions.lexicons import Lexicons
+from corpuslens.functions.text import clean_tokens
 from corpuslens.operators import metrics, terms, trend
+from corpuslens.operators.enrich import TOKEN_SOURCES
+from corpuslens.session import new_run_dir
+from corpuslens.sources.tables import spread_for_cpu
 
 # Domains the reports serve, matched exactly.
 SERVED_DOMAINS = ("hep-ex", "cs", "astro-ph")
@@ -143,9 +147,6 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 # Serving many requests at once -------------------------------------------------------
 
-# Largest number of distinct requested trend terms inlined as a hash set.
-MAX_INLINE_TERMS = 100_000
-
 SERVED_COLUMNS = (
     "request_id bigint, report string, domain string, kind string, i int, period string, term string, "
     "value double, x double, fitted double, lower double, upper double, percent double, rank int, label string, "
@@ -182,6 +183,47 @@ def _served_series(rows: DataFrame) -> DataFrame:
         "family", "m.report", "month", "m.value")
 
 
+def _term_counts(rows: DataFrame, lex: Lexicons, top_req: DataFrame, trend_req: DataFrame) -> DataFrame:
+    """Distinct papers per (domain, column, kind, term): over all years, and per year for requested trend terms.
+
+    ``yearly`` tells the two apart. Each text is cleaned and exploded once, and
+    the counts are written to shared storage because several reports read them.
+    """
+    spark = rows.sparkSession
+    place = ["domain", "column", "kind"]
+    # At most domains x columns x kinds combinations: only those asked for are exploded.
+    combos = {tuple(r) for r in top_req.select(*place).unionByName(trend_req.select(*place)).distinct().collect()}
+    tokens = spread_for_cpu(rows.select("family", "id", "submission_date", "title", "summary")).select(
+        F.col("family").alias("domain"), "id", year_key("submission_date").alias("year"),
+        F.explode(F.array(*[
+            F.struct(F.lit(column).alias("column"), clean_tokens(F.col(text), lex.stop_words).alias("tokens"))
+            for column, text in TOKEN_SOURCES.items()
+        ])).alias("t"),
+    ).select("domain", "id", "year", "t.column", "t.tokens")
+    lists = []
+    for kind, listed in (("word", F.col("tokens")), ("bigram", bigrams("tokens"))):
+        asked_here = F.lit(False)
+        for domain, column, k in sorted(combos):
+            if k == kind:
+                asked_here = asked_here | ((F.col("domain") == domain) & (F.col("column") == column))
+        lists.append(F.struct(F.lit(kind).alias("kind"), F.when(asked_here, F.array_distinct(listed)).alias("terms")))
+    found = tokens.select("domain", "id", "year", "column", F.explode(F.array(*lists)).alias("k")).select(
+        *place[:2], "k.kind", "id", "year", F.explode("k.terms").alias("term"))
+
+    asked = trend_req.select(*place, "term").distinct().withColumn("asked", F.lit(True))
+    overall = F.struct(F.lit(False).alias("yearly"), F.lit(None).cast("string").alias("year"))
+    by_year = F.struct(F.lit(True).alias("yearly"), F.col("year").alias("year"))
+    periods = F.when(F.col("asked"), F.array(overall, by_year)).otherwise(F.array(overall))
+    counts = (
+        found.join(asked, [*place, "term"], "left")
+        .select(*place, "term", "id", F.explode(periods).alias("p"))
+        .groupBy(*place, "term", "p.yearly", "p.year").agg(F.count_distinct("id").alias("count"))
+    )
+    path = new_run_dir(spark, "term-counts")
+    counts.write.parquet(path)
+    return spark.read.schema(counts.schema).parquet(path)
+
+
 def serve_requests(requests: DataFrame, papers: DataFrame, lex: Lexicons) -> DataFrame:
     """Rows of every valid request's report, in one long table keyed by request_id.
 
@@ -193,7 +235,8 @@ def serve_requests(requests: DataFrame, papers: DataFrame, lex: Lexicons) -> Dat
     * top reports: paper counts per (domain, column, kind, term), ranked once
       and cut at each request's top_n, with shares per request;
     * trend reports: yearly paper counts of the requested terms only, joined
-      back to the requests with found and peak.
+      back to the requests with found and peak. Both kinds of counts come from
+      one pass over the texts.
 
     Columns: request_id, report, domain, kind ('month', 'grid', 'top', 'trend'),
     i, period (month or year), term, value, x, fitted, lower, upper, percent,
@@ -201,10 +244,7 @@ def serve_requests(requests: DataFrame, papers: DataFrame, lex: Lexicons) -> Dat
     """
     from pyspark.sql import Window
 
-    from corpuslens.functions.columns import bigrams, month_start_day, year_key
     from corpuslens.functions.ranking import top_k_per_group
-    from corpuslens.functions.text import clean_tokens
-    from corpuslens.sources.tables import spread_for_cpu
 
     checked = validate_requests(requests).where("valid").join(
         requests.select("request_id", "report", "domain"), "request_id")
@@ -224,18 +264,7 @@ def serve_requests(requests: DataFrame, papers: DataFrame, lex: Lexicons) -> Dat
         F.lit(None).cast("long").alias("peak"),
     )
 
-    # Token lists of the family rows, both columns, computed once.
-    tok = spread_for_cpu(rows.select("family", "id", "submission_date", "title", "summary")).select(
-        "family", "id", year_key("submission_date").alias("year"),
-        clean_tokens(F.col("title"), lex.stop_words).alias("cleaned_title"),
-        clean_tokens(F.col("summary"), lex.stop_words).alias("cleaned_summary"),
-    )
-    long_tokens = tok.select("family", "id", "year", F.explode(F.array(
-        F.struct(F.lit("cleaned_title").alias("column"), F.col("cleaned_title").alias("tokens")),
-        F.struct(F.lit("cleaned_summary").alias("column"), F.col("cleaned_summary").alias("tokens")),
-    )).alias("t")).select("family", "id", "year", "t.column", "t.tokens")
-
-    # Top reports.
+    # Top and trend requests, and the terms that trends ask for.
     spec = F.create_map(*[x for name, (kind, col) in TOP_REPORT_SPECS.items()
                           for x in (F.lit(name), F.struct(F.lit(kind).alias("kind"), F.lit(col).alias("column")))])
     top_req = checked.where(F.col("report").isin(list(TOP_REPORTS))).select(
@@ -243,23 +272,17 @@ def serve_requests(requests: DataFrame, papers: DataFrame, lex: Lexicons) -> Dat
         F.element_at(spec, F.col("report")).getField("kind").alias("kind"),
         F.element_at(spec, F.col("report")).getField("column").alias("column"),
     )
-    top_out = None
+    trend_req = checked.where(F.col("report").isin(list(TREND_REPORTS))).select(
+        "request_id", "report", "domain", F.col("column_used").alias("column"),
+        F.when(F.col("report") == "word_trends", F.lit("word")).otherwise(F.lit("bigram")).alias("kind"),
+        F.explode(F.array_distinct("terms_used")).alias("term"),
+    )
+    counts = _term_counts(rows, lex, top_req, trend_req)
+
+    # Top reports.
     wanted = top_req.groupBy("domain", "kind", "column").agg(F.max("top_n_used").alias("depth"))
-    # At most domains x kinds x columns combinations: only those asked for are exploded.
-    combos = {(r["domain"], r["kind"], r["column"]) for r in wanted.collect()}
-    kind_lists = []
-    for kind, expr in (("word", F.array_distinct("tokens")), ("bigram", F.array_distinct(bigrams("tokens")))):
-        asked_here = F.lit(False)
-        for d, k, c in combos:
-            if k == kind:
-                asked_here = asked_here | ((F.col("family") == d) & (F.col("column") == c))
-        kind_lists.append(F.struct(F.lit(kind).alias("kind"),
-                                   F.when(asked_here, expr).otherwise(F.array().cast("array<string>")).alias("terms")))
-    terms_long = long_tokens.select("family", "id", "column", F.explode(F.array(*kind_lists)).alias("k")).select(
-        "family", "id", "column", "k.kind", F.explode("k.terms").alias("term"))
-    counts = terms_long.groupBy("family", "column", "kind", "term").agg(F.count_distinct("id").alias("count"))
     ranked = top_k_per_group(
-        counts.withColumnRenamed("family", "domain").join(wanted, ["domain", "kind", "column"]),
+        counts.where(~F.col("yearly")).join(wanted, ["domain", "kind", "column"]),
         ["domain", "kind", "column"], [F.desc("count"), F.asc("term")], "depth", "term", rank_name="pos",
     )
     per_request = top_req.join(ranked, ["domain", "kind", "column"]).where(F.col("pos") <= F.col("top_n_used"))
@@ -279,28 +302,7 @@ def serve_requests(requests: DataFrame, papers: DataFrame, lex: Lexicons) -> Dat
     )
 
     # Trend reports.
-    trend_req = checked.where(F.col("report").isin(list(TREND_REPORTS))).select(
-        "request_id", "report", "domain", F.col("column_used").alias("column"),
-        F.when(F.col("report") == "word_trends", F.lit("word")).otherwise(F.lit("bigram")).alias("kind"),
-        F.explode(F.array_distinct("terms_used")).alias("term"),
-    )
-    asked = trend_req.select("domain", "column", "kind", "term").distinct()
-    # Requested terms are user input; when their number is modest, lists are cut
-    # to them (a hash-set test) before exploding. The semi-join below keeps the
-    # result exact either way.
-    asked_terms = [r["term"] for r in asked.select("term").distinct().limit(MAX_INLINE_TERMS + 1).collect()]
-    inline = [t for t in asked_terms if t is not None] if len(asked_terms) <= MAX_INLINE_TERMS else None
-
-    def only_asked(arr):
-        return F.filter(arr, lambda t: t.isin(inline)) if inline is not None else arr
-
-    per_year = long_tokens.select("family", "id", "year", "column", F.explode(F.array(
-        F.struct(F.lit("word").alias("kind"), only_asked(F.array_distinct("tokens")).alias("terms")),
-        F.struct(F.lit("bigram").alias("kind"), only_asked(F.array_distinct(bigrams("tokens"))).alias("terms")),
-    )).alias("k")).select("family", "id", "year", "column", "k.kind", F.explode("k.terms").alias("term"))
-    yearly = per_year.withColumnRenamed("family", "domain").join(asked, ["domain", "column", "kind", "term"],
-                                                                   "left_semi") \
-        .groupBy("domain", "column", "kind", "term", "year").agg(F.count_distinct("id").alias("count"))
+    yearly = counts.where("yearly")
     yearly = yearly.withColumn("peak", F.max("count").over(Window.partitionBy("domain", "column", "kind", "term")))
     trend_out = trend_req.join(yearly, ["domain", "column", "kind", "term"], "left").select(
         "request_id", "report", "domain", F.lit("trend").alias("kind"), F.lit(None).cast("int").alias("i"),
