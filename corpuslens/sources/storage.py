@@ -52,13 +52,6 @@ def write_raw_slices(slices: DataFrame, path: str) -> None:
     write_partitioned_dynamic(slices.select("domain_key", "year", *RAW_COLUMNS), path, ["domain_key", "year"])
 
 
-def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def write_parquet_overwrite(df: DataFrame, path: str, files: int | None = None) -> None:
     """Replace a path with ``df`` as Parquet; with ``files`` set, write exactly that many files.
 

@@ -143,6 +143,16 @@ def is_missing_path(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """What a job has stored at a path so far, read with the declared schema; no rows before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def scan_slice_store(spark: SparkSession, root: str, domains: Sequence[str], start_year: int, end_year: int,
                      schema: T.StructType | None = None) -> DataFrame:
     """Read the stored slices of chosen domains over [start_year, end_year) from a partitioned store.

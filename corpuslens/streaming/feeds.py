@@ -26,13 +26,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from corpuslens.functions import text as tx
 from corpuslens.functions.columns import domain_key, month_key, year_key
 from corpuslens.functions.lexicons import Lexicons
 from corpuslens.sources.feed import FEED_COLUMNS, REJECT_COLUMNS, accepted_papers, parse_entries, rejected_entries
-from corpuslens.sources.tables import ENRICHED_COLUMNS, ENRICHED_SCHEMA, RAW_COLUMNS, is_missing_path
+from corpuslens.sources.tables import ENRICHED_COLUMNS, ENRICHED_SCHEMA, RAW_COLUMNS, read_stored
 
 FEED_ENTRY_SCHEMA = T.StructType([
     T.StructField("entry_seq", T.LongType()),
@@ -70,15 +69,9 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence
     )
 
 
-def _earlier_keys(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Entry keys accepted by batches before ``batch_id``, or None before the first write."""
-    try:
-        stored = spark.read.schema("entry_key string, batch_id long").parquet(path)
-    except AnalysisException as error:
-        if is_missing_path(error):
-            return None
-        raise
-    return stored.where(F.col("batch_id") < batch_id).select("entry_key")
+def _earlier_keys(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """Entry keys accepted by batches before ``batch_id``."""
+    return read_stored(spark, path, "entry_key string, batch_id long").where(F.col("batch_id") < batch_id).select("entry_key")
 
 
 def new_accepted_entries(batch: DataFrame, accepted_path: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -94,10 +87,7 @@ def new_accepted_entries(batch: DataFrame, accepted_path: str, batch_id: int) ->
     accepted = accepted_papers(parsed, extra=("entry_key",))
     w = Window.partitionBy("entry_key").orderBy(F.asc("landed_at"), F.asc("entry_seq"))
     earliest = accepted.withColumn("r", F.row_number().over(w)).where(F.col("r") == 1).drop("r")
-    earlier = _earlier_keys(spark, accepted_path, batch_id)
-    if earlier is not None:
-        earliest = earliest.join(earlier, "entry_key", "left_anti")
-    return earliest, rejects
+    return earliest.join(_earlier_keys(spark, accepted_path, batch_id), "entry_key", "left_anti"), rejects
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
@@ -132,12 +122,12 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
         "entry_seq long, title string, summary string, submission_date date, id string, author array<string>, "
         "primary_category string, categories array<string>, query_domain string, landed_at timestamp"
     )
-    return spark.read.schema(schema).parquet(f"{out_dir}/papers").select(*FEED_COLUMNS)
+    return read_stored(spark, f"{out_dir}/papers", schema).select(*FEED_COLUMNS)
 
 
 def read_stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = "entry_seq long, request_id long, landed_at timestamp, reason string, entry_xml string"
-    return spark.read.schema(schema).parquet(f"{out_dir}/rejects").select(*REJECT_COLUMNS)
+    return read_stored(spark, f"{out_dir}/rejects", schema).select(*REJECT_COLUMNS)
 
 
 # Running counts --------------------------------------------------------------------
@@ -156,7 +146,7 @@ def _changelog_handler(path: str, keys: Sequence[str]):
 def read_changelog(spark: SparkSession, path: str, keys: Sequence[str], value: str) -> DataFrame:
     """Current value per key: the row of the newest batch in an update-mode changelog."""
     schema = ", ".join([*(f"{k} string" for k in keys), f"{value} long", "batch_id long"])
-    log = spark.read.schema(schema).parquet(path)
+    log = read_stored(spark, path, schema)
     return log.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value)).orderBy(*keys)
 
 
@@ -227,4 +217,4 @@ def stream_enrich_and_load(spark: SparkSession, source: str, lex: Lexicons, out_
 
 def read_enriched_stream_table(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = T.StructType(ENRICHED_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{out_dir}/table").select(*ENRICHED_COLUMNS)
+    return read_stored(spark, f"{out_dir}/table", schema).select(*ENRICHED_COLUMNS)
