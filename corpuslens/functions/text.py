@@ -23,11 +23,11 @@ def _empty_tokens() -> Column:
 ASCII_WHITESPACE = r" \t\n\x0B\f\r"
 
 # Clitics and punctuation the word tokenizer turns into spaces, in the order the
-# cleaning rule lists them: the clitics n't 's 'm 'd 'll 're 've, '--', runs of
-# two or more dots, brackets, double quotes, backticks, ; @ # $ % & ? ! *, and a
+# cleaning rule lists them: the clitics n't 's 'm 'd 'll 're 've at the end of a
+# word (so the quoted 'standard' stays whole), '--', runs of two or more dots, brackets, double quotes, backticks, ; @ # $ % & ? ! *, and a
 # ':' or ',' not followed by a digit.
 WORD_SPLIT_PATTERN = (
-    r"n't|'s|'m|'d|'ll|'re|'ve"
+    r"(?:n't|'s|'m|'d|'ll|'re|'ve)(?!\p{L})"
     r"|--"
     r"|\.{2,}"
     r"|[()\[\]{}<>\"`;@#$%&?!*]"

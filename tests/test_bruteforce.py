@@ -16,7 +16,7 @@ from corpuslens.plans import queries
 from corpuslens.sources import feed, tables
 
 WS = "[ \t\n\x0b\f\r]+"
-SPLIT = re.compile(r"n't|'s|'m|'d|'ll|'re|'ve|--|\.{2,}|[()\[\]{}<>\"`;@#$%&?!*]|[:,](?![0-9])")
+SPLIT = regex.compile(r"(?:n't|'s|'m|'d|'ll|'re|'ve)(?!\p{L})|--|\.{2,}|[()\[\]{}<>\"`;@#$%&?!*]|[:,](?![0-9])")
 LETTERS = regex.compile(r"^\p{L}+$")
 
 

@@ -36,6 +36,7 @@ def test_clean_tokens_edges(spark, value, expected):
 
 @pytest.mark.parametrize("value, expected", [
     ("Don't stop-believing, naïve al. 'quoted' 13 α-decay e.g.", ["do", "naïve", "al", "quoted"]),
+    ("The 'standard' model's 'discovery', we've", ["the", "standard", "model", "discovery", "we"]),
     ("Results (2012): higgs; boson!", ["results", "higgs", "boson"]),
     ("wait... what?", ["wait", "what"]),
     (None, []),
