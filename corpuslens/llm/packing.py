@@ -2,8 +2,9 @@
 
 Documents are tokenized, and each window starts with a seed document and is
 filled with its nearest unused neighbours by BM25, so that a model sees related
-texts together. The inverted index is sharded: each shard covers some hundred
-documents, while the term statistics come from all documents.
+texts together. Neighbours are sought among all documents: in each round some
+thousand seeds are compared with every document that is still unused, wherever
+it is stored. No window holds two copies of one text.
 """
 
 from __future__ import annotations
@@ -11,16 +12,19 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.llm.staging import stored
+from corpuslens.session import new_run_dir
 
 # How byte-level BPE vocabularies of this kind split a text before merging.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"""
@@ -28,6 +32,14 @@ _AHEAD, _BLANK = r"\s+(?!\S)|", r"\s+"
 _BLANKS = re.compile(r"\s\s")
 #: Usual BM25 settings: saturation of repeats, and weight of a document's length.
 K1, B = 1.2, 0.75
+#: Documents that are compared with the seeds at once.
+BLOCK = 1024
+#: Most seeds of a round, and most neighbours listed for all of them together.
+SEEDS, LISTED = 1 << 13, 1 << 18
+#: Most frequent terms, which are compared as a matrix; the others through their postings.
+FREQUENT = 640
+#: First number of the sequences made of ends of documents.
+MIXED = 1 << 62
 
 
 class Tokenizer:
@@ -51,7 +63,7 @@ class Tokenizer:
 
 
 def tokenize(docs: DataFrame, ranks_path: str, end_id: int = 0) -> DataFrame:
-    """``doc_id`` and packed ``ids`` of each whole text, followed by ``end_id``.
+    """``row`` number, ``doc_id`` and packed ``ids`` of each whole text, followed by ``end_id``.
 
     Each task adds one last row without ids whose ``counts`` hold in how many of
     its documents each id occurs, then the numbers of its documents and tokens.
@@ -63,6 +75,7 @@ def tokenize(docs: DataFrame, ranks_path: str, end_id: int = 0) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = Tokenizer(ranks)
         counts, seen = np.zeros(n_ids + 2, "<i8"), np.zeros(n_ids, bool)
+        row = TaskContext.get().partitionId() << 40
         for rows in batches:
             encoded = []
             for text in rows["text"]:
@@ -72,11 +85,12 @@ def tokenize(docs: DataFrame, ranks_path: str, end_id: int = 0) -> DataFrame:
                 seen[ids] = False
                 counts[n_ids:] += (1, len(ids))
                 encoded.append(ids.tobytes())
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": encoded, "counts": None})
-        yield pd.DataFrame({"doc_id": [None], "ids": [None], "counts": [counts.tobytes()]})
+            yield pd.DataFrame({"row": row + np.arange(len(rows)), "doc_id": rows["doc_id"], "ids": encoded, "counts": None})
+            row += len(rows)
+        yield pd.DataFrame({"row": [None], "doc_id": [None], "ids": [None], "counts": [counts.tobytes()]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(encode, f"doc_id {kind}, ids binary, counts binary")
+    return docs.select("doc_id", "text").mapInPandas(encode, f"row long, doc_id {kind}, ids binary, counts binary")
 
 
 def _statistics(tokens: DataFrame) -> tuple[np.ndarray, float]:
@@ -102,92 +116,305 @@ def _statistics(tokens: DataFrame) -> tuple[np.ndarray, float]:
     return np.maximum(idf, 0).astype("f4"), length / max(documents, 1)
 
 
-class _Index:
-    """Inverted index of the ends of documents that don't fill a window."""
+class _Terms(NamedTuple):
+    """Distinct terms of some documents: the document, the term and its BM25 weight there."""
+
+    owner: np.ndarray
+    term: np.ndarray
+    weight: np.ndarray
+
+
+def _terms(tails: list[np.ndarray], idf: np.ndarray, mean_length: float) -> _Terms:
+    lengths = np.array([len(t) for t in tails])
+    owner = np.repeat(np.arange(len(tails)), lengths)
+    ids = np.concatenate(tails).astype("i8")
+    telling = idf[ids] > 0  # ids found in over half of all documents don't tell documents apart
+    keys, repeats = np.unique(owner[telling] * len(idf) + ids[telling], return_counts=True)
+    owner, term = np.divmod(keys, len(idf))
+    weight = idf[term] * repeats * (K1 + 1) / (repeats + K1 * (1 - B + B * lengths[owner] / mean_length))
+    return _Terms(owner.astype("<i4"), term.astype("<i4"), weight.astype("<f4"))
+
+
+def _nearest_first(seed: np.ndarray, at: np.ndarray, score: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``most`` best entries of each seed, in order."""
+    # Floats from 0 on sort like their bits, so one number orders by seed, then by falling score.
+    order = np.argsort((seed.astype("i8") << 32) - score.astype("f4").view("i4"))
+    seed = seed[order]
+    kept = np.arange(len(seed)) - np.searchsorted(seed, seed) < most
+    order = order[kept]
+    return seed[kept], at[order], score[order]
+
+
+class _Seeds:
+    """Compares seeds with blocks of documents and lists the nearest ones of each seed."""
+
+    def __init__(self, terms: _Terms, at: np.ndarray, idf: np.ndarray, most: int):
+        self.at, self.most = at, most
+        telling = np.flatnonzero(idf > 0)
+        self.column = np.full(len(idf), -1)
+        frequent = telling[np.argsort(idf[telling], kind="stable")[:FREQUENT]]
+        self.column[frequent] = np.arange(len(frequent))
+        column = self.column[terms.term]
+        self.matrix = np.zeros((FREQUENT, len(at)), "f4")
+        self.matrix[column[column >= 0], terms.owner[column >= 0]] = 1
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.argsort(terms.term[rare], kind="stable")]
+        self.term, self.owner = terms.term[rare], terms.owner[rare].astype("i8")
+
+    def scores(self, terms: _Terms, n: int) -> np.ndarray:
+        """BM25 of ``n`` documents for the terms of every seed, a row for each document."""
+        column = self.column[terms.term]
+        often, rare = column >= 0, column < 0
+        documents = np.zeros((n, FREQUENT), "f4")
+        documents[terms.owner[often], column[often]] = terms.weight[often]
+        scores = documents @ self.matrix
+        first = np.searchsorted(self.term, terms.term[rare])
+        sizes = np.searchsorted(self.term, terms.term[rare], "right") - first
+        postings = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        rows = np.repeat(terms.owner[rare].astype("i8") * len(self.at), sizes)
+        np.add.at(scores.reshape(-1), rows + self.owner[postings], np.repeat(terms.weight[rare], sizes))
+        return scores
+
+    def nearest(self, blocks: Iterable[tuple[np.ndarray, _Terms]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Seed, place and score of the nearest documents; blocks are places in ascending order and their terms."""
+        least = np.full(len(self.at), -1, "f4")
+        found = [(np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0, "f4"))]
+        pending = 0
+        for at, terms in blocks:
+            scores = self.scores(terms, len(at))
+            _, own, same = np.intersect1d(self.at, at, assume_unique=True, return_indices=True)
+            scores[same, own] = -1
+            near = scores > least
+            many = np.flatnonzero(np.count_nonzero(near, axis=0) > self.most)
+            if len(many):
+                cut, theirs = len(at) - self.most, scores[:, many]
+                near[:, many] &= theirs >= np.partition(theirs.T, cut, axis=1)[:, cut]
+            place, seed = np.nonzero(near)
+            found.append((seed, at[place], scores[place, seed]))
+            pending += len(seed)
+            if pending > LISTED // 2:
+                found, pending = [_nearest_first(*map(np.concatenate, zip(*found)), self.most)], 0
+                full = np.flatnonzero(np.bincount(found[0][0], minlength=len(self.at)) == self.most)
+                least[full] = found[0][2][np.searchsorted(found[0][0], full, "right") - 1]
+        return _nearest_first(*map(np.concatenate, zip(*found)), self.most)
+
+
+def _cut(chosen: list[tuple[int, int, int]], window: int, sequence: int) -> list[tuple[int, int, int, int, int]]:
+    """Lay pieces into one full window, or into sequences whose lengths are powers of two."""
+    total = sum(length for _, _, length in chosen)
+    sizes = [window] if total == window else [1 << k for k in reversed(range(window.bit_length())) if total >> k & 1]
+    pieces = []
+    for size in sizes:
+        offset = 0
+        while offset < size:
+            document, at, length = chosen.pop(0)
+            part = min(length, size - offset)
+            pieces.append((document, at, part, sequence, offset))
+            offset += part
+            if part < length:
+                chosen.insert(0, (document, at + part, length - part))
+        sequence += 1
+    return pieces
+
+
+#: Finds the nearest of the open places for some of them: (seeds, open places, most per seed) -> as _Seeds.nearest.
+_Search = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-    def __init__(self, tails: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        self.n = len(tails)
-        lengths = np.array([len(t) for t in tails])
-        owner = np.repeat(np.arange(self.n), lengths)
-        ids = np.concatenate(tails).astype("i8")
-        telling = idf[ids] > 0  # ids found in over half of all documents don't tell documents apart
-        keys, repeats = np.unique(owner[telling] * len(idf) + ids[telling], return_counts=True)
-        self.terms, owner = keys % len(idf), keys // len(idf)
-        self.begins = np.searchsorted(owner, np.arange(self.n + 1))
-        weights = idf[self.terms] * repeats * (K1 + 1) / (repeats + K1 * (1 - B + B * lengths[owner] / mean_length))
-        order = np.argsort(self.terms, kind="stable")
-        self.owner, self.weights = owner[order], weights[order]
-        self.distinct, self.first, self.size = np.unique(self.terms[order], return_index=True, return_counts=True)
 
-    def scores(self, seed: int) -> np.ndarray:
-        """BM25 of every document of the shard for the words of one of them."""
-        at = np.searchsorted(self.distinct, self.terms[self.begins[seed] : self.begins[seed + 1]])
-        sizes = self.size[at]
-        postings = np.repeat(self.first[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return np.bincount(self.owner[postings], self.weights[postings], minlength=self.n).astype("f8")
+def _fill_windows(
+    texts: np.ndarray, lengths: np.ndarray, window: int, search: _Search
+) -> Iterator[list[tuple[int, int, int, int, int]]]:
+    """Lay ends of documents into sequences: (place, start, length, sequence, offset) of each piece, by rounds.
+
+    ``texts`` tells equal texts, ``lengths`` are below ``window``. Copies of a text
+    stand for each other, so the search sees one place for each text. A seed whose
+    listed neighbours were taken by others in the round asks again in the next one.
+    """
+    members = np.flatnonzero(lengths)
+    members = members[np.argsort(texts[members], kind="stable")]
+    begins = np.flatnonzero(np.diff(texts[members], prepend=texts[members[:1]] ^ 1))
+    # For the first place of each text: where its unused copies begin and end, and what was left of a cut one.
+    following, end = np.zeros(len(texts), "i8"), np.zeros(len(texts), "i8")
+    following[members[begins]], end[members[begins]] = begins, np.append(begins[1:], len(members))
+    rests: dict[int, tuple[int, int, int]] = {}
+
+    def left(text: int) -> int:
+        return rests[text][2] if text in rests else int(lengths[text]) if following[text] < end[text] else 0
+
+    def take(text: int, room: int) -> tuple[int, int, int]:
+        if text in rests:
+            place, start, length = rests.pop(text)
+        else:
+            place, start, length = int(members[following[text]]), 0, int(lengths[text])
+            following[text] += 1
+        if length > room:
+            rests[text] = place, start + room, length - room
+        return place, start, min(length, room)
+
+    sequence, most_seeds = 0, SEEDS
+    while True:
+        unused = following < end
+        unused[list(rests)] = True
+        unused = np.flatnonzero(unused)
+        if not len(unused):
+            return
+        seeds = unused[:most_seeds]
+        most = LISTED // len(seeds)
+        owner, near, _ = search(seeds, unused, most)
+        bounds = np.searchsorted(owner, np.arange(len(seeds) + 1))
+        pieces, served = [], 0
+        for i, seed in enumerate(seeds.tolist()):
+            listed = near[bounds[i] : bounds[i + 1]].tolist()
+            begin = 0
+            while left(seed):
+                while begin < len(listed) and not left(listed[begin]):
+                    begin += 1
+                room, chosen, at = window - left(seed), [], begin
+                while room > 0 and at < len(listed):
+                    if length := left(listed[at]):
+                        chosen.append(listed[at])
+                        room -= length
+                    at += 1
+                if room > 0 and len(listed) == most:
+                    break
+                laid, room = [], window
+                for text in [seed, *chosen]:
+                    laid.append(take(text, room))
+                    room -= laid[-1][2]
+                pieces += _cut(laid, window, sequence)
+                sequence = pieces[-1][3] + 1
+            served += not left(seed)
+        most_seeds = min(SEEDS, 2 * len(seeds)) if 4 * served > len(seeds) else max(1, len(seeds) // 2)
+        yield pieces
 
 
 def pack_shard(
     documents: list[np.ndarray], idf: np.ndarray, mean_length: float, window: int
 ) -> list[tuple[int, int, int, int, int]]:
-    """Lay documents into sequences: (document, start, length, sequence, offset) of each piece.
+    """Lay documents held in memory into sequences: (document, start, length, sequence, offset) of each piece.
 
-    Long documents fill windows of their own first. What is left of each becomes
-    a seed or a neighbour; the nearest neighbours follow a seed, and the last is
-    cut where the window ends, its rest staying unused. What remains in the end
-    is laid into sequences whose lengths are powers of two, so nothing is padded.
+    What is left of each document after its full windows becomes a seed or a
+    neighbour; the nearest neighbours follow a seed, and the last is cut where the
+    window ends, its rest staying unused. What remains in the end is laid into
+    sequences whose lengths are powers of two, so nothing is padded.
     """
-    pieces, sequence = [], 0
-    starts = np.array([len(d) // window * window for d in documents], dtype="i8")
-    for i, start in enumerate(starts):
-        for at in range(0, int(start), window):
-            pieces.append((i, at, window, sequence, 0))
-            sequence += 1
-    rest = [i for i, d in enumerate(documents) if len(d) > starts[i]]
-    if not rest:
-        return pieces
-    index = _Index([documents[i][starts[i] :] for i in rest], idf, mean_length)
-    start = starts[rest]
-    left = np.array([len(documents[i]) for i in rest]) - start
-    for seed in range(len(rest)):
-        while left[seed]:
-            near = index.scores(seed) if left.sum() > left[seed] else np.zeros(len(rest))
-            near[left == 0] = -1
-            near[seed] = np.inf
-            chosen, room = [], window
-            while room:
-                best = int(near.argmax())
-                if near[best] < 0:
-                    break
-                length = int(min(left[best], room))
-                chosen.append((rest[best], int(start[best]), length))
-                start[best] += length
-                left[best] -= length
-                room -= length
-                near[best] = -1
-            sizes = [window] if not room else [1 << k for k in reversed(range(window.bit_length())) if (window - room) >> k & 1]
-            for size in sizes:
-                offset = 0
-                while offset < size:
-                    document, at, length = chosen.pop(0)
-                    part = min(length, size - offset)
-                    pieces.append((document, at, part, sequence, offset))
-                    offset += part
-                    if part < length:
-                        chosen.insert(0, (document, at + part, length - part))
-                sequence += 1
-    return pieces
+    starts = [len(d) // window * window for d in documents]
+    tails = [d[s:] for d, s in zip(documents, starts)]
+    _, texts = np.unique([d.tobytes().hex() for d in documents], return_inverse=True)
+
+    def search(seeds: np.ndarray, unused: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        asking = _Seeds(_terms([tails[i] for i in seeds], idf, mean_length), seeds, idf, most)
+        return asking.nearest([(unused, _terms([tails[i] for i in unused], idf, mean_length))])
 
+    rounds = _fill_windows(texts, np.array([len(t) for t in tails]), window, search)
+    pieces = [(d, starts[d] + at, n, sequence, offset) for found in rounds for d, at, n, sequence, offset in found]
+    sequence = max((p[3] for p in pieces), default=-1) + 1
+    whole = [(d, at) for d, start in enumerate(starts) for at in range(0, start, window)]
+    return pieces + [(d, at, window, sequence + i, 0) for i, (d, at) in enumerate(whole)]
 
-def pack(
-    docs: DataFrame, ranks_path: str | None = None, window: int = 1024, end_id: int = 0, shard_documents: int = 512
-) -> DataFrame:
+
+def _indexed(tokens: DataFrame, idf: np.ndarray, mean_length: float, window: int) -> DataFrame:
+    """Blocks of documents: number of the first ``row``, and ``texts``, ``lengths`` and terms of their ends, packed."""
+
+    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            # A task may read several files; the rows of a block are numbered in turn.
+            jumps = np.flatnonzero(np.diff(rows["row"]) != 1) + 1
+            begins = np.union1d(jumps, np.arange(0, len(rows), BLOCK)).astype(int)
+            for at, end in zip(begins, [*begins[1:], len(rows)]):
+                block = rows.iloc[at:end]
+                documents = [np.frombuffer(ids, "<u4") for ids in block["ids"]]
+                tails = [d[len(d) // window * window :] for d in documents]
+                packed = {name: [part.tobytes()] for name, part in _terms(tails, idf, mean_length)._asdict().items()}
+                lengths = np.array([len(t) for t in tails], "<i4").tobytes()
+                yield pd.DataFrame({"row": block["row"].iloc[:1].array, "texts": [block["text"].to_numpy("<i8").tobytes()], "lengths": [lengths], **packed})
+
+    columns = "row long, texts binary, lengths binary, owner binary, term binary, weight binary"
+    return tokens.select("row", "ids", F.xxhash64("ids").alias("text")).mapInPandas(index, columns)
+
+
+def _chosen(owner: bytes, term: bytes, weight: bytes, places: np.ndarray, size: int) -> _Terms:
+    """Terms of some documents of a block, which are numbered anew."""
+    terms = _Terms(np.frombuffer(owner, "<i4"), np.frombuffer(term, "<i4"), np.frombuffer(weight, "<f4"))
+    number = np.full(size, -1, "i4")
+    number[places] = np.arange(len(places))
+    kept = number[terms.owner] >= 0
+    return _Terms(number[terms.owner[kept]], terms.term[kept], terms.weight[kept])
+
+
+def _mixed_pieces(tokens: DataFrame, idf: np.ndarray, mean_length: float, window: int) -> DataFrame:
+    """``row, at, length, sequence_id, offset`` of each piece of the ends of documents.
+
+    The driver holds a few numbers per document; texts and terms stay in the cluster.
+    """
+    spark = tokens.sparkSession
+    blocks = stored(_indexed(tokens, idf, mean_length, window), "document-terms")
+    known = sorted(blocks.select("row", "texts", "lengths").collect())
+    firsts = np.array([r["row"] for r in known], "i8")
+    texts = np.frombuffer(b"".join(r["texts"] for r in known), "<i8")
+    lengths = np.frombuffer(b"".join(r["lengths"] for r in known), "<i4")
+    ends = np.cumsum([len(r["lengths"]) // 4 for r in known], dtype="i8")
+    begins = np.append(0, ends)[:-1]
+    del known
+
+    def search(seeds: np.ndarray, unused: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        holding = np.unique(np.searchsorted(ends, seeds, "right"))
+        rows = blocks.where(F.col("row").between(int(firsts[holding[0]]), int(firsts[holding[-1]])))
+        parts = []
+        for r in sorted(rows.select("row", "owner", "term", "weight").collect()):
+            b = np.searchsorted(firsts, r["row"])
+            low, high = np.searchsorted(seeds, [begins[b], ends[b]])
+            part = _chosen(r["owner"], r["term"], r["weight"], seeds[low:high] - begins[b], int(ends[b] - begins[b]))
+            parts.append(part._replace(owner=part.owner + low))
+        terms = _Terms(*map(np.concatenate, zip(*parts)))
+        is_open = np.zeros(len(texts), bool)
+        is_open[unused] = True
+        bits = np.packbits(is_open)
+
+        def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            still_open = np.unpackbits(bits, count=int(ends[-1]))
+
+            def read() -> Iterator[tuple[np.ndarray, _Terms]]:
+                for rows in batches:
+                    for row, *packed in rows.itertuples(index=False):
+                        b = np.searchsorted(firsts, row)
+                        places = np.flatnonzero(still_open[begins[b] : ends[b]])
+                        if len(places):
+                            yield places + begins[b], _chosen(*packed, places, int(ends[b] - begins[b]))
+
+            seed, at, score = _Seeds(terms, seeds, idf, most).nearest(read())
+            yield pd.DataFrame({"seed": [seed.astype("<i4").tobytes()], "at": [at.astype("<i8").tobytes()], "score": [score.tobytes()]})
+
+        lists = blocks.select("row", "owner", "term", "weight").mapInPandas(compare, "seed binary, at binary, score binary").collect()
+        found = [np.frombuffer(b"".join(r[name] for r in lists), kind) for name, kind in (("seed", "<i4"), ("at", "<i8"), ("score", "<f4"))]
+        return _nearest_first(*found, most)
+
+    path, names = new_run_dir(spark, "sequence-pieces"), ["row", "at", "length", "sequence_id", "offset"]
+
+    def write(pieces: list[tuple[int, int, int, int, int]]) -> None:
+        place, at, length, sequence, offset = np.array(pieces, "i8").reshape(-1, 5).T
+        block = np.searchsorted(ends, place, "right")
+        row = firsts[block] + place - begins[block] if len(place) else place
+        table = pa.table(dict(zip(names, map(np.ascontiguousarray, (row, at, length, sequence + MIXED, offset)))))
+        spark.createDataFrame(table).coalesce(1).write.mode("append").parquet(path)
+
+    write([])
+    for pieces in _fill_windows(texts, lengths, window, search):
+        write(pieces)
+    return spark.read.schema(", ".join(f"{n} long" for n in names)).parquet(path)
+
+
+def pack(docs: DataFrame, ranks_path: str | None = None, window: int = 1024, end_id: int = 0) -> DataFrame:
     """Pack whole documents into sequences of at most ``window`` tokens.
 
     ``docs`` has ``doc_id`` and ``text``; a null text is empty, and each
-    document ends with ``end_id``. Repeated rows are packed each. ``ranks_path``
-    names the vocabulary's file of ranks; by default it is
-    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
+    document ends with ``end_id``. Repeated rows are packed each, in different
+    sequences. ``ranks_path`` names the vocabulary's file of ranks; by default it
+    is ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
+
+    Long documents fill windows of their own first. Every other window takes the
+    nearest unused neighbours of its seed among all documents, so the work grows
+    with the square of their number.
 
     Returns one row per piece: ``doc_id``; ``start`` and ``length`` in the
     document's ids; ``ids``, packed as little-endian unsigned 32-bit integers;
@@ -197,28 +424,23 @@ def pack(
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokens = stored(tokenize(docs, ranks_path, end_id), "tokens")
     idf, mean_length = _statistics(tokens)
-
-    def lay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        next_sequence = TaskContext.get().partitionId() << 40
-        for rows in batches:
-            for at in range(0, len(rows), shard_documents):
-                doc_ids, packed = rows["doc_id"].iloc[at : at + shard_documents], rows["ids"].iloc[at : at + shard_documents].tolist()
-                documents = [np.frombuffer(ids, "<u4") for ids in packed]
-                pieces = pack_shard(documents, idf, mean_length, window)
-                document, start, length, sequence, offset = map(np.array, zip(*pieces))
-                yield pd.DataFrame(
-                    {
-                        "doc_id": doc_ids.iloc[document].array,
-                        "start": start,
-                        "length": length,
-                        "ids": [packed[d][4 * s : 4 * (s + n)] for d, s, n, _, _ in pieces],
-                        "doc_tokens": np.array([len(d) for d in documents])[document],
-                        "sequence_id": sequence + next_sequence,
-                        "offset": offset,
-                    }
-                )
-                next_sequence += int(sequence.max()) + 1
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return tokens.where("ids IS NOT NULL").select("doc_id", "ids").mapInPandas(lay, columns)
+    size = F.floor(F.octet_length("ids") / 4)
+    texts = tokens.where("ids IS NOT NULL").select("row", "doc_id", "ids", size.alias("doc_tokens"))
+    pieces = _mixed_pieces(texts, idf, mean_length, window)
+    n_whole = F.floor(F.col("doc_tokens") / window)
+
+    def ids(start: Column, length: Column) -> Column:
+        return F.substr("ids", (4 * start + 1).cast("int"), (4 * length).cast("int")).alias("ids")
+
+    start, whole = F.col("start"), F.lit(window).cast("long")
+    full = texts.where(n_whole > 0).withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), (n_whole - 1) * window, F.lit(window).cast("long"))))
+    alone = full.select(
+        "doc_id", "start", whole.alias("length"), ids(start, whole), "doc_tokens",
+        F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"),
+    )
+    first = n_whole * window
+    tails = texts.where(F.col("doc_tokens") > first).select("row", "doc_id", "doc_tokens", first.alias("first"), ids(first, F.col("doc_tokens") - first))
+    mixed = tails.join(pieces, "row").select(
+        "doc_id", (F.col("first") + F.col("at")).alias("start"), "length", ids(F.col("at"), F.col("length")), "doc_tokens", "sequence_id", "offset"
+    )
+    return alone.unionByName(mixed)

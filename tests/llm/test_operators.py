@@ -124,6 +124,32 @@ def test_neighbours_fill_a_window_before_strangers():
         assert len({d % 4 for d, _, _, s, _ in pieces if s == sequence}) == 1
 
 
+def companions(rows) -> list[list[int]]:
+    """Ids of the documents in each sequence."""
+    found: dict[int, list] = {}
+    for r in rows:
+        found.setdefault(r["sequence_id"], []).append(r["doc_id"])
+    return list(found.values())
+
+
+def test_neighbours_are_found_wherever_they_are_stored(spark):
+    rng = random.Random(5)
+    topics = [[a + b for a in WORDS[i::8] for b in WORDS[i::8]] for i in range(8)]
+    # Each part holds one document of each topic.
+    rows = [(10 * part + i, " ".join(rng.choices(topics[i], k=60))) for part in range(6) for i in range(8)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 6), "doc_id long, text string")
+    together = [ids for ids in companions(packing.pack(docs, window=512).collect()) if len(ids) > 1]
+    pairs = [(ids[0] % 10, i % 10) for ids in together for i in ids[1:]]
+    assert sum(a == b for a, b in pairs) > 0.6 * len(pairs)
+
+
+def test_copies_of_a_text_go_to_different_sequences(spark):
+    rng = random.Random(6)
+    rows = [(i, text) for i, text in enumerate(prose(rng, rng.randrange(5, 60)) for _ in range(40)) for _ in range(3)]
+    found = packing.pack(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), window=256).collect()
+    assert all(len(ids) == len(set(ids)) for ids in companions(found))
+
+
 def test_sources_reach_their_targets(spark):
     rng = random.Random(4)
     rows = [(i, prose(rng, rng.randrange(1, 60)), rng.choice(["a", "b", "b", "b", "c", "c", None])) for i in range(1500)] + [(9999, None, "d"), (9998, "", "a")]
