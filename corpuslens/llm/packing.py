@@ -386,8 +386,11 @@ def _mixed_pieces(tokens: DataFrame, idf: np.ndarray, mean_length: float, window
             yield pd.DataFrame({"seed": [seed.astype("<i4").tobytes()], "at": [at.astype("<i8").tobytes()], "score": [score.tobytes()]})
 
         lists = blocks.select("row", "owner", "term", "weight").mapInPandas(compare, "seed binary, at binary, score binary").collect()
-        found = [np.frombuffer(b"".join(r[name] for r in lists), kind) for name, kind in (("seed", "<i4"), ("at", "<i8"), ("score", "<f4"))]
-        return _nearest_first(*found, most)
+        best = np.zeros(0, "i4"), np.zeros(0, "i8"), np.zeros(0, "f4")
+        while lists:  # one by one, which keeps the driver's memory small
+            found = [np.frombuffer(part, kind) for part, kind in zip(lists.pop(), ("<i4", "<i8", "<f4"))]
+            best = _nearest_first(*map(np.concatenate, zip(best, found)), most)
+        return best
 
     path, names = new_run_dir(spark, "sequence-pieces"), ["row", "at", "length", "sequence_id", "offset"]
 
