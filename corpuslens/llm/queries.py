@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.llm import (
     licenses,
+    minhash,
     mixing,
     multiset_hash,
     packing,
@@ -16,6 +17,7 @@ from corpuslens.llm import (
     toxicity,
     url_filter,
     vector_search,
+    whitening,
 )
 from corpuslens.llm.staging import stored
 
@@ -143,3 +145,21 @@ def text_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
     model = toxicity.train(docs, labels.where(_fold(4) != 2))
     return _scored(docs, _fold(4) == 2, toxicity.toxicity("text", model))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector on the first four principal components: ``vec_id, component, n, deviation, whitened, explained, identity_error``.
+
+    ``deviation`` is null where the exact number does not fit a long.
+    """
+    rows = whitening.whiten(_table(spark, base_dir, "embeddings"), 4)
+    shares = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "on")
+    return rows.select("vec_id", "n", F.expr("try_cast(deviation AS long)").alias("deviation"), "identity_error", shares).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "on.whitened", "on.explained", "identity_error"
+    )
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of documents with similar wording for every document: ``doc_id, n_shingles, component_id, kept``."""
+    groups = minhash.near_duplicates(_table(spark, base_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
