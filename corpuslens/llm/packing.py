@@ -1,10 +1,10 @@
 """Training sequences of lexically related documents.
 
-Documents are tokenized, and each window starts with a seed document and is
-filled with its nearest unused neighbours by BM25, so that a model sees related
-texts together. Neighbours are sought among all documents: in each round some
-thousand seeds are compared with every document that is still unused, wherever
-it is stored. No window holds two copies of one text.
+Documents are tokenized and sorted by their nearest topics, so that related ones
+stand together, and cut into shards. Within its shard, each window starts with a
+seed document and is filled with its nearest unused neighbours by BM25, so that a
+model sees related texts together. No window holds two copies of one text;
+copies are dealt to different shards.
 """
 
 from __future__ import annotations
@@ -17,14 +17,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.llm.staging import stored
-from corpuslens.session import new_run_dir
+from corpuslens.llm.topics import NEAREST, TOPICS, Topics, fit_topics
 
 # How byte-level BPE vocabularies of this kind split a text before merging.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"""
@@ -32,14 +31,14 @@ _AHEAD, _BLANK = r"\s+(?!\S)|", r"\s+"
 _BLANKS = re.compile(r"\s\s")
 #: Usual BM25 settings: saturation of repeats, and weight of a document's length.
 K1, B = 1.2, 0.75
-#: Documents that are compared with the seeds at once.
-BLOCK = 1024
+#: Documents among which neighbours are sought, and documents from which the topics are learned.
+SHARD, SAMPLE = 2048, 4096
 #: Most seeds of a round, and most neighbours listed for all of them together.
 SEEDS, LISTED = 1 << 13, 1 << 18
 #: Most frequent terms, which are compared as a matrix; the others through their postings.
 FREQUENT = 640
 #: First number of the sequences made of ends of documents.
-MIXED = 1 << 62
+_MIXED = 1 << 62
 
 
 class Tokenizer:
@@ -62,8 +61,26 @@ class Tokenizer:
         return encoding.encode_to_numpy(text or "", allowed_special="all", disallowed_special=())
 
 
+def _sampled_topics(docs: DataFrame, ranks: bytes, most: int = SAMPLE) -> Topics:
+    """Topics of at most ``most`` documents, drawn by a hash of their ids.
+
+    The driver receives the distinct token ids of each and their counts.
+    """
+    chosen = docs.select(F.col("doc_id").alias("_id")).where("_id IS NOT NULL").distinct().orderBy(F.xxhash64("_id"), "_id").limit(most)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = Tokenizer(ranks)
+        for rows in batches:
+            counted = [np.unique(tokenizer.encode(text), return_counts=True) for text in rows["text"]]
+            yield pd.DataFrame({"terms": [t.astype("<i8").tobytes() for t, _ in counted], "counts": [n.astype("<i8").tobytes() for _, n in counted]})
+
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text")
+    found = texts.mapInPandas(count, "terms binary, counts binary").limit(most).collect()
+    return fit_topics([(np.frombuffer(r["terms"], "<i8"), np.frombuffer(r["counts"], "<i8")) for r in sorted(found)], ranks.count(b"\n") + 2)
+
+
 def tokenize(docs: DataFrame, ranks_path: str, end_id: int = 0) -> DataFrame:
-    """``row`` number, ``doc_id`` and packed ``ids`` of each whole text, followed by ``end_id``.
+    """``row`` number, ``doc_id`` and packed ``ids`` of each whole text, followed by ``end_id``, and its ``place`` among the topics.
 
     Each task adds one last row without ids whose ``counts`` hold in how many of
     its documents each id occurs, then the numbers of its documents and tokens.
@@ -71,26 +88,27 @@ def tokenize(docs: DataFrame, ranks_path: str, end_id: int = 0) -> DataFrame:
     with open(ranks_path, "rb") as file:
         ranks = file.read()
     n_ids = ranks.count(b"\n") + 2
+    shared = docs.sparkSession.sparkContext.broadcast(_sampled_topics(docs, ranks))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer(ranks)
-        counts, seen = np.zeros(n_ids + 2, "<i8"), np.zeros(n_ids, bool)
+        tokenizer, topics = Tokenizer(ranks), shared.value
+        counts = np.zeros(n_ids + 2, "<i8")
         row = TaskContext.get().partitionId() << 40
         for rows in batches:
-            encoded = []
+            encoded, places = [], []
             for text in rows["text"]:
                 ids = np.append(tokenizer.encode(text), end_id).astype("<u4")
-                seen[ids] = True
-                counts[:n_ids] += seen
-                seen[ids] = False
+                terms, repeats = np.unique(ids, return_counts=True)
+                counts[terms] += 1
                 counts[n_ids:] += (1, len(ids))
                 encoded.append(ids.tobytes())
-            yield pd.DataFrame({"row": row + np.arange(len(rows)), "doc_id": rows["doc_id"], "ids": encoded, "counts": None})
+                places.append(topics.place(terms, repeats))
+            yield pd.DataFrame({"row": row + np.arange(len(rows)), "doc_id": rows["doc_id"], "ids": encoded, "place": places, "counts": None})
             row += len(rows)
-        yield pd.DataFrame({"row": [None], "doc_id": [None], "ids": [None], "counts": [counts.tobytes()]})
+        yield pd.DataFrame({"row": [None], "doc_id": [None], "ids": [None], "place": [None], "counts": [counts.tobytes()]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(encode, f"row long, doc_id {kind}, ids binary, counts binary")
+    return docs.select("doc_id", "text").mapInPandas(encode, f"row long, doc_id {kind}, ids binary, place long, counts binary")
 
 
 def _statistics(tokens: DataFrame) -> tuple[np.ndarray, float]:
@@ -313,101 +331,57 @@ def pack_shard(
     return pieces + [(d, at, window, sequence + i, 0) for i, (d, at) in enumerate(whole)]
 
 
-def _indexed(tokens: DataFrame, idf: np.ndarray, mean_length: float, window: int) -> DataFrame:
-    """Blocks of documents: number of the first ``row``, and ``texts``, ``lengths`` and terms of their ends, packed."""
+def _dealt(texts: DataFrame) -> DataFrame:
+    """``row`` and ``place`` of each document: the first copy of a text stays with its topics, the others go anywhere."""
+    copies = texts.select("row", "place", F.xxhash64("ids").alias("text"))
+    firsts = copies.groupBy("text").agg(F.min("row").alias("first"))
+    anywhere = F.pmod(F.xxhash64("row"), F.lit(TOPICS**NEAREST))
+    return copies.join(firsts, "text").select("row", F.when(F.col("row") == F.col("first"), F.col("place")).otherwise(anywhere).alias("place"))
 
-    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            # A task may read several files; the rows of a block are numbered in turn.
-            jumps = np.flatnonzero(np.diff(rows["row"]) != 1) + 1
-            begins = np.union1d(jumps, np.arange(0, len(rows), BLOCK)).astype(int)
-            for at, end in zip(begins, [*begins[1:], len(rows)]):
-                block = rows.iloc[at:end]
-                documents = [np.frombuffer(ids, "<u4") for ids in block["ids"]]
-                tails = [d[len(d) // window * window :] for d in documents]
-                packed = {name: [part.tobytes()] for name, part in _terms(tails, idf, mean_length)._asdict().items()}
-                lengths = np.array([len(t) for t in tails], "<i4").tobytes()
-                yield pd.DataFrame({"row": block["row"].iloc[:1].array, "texts": [block["text"].to_numpy("<i8").tobytes()], "lengths": [lengths], **packed})
-
-    columns = "row long, texts binary, lengths binary, owner binary, term binary, weight binary"
-    return tokens.select("row", "ids", F.xxhash64("ids").alias("text")).mapInPandas(index, columns)
-
-
-def _chosen(owner: bytes, term: bytes, weight: bytes, places: np.ndarray, size: int) -> _Terms:
-    """Terms of some documents of a block, which are numbered anew."""
-    terms = _Terms(np.frombuffer(owner, "<i4"), np.frombuffer(term, "<i4"), np.frombuffer(weight, "<f4"))
-    number = np.full(size, -1, "i4")
-    number[places] = np.arange(len(places))
-    kept = number[terms.owner] >= 0
-    return _Terms(number[terms.owner[kept]], terms.term[kept], terms.weight[kept])
-
-
-def _mixed_pieces(tokens: DataFrame, idf: np.ndarray, mean_length: float, window: int) -> DataFrame:
-    """``row, at, length, sequence_id, offset`` of each piece of the ends of documents.
-
-    The driver holds a few numbers per document; texts and terms stay in the cluster.
+
+def _mixed_pieces(tails: DataFrame, idf: np.ndarray, mean_length: float, window: int, shard: int) -> DataFrame:
+    """Pieces of the ends of documents, laid into sequences shard by shard.
+
+    ``tails`` has ``row, place, doc_id, doc_tokens``, ``first`` (ids before the end)
+    and the end's ``ids``. A task holds one shard at a time.
     """
-    spark = tokens.sparkSession
-    blocks = stored(_indexed(tokens, idf, mean_length, window), "document-terms")
-    known = sorted(blocks.select("row", "texts", "lengths").collect())
-    firsts = np.array([r["row"] for r in known], "i8")
-    texts = np.frombuffer(b"".join(r["texts"] for r in known), "<i8")
-    lengths = np.frombuffer(b"".join(r["lengths"] for r in known), "<i4")
-    ends = np.cumsum([len(r["lengths"]) // 4 for r in known], dtype="i8")
-    begins = np.append(0, ends)[:-1]
-    del known
 
-    def search(seeds: np.ndarray, unused: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        holding = np.unique(np.searchsorted(ends, seeds, "right"))
-        rows = blocks.where(F.col("row").between(int(firsts[holding[0]]), int(firsts[holding[-1]])))
-        parts = []
-        for r in sorted(rows.select("row", "owner", "term", "weight").collect()):
-            b = np.searchsorted(firsts, r["row"])
-            low, high = np.searchsorted(seeds, [begins[b], ends[b]])
-            part = _chosen(r["owner"], r["term"], r["weight"], seeds[low:high] - begins[b], int(ends[b] - begins[b]))
-            parts.append(part._replace(owner=part.owner + low))
-        terms = _Terms(*map(np.concatenate, zip(*parts)))
-        is_open = np.zeros(len(texts), bool)
-        is_open[unused] = True
-        bits = np.packbits(is_open)
-
-        def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            still_open = np.unpackbits(bits, count=int(ends[-1]))
-
-            def read() -> Iterator[tuple[np.ndarray, _Terms]]:
-                for rows in batches:
-                    for row, *packed in rows.itertuples(index=False):
-                        b = np.searchsorted(firsts, row)
-                        places = np.flatnonzero(still_open[begins[b] : ends[b]])
-                        if len(places):
-                            yield places + begins[b], _chosen(*packed, places, int(ends[b] - begins[b]))
-
-            seed, at, score = _Seeds(terms, seeds, idf, most).nearest(read())
-            yield pd.DataFrame({"seed": [seed.astype("<i4").tobytes()], "at": [at.astype("<i8").tobytes()], "score": [score.tobytes()]})
-
-        lists = blocks.select("row", "owner", "term", "weight").mapInPandas(compare, "seed binary, at binary, score binary").collect()
-        best = np.zeros(0, "i4"), np.zeros(0, "i8"), np.zeros(0, "f4")
-        while lists:  # one by one, which keeps the driver's memory small
-            found = [np.frombuffer(part, kind) for part, kind in zip(lists.pop(), ("<i4", "<i8", "<f4"))]
-            best = _nearest_first(*map(np.concatenate, zip(best, found)), most)
-        return best
-
-    path, names = new_run_dir(spark, "sequence-pieces"), ["row", "at", "length", "sequence_id", "offset"]
-
-    def write(pieces: list[tuple[int, int, int, int, int]]) -> None:
-        place, at, length, sequence, offset = np.array(pieces, "i8").reshape(-1, 5).T
-        block = np.searchsorted(ends, place, "right")
-        row = firsts[block] + place - begins[block] if len(place) else place
-        table = pa.table(dict(zip(names, map(np.ascontiguousarray, (row, at, length, sequence + MIXED, offset)))))
-        spark.createDataFrame(table).coalesce(1).write.mode("append").parquet(path)
-
-    write([])
-    for pieces in _fill_windows(texts, lengths, window, search):
-        write(pieces)
-    return spark.read.schema(", ".join(f"{n} long" for n in names)).parquet(path)
-
-
-def pack(docs: DataFrame, ranks_path: str | None = None, window: int = 1024, end_id: int = 0) -> DataFrame:
+    def lay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sequence = _MIXED + (TaskContext.get().partitionId() << 40)
+
+        def packed(rows: pd.DataFrame) -> pd.DataFrame:
+            documents = [np.frombuffer(ids, "<u4") for ids in rows["ids"]]
+            pieces = np.array(pack_shard(documents, idf, mean_length, window), "i8").reshape(-1, 5)
+            document, at, length, own, offset = pieces.T
+            of = rows.iloc[document]
+            return pd.DataFrame({
+                "doc_id": of["doc_id"].array, "start": of["first"].to_numpy() + at, "length": length,
+                "ids": [documents[d][a : a + n].tobytes() for d, a, n, _, _ in pieces.tolist()],
+                "doc_tokens": of["doc_tokens"].array, "sequence_id": sequence + own, "offset": offset,
+            })
+
+        waiting = []
+        for rows in batches:
+            waiting.append(rows)
+            if sum(map(len, waiting)) < shard:
+                continue
+            rows = pd.concat(waiting)
+            whole = len(rows) // shard * shard
+            for at in range(0, whole, shard):
+                out = packed(rows.iloc[at : at + shard])
+                sequence = int(out["sequence_id"].max()) + 1
+                yield out
+            waiting = [rows.iloc[whole:]]
+        if sum(map(len, waiting)):
+            yield packed(pd.concat(waiting))
+
+    kind = tails.schema["doc_id"].dataType.simpleString()
+    columns = f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+    in_order = tails.repartitionByRange("place", "row").sortWithinPartitions("place", "row")
+    return in_order.drop("place", "row").mapInPandas(lay, columns)
+
+
+def pack(docs: DataFrame, ranks_path: str | None = None, window: int = 1024, end_id: int = 0, shard: int = SHARD) -> DataFrame:
     """Pack whole documents into sequences of at most ``window`` tokens.
 
     ``docs`` has ``doc_id`` and ``text``; a null text is empty, and each
@@ -416,8 +390,8 @@ def pack(docs: DataFrame, ranks_path: str | None = None, window: int = 1024, end
     is ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
 
     Long documents fill windows of their own first. Every other window takes the
-    nearest unused neighbours of its seed among all documents, so the work grows
-    with the square of their number.
+    nearest unused neighbours of its seed among the ``shard`` documents that share
+    most of their topics with it, so the work grows in proportion to the documents.
 
     Returns one row per piece: ``doc_id``; ``start`` and ``length`` in the
     document's ids; ``ids``, packed as little-endian unsigned 32-bit integers;
@@ -428,8 +402,7 @@ def pack(docs: DataFrame, ranks_path: str | None = None, window: int = 1024, end
     tokens = stored(tokenize(docs, ranks_path, end_id), "tokens")
     idf, mean_length = _statistics(tokens)
     size = F.floor(F.octet_length("ids") / 4)
-    texts = tokens.where("ids IS NOT NULL").select("row", "doc_id", "ids", size.alias("doc_tokens"))
-    pieces = _mixed_pieces(texts, idf, mean_length, window)
+    texts = tokens.where("ids IS NOT NULL").select("row", "doc_id", "ids", "place", size.alias("doc_tokens"))
     n_whole = F.floor(F.col("doc_tokens") / window)
 
     def ids(start: Column, length: Column) -> Column:
@@ -443,7 +416,5 @@ def pack(docs: DataFrame, ranks_path: str | None = None, window: int = 1024, end
     )
     first = n_whole * window
     tails = texts.where(F.col("doc_tokens") > first).select("row", "doc_id", "doc_tokens", first.alias("first"), ids(first, F.col("doc_tokens") - first))
-    mixed = tails.join(pieces, "row").select(
-        "doc_id", (F.col("first") + F.col("at")).alias("start"), "length", ids(F.col("at"), F.col("length")), "doc_tokens", "sequence_id", "offset"
-    )
-    return alone.unionByName(mixed)
+    placed = tails.join(stored(_dealt(texts), "document-places"), "row")
+    return alone.unionByName(_mixed_pieces(placed, idf, mean_length, window, shard))

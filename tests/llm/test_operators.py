@@ -143,6 +143,15 @@ def test_neighbours_are_found_wherever_they_are_stored(spark):
     assert sum(a == b for a, b in pairs) > 0.6 * len(pairs)
 
 
+def test_related_documents_share_a_shard(spark):
+    rng = random.Random(7)
+    topics = [[a + b for a in WORDS[i::8] for b in WORDS[i::8]] for i in range(8)]
+    rows = [(10 * i + topic, " ".join(rng.choices(topics[topic], k=60))) for i in range(40) for topic in range(8)]
+    together = companions(packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), window=512, shard=16).collect())
+    pairs = [(ids[0] % 10, i % 10) for ids in together for i in ids[1:]]
+    assert sum(a == b for a, b in pairs) > 0.6 * len(pairs)
+
+
 def test_copies_of_a_text_go_to_different_sequences(spark):
     rng = random.Random(6)
     rows = [(i, text) for i, text in enumerate(prose(rng, rng.randrange(5, 60)) for _ in range(40)) for _ in range(3)]
