@@ -33,6 +33,8 @@ _BLANKS = re.compile(r"\s\s")
 K1, B = 1.2, 0.75
 #: Documents among which neighbours are sought, and documents from which the topics are learned.
 SHARD, SAMPLE = 2048, 4096
+#: Documents of a shard that are compared with the seeds at once.
+BLOCK = 256
 #: Most seeds of a round, and most neighbours listed for all of them together.
 SEEDS, LISTED = 1 << 13, 1 << 18
 #: Most frequent terms, which are compared as a matrix; the others through their postings.
@@ -318,11 +320,13 @@ def pack_shard(
     """
     starts = [len(d) // window * window for d in documents]
     tails = [d[s:] for d, s in zip(documents, starts)]
-    _, texts = np.unique([d.tobytes().hex() for d in documents], return_inverse=True)
+    known: dict[bytes, int] = {}
+    texts = np.array([known.setdefault(d.tobytes(), len(known)) for d in documents], int)
 
     def search(seeds: np.ndarray, unused: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         asking = _Seeds(_terms([tails[i] for i in seeds], idf, mean_length), seeds, idf, most)
-        return asking.nearest([(unused, _terms([tails[i] for i in unused], idf, mean_length))])
+        blocks = (unused[at : at + BLOCK] for at in range(0, len(unused), BLOCK))
+        return asking.nearest((block, _terms([tails[i] for i in block], idf, mean_length)) for block in blocks)
 
     rounds = _fill_windows(texts, np.array([len(t) for t in tails]), window, search)
     pieces = [(d, starts[d] + at, n, sequence, offset) for found in rounds for d, at, n, sequence, offset in found]
