@@ -77,7 +77,7 @@ def shingle_sets(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
     Returns ``row`` (a number of its own for each row), ``doc_id``, ``n_shingles``,
     ``digest`` (equal for equal sets), ``shingles`` (packed hashes), ``signature``
-    and ``bands``. Documents without words have none of the last four.
+    (the last 16 bits of each value) and ``bands``. Documents without words have none of the last four.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,7 +90,7 @@ def shingle_sets(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
                     least = signature(shingles)
                     bands = [xxhash.xxh3_64_intdigest(b, i) - (1 << 63) for i, b in enumerate(least.reshape(BANDS, -1))]
                     packed = shingles.tobytes()
-                    out.append((len(shingles), xxhash.xxh3_128_digest(packed), packed, least.tobytes(), bands))
+                    out.append((len(shingles), xxhash.xxh3_128_digest(packed), packed, least.astype("u2").tobytes(), bands))
                 else:
                     out.append((0, None, None, None, None))
                 row += 1
@@ -118,16 +118,23 @@ def least_matches(compared: int, percent: int, miss: float = MISS) -> int:
     return compared + 1
 
 
+def _asked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that occur in ``pairs``. Their rows are stored, so that Spark only moves ``sets`` when these are many."""
+    rows = stored(pairs.select(F.col("low").alias("row")).union(pairs.select("high")).distinct(), "asked-rows")
+    return sets.join(rows, "row", "left_semi")
+
+
 def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose sizes and signatures allow the asked similarity."""
+    asked = _asked(pairs, sets)
     sides = [
-        sets.select(F.col("row").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("signature").alias(f"signature_{side}"))
+        asked.select(F.col("row").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("signature").alias(f"signature_{side}"))
         for side in ("low", "high")
     ]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            own, other = (np.frombuffer(b"".join(rows[f"signature_{s}"]), "u4").reshape(len(rows), -1) for s in ("low", "high"))
+            own, other = (np.frombuffer(b"".join(rows[f"signature_{s}"]), "u2").reshape(len(rows), -1) for s in ("low", "high"))
             left, equal = np.arange(len(rows)), np.zeros(len(rows), int)
             for at in range(0, own.shape[1], BATCH):
                 equal = equal + (own[left, at : at + BATCH] == other[left, at : at + BATCH]).sum(1)
@@ -143,8 +150,7 @@ def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets share at least ``percent`` of their union."""
     pairs = stored(_promising(pairs, sets, percent), "promising-pairs")
-    asked = pairs.select(F.col("low").alias("row")).union(pairs.select("high")).distinct()
-    needed = stored(sets.select("row", "shingles").join(asked, "row"), "sets-to-compare")
+    needed = _asked(pairs, sets.select("row", "shingles"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
