@@ -335,12 +335,11 @@ def pack_shard(
     return pieces + [(d, at, window, sequence + i, 0) for i, (d, at) in enumerate(whole)]
 
 
-def _dealt(texts: DataFrame) -> DataFrame:
-    """``row`` and ``place`` of each document: the first copy of a text stays with its topics, the others go anywhere."""
-    copies = texts.select("row", "place", F.xxhash64("ids").alias("text"))
-    firsts = copies.groupBy("text").agg(F.min("row").alias("first"))
-    anywhere = F.pmod(F.xxhash64("row"), F.lit(TOPICS**NEAREST))
-    return copies.join(firsts, "text").select("row", F.when(F.col("row") == F.col("first"), F.col("place")).otherwise(anywhere).alias("place"))
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """``copy``: the row of each document whose text occurs in an earlier row."""
+    copies = texts.select("row", F.xxhash64("ids").alias("text"))
+    firsts = copies.groupBy("text").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return copies.join(firsts, "text").where("row > first").select(F.col("row").alias("copy"))
 
 
 def _mixed_pieces(tails: DataFrame, idf: np.ndarray, mean_length: float, window: int, shard: int) -> DataFrame:
@@ -419,6 +418,9 @@ def pack(docs: DataFrame, ranks_path: str | None = None, window: int = 1024, end
         F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"),
     )
     first = n_whole * window
-    tails = texts.where(F.col("doc_tokens") > first).select("row", "doc_id", "doc_tokens", first.alias("first"), ids(first, F.col("doc_tokens") - first))
-    placed = tails.join(stored(_dealt(texts), "document-places"), "row")
+    tails = texts.where(F.col("doc_tokens") > first).select("row", "place", "doc_id", "doc_tokens", first.alias("first"), ids(first, F.col("doc_tokens") - first))
+    # Copies are few, so Spark can send them to the texts instead of dealing these twice.
+    copies = stored(_later_copies(texts), "later-copies")
+    anywhere = F.pmod(F.xxhash64("row"), F.lit(TOPICS**NEAREST))
+    placed = tails.join(copies, F.col("row") == F.col("copy"), "left").withColumn("place", F.when(F.col("copy").isNull(), F.col("place")).otherwise(anywhere)).drop("copy")
     return alone.unionByName(_mixed_pieces(placed, idf, mean_length, window, shard))
