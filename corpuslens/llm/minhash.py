@@ -76,7 +76,7 @@ def shingle_sets(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """Each document's set of shingles, signature and band keys.
 
     Returns ``row`` (a number of its own for each row), ``doc_id``, ``n_shingles``,
-    ``digest`` (equal for equal sets), ``shingles`` (packed hashes), ``signature``
+    ``digest`` (equal for equal sets), ``shingles`` (their hashes), ``signature``
     (the last 16 bits of each value) and ``bands``. Documents without words have none of the last four.
     """
 
@@ -89,8 +89,7 @@ def shingle_sets(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
                 if len(shingles):
                     least = signature(shingles)
                     bands = [xxhash.xxh3_64_intdigest(b, i) - (1 << 63) for i, b in enumerate(least.reshape(BANDS, -1))]
-                    packed = shingles.tobytes()
-                    out.append((len(shingles), xxhash.xxh3_128_digest(packed), packed, least.astype("u2").tobytes(), bands))
+                    out.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), shingles.view("i8"), least.astype("u2").tobytes(), bands))
                 else:
                     out.append((0, None, None, None, None))
                 row += 1
@@ -98,7 +97,7 @@ def shingle_sets(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
             yield found.assign(row=np.arange(row - len(rows), row), doc_id=rows["doc_id"].array)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"n_shingles long, digest binary, shingles binary, signature binary, bands array<long>, row long, doc_id {kind}"
+    columns = f"n_shingles long, digest binary, shingles array<long>, signature binary, bands array<long>, row long, doc_id {kind}"
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(read, columns)
 
 
@@ -152,17 +151,10 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = stored(_promising(pairs, sets, percent), "promising-pairs")
     needed = _asked(pairs, sets.select("row", "shingles"))
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            kept = []
-            for a, b in zip(rows["own"], rows["other"]):
-                own, other = np.frombuffer(a, "u8"), np.frombuffer(b, "u8")
-                shared = len(np.intersect1d(own, other, assume_unique=True))
-                kept.append(100 * shared >= percent * (len(own) + len(other) - shared))
-            yield rows.loc[kept, ["low", "high"]]
-
     own, other = (needed.select(F.col("row").alias(side), F.col("shingles").alias(name)) for side, name in (("low", "own"), ("high", "other")))
-    return pairs.join(own, "low").join(other, "high").mapInPandas(compare, "low long, high long")
+    both = pairs.join(own, "low").join(other, "high")
+    shared = F.size(F.array_intersect("own", "other"))
+    return both.where(100 * shared >= percent * (F.size("own") + F.size("other") - shared)).select("low", "high")
 
 
 def _divided_bands(members: DataFrame) -> DataFrame:
