@@ -19,6 +19,8 @@ from corpuslens.functions.columns import (
     space_word_count,
     text_fingerprint,
 )
+from corpuslens.functions.lexicons import Lexicons
+from corpuslens.operators.enrich import TOKEN_SOURCES, with_tokens
 from corpuslens.sources.tables import domain_exact_rows, domain_prefix_rows, with_domain_key
 
 TEXT_COLUMNS = ("title", "summary")
@@ -89,18 +91,24 @@ def avg_authors_per_month(papers: DataFrame, domain: str = "hep-ex") -> DataFram
 
 
 def column_measures_per_month(papers: DataFrame, domain: str = "hep-ex", value_column: str = "primary_category",
-                              list_column: str = "categories") -> DataFrame:
+                              list_column: str = "categories", lex: Lexicons | None = None) -> DataFrame:
     """Distinct values of any column and mean length of any list column, per month of a domain family.
 
     Nulls aren't counted as values. Lengths are over distinct (id, date, list)
-    triples; an empty list counts 0 and a null list is left out.
+    triples; an empty list counts 0 and a null list is left out. ``list_column`` may be
+    'cleaned_title' or 'cleaned_summary', which are computed with the stop words of
+    ``lex`` unless the rows already have them.
     """
-    kinds = {f.name: f.dataType.typeName() for f in papers.schema.fields}
-    if kinds.get(value_column, "array") == "array":
+    rows = domain_prefix_rows(papers, domain).withColumn("month", month_key("submission_date"))
+    if list_column in TOKEN_SOURCES and list_column not in papers.columns:
+        if lex is None:
+            raise ValueError(f"{list_column!r} needs a lexicon of stop words")
+        rows = with_tokens(rows, list_column, lex)
+    kinds = {f.name: f.dataType.typeName() for f in papers.schema.fields} | {list_column: dict(rows.dtypes).get(list_column, "")}
+    if kinds.get(value_column, "array").startswith("array"):
         raise ValueError(f"{value_column!r} is no column of single values")
-    if kinds.get(list_column) != "array":
+    if not kinds[list_column].startswith("array"):
         raise ValueError(f"{list_column!r} is no list column")
-    rows = domain_prefix_rows(papers, domain).withColumn("month", month_key("submission_date"))
     values = rows.groupBy("month").agg(F.count_distinct(value_column).alias("distinct_values"))
     lists = rows.select("month", "id", "submission_date", list_fingerprint(list_column).alias("fp"),
                         list_length(list_column).alias("n")).distinct()

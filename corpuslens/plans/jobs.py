@@ -110,20 +110,15 @@ def harvest_raw_slices(requests: DataFrame, entries: DataFrame, out_dir: str) ->
     Writes three datasets under ``out_dir``: ``slices`` (partitioned by
     domain_key and year, dynamic overwrite, so a rerun rewrites the same slices
     and other domains stay), ``rejects`` and ``window_counts``. Entries are
-    parsed once (persisted while the three writes run). Returns the slices as
-    read back.
+    parsed once for the three writes. Returns the slices as read back.
     """
     from corpuslens.sources.feed import parse_entries, rejected_entries
 
     spark = requests.sparkSession
-    parsed = parse_entries(entries).persist()
-    try:
-        storage.write_raw_slices(harvest.harvest_slices(requests, entries, parsed=parsed), f"{out_dir}/slices")
-        rejected_entries(parsed).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-        harvest.harvest_window_counts(requests, entries, parsed).write.mode("overwrite").parquet(
-            f"{out_dir}/window_counts")
-    finally:
-        parsed.unpersist()
+    parsed = parse_entries(entries, stage=True)
+    storage.write_raw_slices(harvest.harvest_slices(requests, entries, parsed=parsed), f"{out_dir}/slices")
+    rejected_entries(parsed).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    harvest.harvest_window_counts(requests, entries, parsed).write.mode("overwrite").parquet(f"{out_dir}/window_counts")
     return read_slices(spark, f"{out_dir}/slices")
 
 
@@ -132,8 +127,8 @@ def read_slices(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SLICE_SCHEMA).parquet(path).select(*harvest.SLICE_COLUMNS)
 
 
-def incremental_harvest(requests: DataFrame, entries: DataFrame, stored: DataFrame, out_dir: str | None = None
-                        ) -> DataFrame:
+def incremental_harvest(requests: DataFrame, entries: DataFrame, stored: DataFrame, out_dir: str | None = None,
+                        parsed: DataFrame | None = None) -> DataFrame:
     """Harvest only slices not yet stored, plus the stored slices a refresh request covers.
 
     ``stored`` holds the store's rows (with ``harvest_domain``). Stored slices
@@ -141,7 +136,8 @@ def incremental_harvest(requests: DataFrame, entries: DataFrame, stored: DataFra
     slices are left alone unless a request with refresh true has a window in
     them, in which case they are harvested again and replaced whole. With
     ``out_dir`` the output is written there partitioned by domain_key and year
-    (dynamic overwrite, so a restart neither loses nor doubles rows).
+    (dynamic overwrite, so a restart neither loses nor doubles rows). ``parsed`` is
+    as in :func:`corpuslens.sources.harvest.harvest_slices`.
     """
     have = stored.select(domain_key("harvest_domain").alias("domain_key"),
                          F.year("submission_date").cast("int").alias("year")).distinct()
@@ -153,10 +149,10 @@ def incremental_harvest(requests: DataFrame, entries: DataFrame, stored: DataFra
         .join(have, ["domain_key", "year"], "left_semi")
     )
     settled = have.join(refreshed, ["domain_key", "year"], "left_anti")
-    out = harvest.harvest_slices(requests, entries, skip=settled)
+    out = harvest.harvest_slices(requests, entries, parsed=parsed, skip=settled)
     if out_dir is not None:
         storage.write_raw_slices(out, out_dir)
-        return read_slices(requests.sparkSession, out_dir)
+        return tables.read_stored(requests.sparkSession, out_dir, SLICE_SCHEMA).select(*harvest.SLICE_COLUMNS)
     return out
 
 

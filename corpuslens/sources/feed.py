@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpuslens.session import staged
+
 # Declared schema of one <entry>: element texts, author names, category terms.
 ENTRY_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("published", T.StringType()),
     T.StructField("title", T.StringType()),
     T.StructField("summary", T.StringType()),
-    T.StructField("author", T.ArrayType(T.StructType([T.StructField("name", T.StringType())]))),
+    T.StructField("author", T.ArrayType(T.StructType([T.StructField("name", T.ArrayType(T.StringType()))]))),
     T.StructField("primary_category", T.StructType([T.StructField("_term", T.StringType())])),
     T.StructField("category", T.ArrayType(T.StructType([T.StructField("_term", T.StringType())]))),
     T.StructField("_corrupt_record", T.StringType()),
@@ -43,31 +45,45 @@ REJECT_COLUMNS = ["entry_seq", "request_id", "landed_at", "reason", "entry_xml"]
 
 
 # A text is parsed inside an element of its own, which shows whether it is one
-# element or several, and whether other text stands beside it.
+# element or several, and whether other text stands beside it. Elements that are
+# not named entry are only counted.
 _WRAPPED_SCHEMA = T.StructType([
     T.StructField("entry", T.ArrayType(T.StructType([f for f in ENTRY_SCHEMA.fields if f.name != "_corrupt_record"]))),
+    T.StructField("xs_any", T.ArrayType(T.StringType())),
     T.StructField("_VALUE", T.StringType()),
     T.StructField("_corrupt_record", T.StringType()),
 ])
 
 
 def _wrapped(xml: Column) -> Column:
-    return F.from_xml(F.concat(F.lit("<landed>"), xml, F.lit("</landed>")), _WRAPPED_SCHEMA, XML_OPTIONS)
+    # Named by a hash of the text, which therefore can't close the element itself.
+    name = F.concat(F.lit("landed-"), F.sha2(xml, 256))
+    return F.from_xml(F.concat(F.lit("<"), name, F.lit(">"), xml, F.lit("</"), name, F.lit(">")), _WRAPPED_SCHEMA, XML_OPTIONS)
 
 
-def parse_entries(entries: DataFrame) -> DataFrame:
+def parse_entries(entries: DataFrame, stage: bool = False) -> DataFrame:
     """Landed entries with their parse: ``e`` (the parsed struct), ``reason`` and ``published_date``.
 
-    reason is 'malformed' when the XML is not one well-formed element,
+    reason is 'malformed' when the XML is not one well-formed element of any name,
     'missing_published' when published is absent or empty, and 'bad_timestamp'
     when it is not a valid UTC instant of the form yyyy-MM-ddTHH:mm:ssZ. The
     submission date is the date part of that UTC instant, whatever the session
-    time zone.
+    time zone. With ``stage`` the parse is stored on shared storage first: a job
+    that reads it more than once then parses each entry once.
     """
-    parsed = entries.withColumn("w", _wrapped(F.col("entry_xml")))
+    # Exploding a list of one keeps Spark from repeating the parse for each field that is read.
+    parsed = entries.select("*", F.explode(F.array(_wrapped(F.col("entry_xml")))).alias("w"))
+    if stage:
+        parsed = staged(parsed, "parsed-entries")
     beside = F.coalesce(F.trim(F.translate("w._VALUE", "\n\r\t", "   ")), F.lit(""))
-    single = F.col("w._corrupt_record").isNull() & (F.size("w.entry") == 1) & (beside == "")
-    parsed = parsed.withColumn("single", F.coalesce(single, F.lit(False))).withColumn("e", F.try_element_at("w.entry", F.lit(1)))
+    named, others = (F.coalesce(F.size(f"w.{c}"), F.lit(0)) for c in ("entry", "xs_any"))
+    named, others = F.greatest(named, F.lit(0)), F.greatest(others, F.lit(0))
+    single = F.col("w._corrupt_record").isNull() & (named + others == 1) & (beside == "")
+    own = [f for f in ENTRY_SCHEMA.fields if f.name != "_corrupt_record"]
+    other = F.from_xml("entry_xml", T.StructType(own), XML_OPTIONS)
+    parsed = parsed.withColumn("single", F.coalesce(single, F.lit(False))).withColumn(
+        "e", F.when(named > 0, F.try_element_at("w.entry", F.lit(1))).when(others > 0, other)
+    )
     return _with_reason(parsed.drop("w"), F.col("e"), ~F.col("single")).drop("single")
 
 
@@ -106,15 +122,15 @@ def read_feed_files(spark, path: str, query_domain: str | None = None) -> tuple[
 
 def accepted_papers(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Raw paper rows of the accepted entries of :func:`parse_entries` (plus ``extra`` columns)."""
-    e = F.col("e")
+    e, no_names = F.col("e"), F.array().cast("array<string>")
     return parsed.where(F.col("reason").isNull()).select(
         "entry_seq",
         e.getField("title").alias("title"),
         e.getField("summary").alias("summary"),
         F.col("published_date").alias("submission_date"),
         e.getField("id").alias("id"),
-        F.coalesce(F.transform(e.getField("author"), lambda a: a.getField("name")),
-                   F.array().cast("array<string>")).alias("author"),
+        F.coalesce(F.flatten(F.transform(e.getField("author"), lambda a: F.coalesce(a.getField("name"), no_names))),
+                   no_names).alias("author"),
         e.getField("primary_category").getField("_term").alias("primary_category"),
         F.coalesce(F.transform(e.getField("category"), lambda c: c.getField("_term")),
                    F.array().cast("array<string>")).alias("categories"),

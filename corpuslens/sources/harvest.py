@@ -84,7 +84,7 @@ def window_entries(requests: DataFrame, entries: DataFrame, parsed: DataFrame |
     domain_windows = windows.select(F.col("domain").alias("query_domain"), "domain_key", "window_start").distinct()
     caps = window_caps(windows).select("domain_key", "window_start", "cap")
     if parsed is None:
-        papers = accepted_papers(parse_entries(first_landings(entries)))
+        papers = accepted_papers(parse_entries(first_landings(entries), stage=True))
     else:
         firsts = first_landings(entries).select("entry_seq")
         papers = accepted_papers(parsed).join(firsts, "entry_seq", "left_semi")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,7 +53,11 @@ def test_csv_keeps_spaces_at_the_ends_of_text(spark, sf001):
         (f"\n{GOOD}\n", None),
         (GOOD.replace("</entry>", "</entry >"), None),
         (GOOD.replace("<entry>", '<a:entry xmlns:a="u">').replace("</entry>", "</a:entry>"), None),
+        (GOOD.replace("entry>", "item>"), None),
         (GOOD + GOOD, "malformed"),
+        (GOOD + "<x/>", "malformed"),
+        ("<x/>" + GOOD, "malformed"),
+        (GOOD + "</landed><landed>", "malformed"),
         (GOOD + " more", "malformed"),
         (GOOD[:40], "malformed"),
         ("", "malformed"),
@@ -63,6 +68,16 @@ def test_an_entry_is_one_well_formed_element(spark, xml, reason):
     assert feed.parse_entries(entries).first()["reason"] == reason
 
 
+def test_every_author_name_counts_in_document_order(spark):
+    # Made up for the test: two names in one author, an author without a name.
+    names = "<author><name>A</name><name>B</name></author><author><x/></author><author><name>C</name></author>"
+    xml = [GOOD.replace("</entry>", names + "</entry>"), GOOD.replace("</entry>", names + "</entry>").replace("entry>", "item>"), GOOD]
+    columns = "entry_seq long, entry_xml string, query_domain string, landed_at timestamp"
+    entries = spark.createDataFrame([(i, x, "cs.AI", None) for i, x in enumerate(xml)], columns)
+    found = {r["entry_seq"]: r["author"] for r in feed.feed_to_papers(entries).collect()}
+    assert found == {0: ["A", "B", "C"], 1: ["A", "B", "C"], 2: []}
+
+
 def test_column_measures_agree_with_the_single_measures(spark, sf001):
     papers = tables.scan_fixed_schema(spark, tables.table_path(sf001, "papers"))
     both = metrics.column_measures_per_month(papers, "hep-ex", "id", "author").collect()
@@ -72,6 +87,18 @@ def test_column_measures_agree_with_the_single_measures(spark, sf001):
     assert {r["month"]: r["avg_length"] for r in both} == pytest.approx(authors)
 
 
+def test_column_measures_take_cleaned_lists(spark):
+    rows = [("a", "The great Higgs boson", date(2020, 1, 5)), ("a", "The great Higgs boson", date(2020, 1, 5)), ("b", None, date(2020, 1, 9)),
+            ("c", "boson", date(2020, 2, 1))]
+    papers = spark.createDataFrame([(t, d, i, "hep-ex") for i, t, d in rows], "title string, submission_date date, id string, harvest_domain string")
+    lex = Lexicons(stop_words=frozenset({"the"}))
+    found = metrics.column_measures_per_month(papers, "hep-ex", "id", "cleaned_title", lex).collect()
+    assert [tuple(r) for r in found] == [("2020-01", 2, 1.5), ("2020-02", 1, 1.0)]
+    for columns in (("id", "title"), ("id", "missing"), ("cleaned_title", "cleaned_title")):
+        with pytest.raises(ValueError):
+            metrics.column_measures_per_month(papers, "hep-ex", *columns, lex)
+
+
 def test_surges_and_spread_on_a_small_store(spark):
     surges = {r["term"]: r for r in emergence.term_surges(edge_papers(spark), LEX, "hep-ex").collect()}
     # 2012 has three papers and no year before it; 2013 has one.
