@@ -26,8 +26,10 @@ from corpuslens.llm.staging import stored
 BANDS, BAND_HASHES = 40, 6
 #: Hashes that are compared at once, and the chance of giving up a pair that is alike enough.
 BATCH, MISS = 40, 1e-6
-_KNOWN_WORDS = 1 << 20
-_BLOCK = 1 << 12
+_KNOWN_WORDS = 1 << 17
+_BLOCK = 1 << 10
+#: Documents that a task holds the results of at once.
+_DOCUMENTS = 512
 
 
 class _WordHashes(dict):
@@ -82,7 +84,7 @@ def shingle_sets(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, row = _WordHashes(), TaskContext.get().partitionId() << 40
-        for rows in batches:
+        for rows in (batch.iloc[at : at + _DOCUMENTS] for batch in batches for at in range(0, len(batch), _DOCUMENTS)):
             out = []
             for text in rows["text"]:
                 shingles = shingle_hashes(text, shingle_words, known)
@@ -92,9 +94,9 @@ def shingle_sets(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
                     out.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), shingles.view("i8"), least.astype("u2").tobytes(), bands))
                 else:
                     out.append((0, None, None, None, None))
-                row += 1
             found = pd.DataFrame(out, columns=["n_shingles", "digest", "shingles", "signature", "bands"])
-            yield found.assign(row=np.arange(row - len(rows), row), doc_id=rows["doc_id"].array)
+            yield found.assign(row=np.arange(row, row + len(rows)), doc_id=rows["doc_id"].array)
+            row += len(rows)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = f"n_shingles long, digest binary, shingles array<long>, signature binary, bands array<long>, row long, doc_id {kind}"
