@@ -17,6 +17,7 @@ from corpuslens.functions.lexicons import Lexicons
 from corpuslens.functions.text import with_sentiment
 from corpuslens.operators import enrich, metrics, terms, trend
 from corpuslens.plans import reports
+from corpuslens.session import new_run_dir
 from corpuslens.sources import tables
 
 
@@ -385,3 +386,12 @@ def term_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     from corpuslens.operators.emergence import term_correlation as correlation
 
     return correlation(_papers(spark, base_dir), _stop(spark, base_dir), "hep-ex")
+
+
+def term_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Papers per domain, year and title term, from a newly built index."""
+    from corpuslens.operators.term_index import TermIndex
+
+    index = TermIndex(spark, new_run_dir(spark, "term-index"))
+    index.refresh(_papers(spark, base_dir), _stop(spark, base_dir))
+    return index.counts()
