@@ -287,19 +287,24 @@ def term_trend_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return trend.term_trend_fit(rows, reports.DEFAULT_WORDS, "word")
 
 
-def trend_fits_all_domains(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Trend lines of all four monthly metrics for every exact domain, in one job."""
+def monthly_series_all_domains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All four monthly metrics of every exact domain, one row per domain, month and metric."""
     overview = metrics.domain_monthly_overview(_papers(spark, base_dir))
-    long = overview.select(
-        "domain_key", month_start_day("month").alias("x"),
+    return overview.select(
+        "domain_key", "month", month_start_day("month").alias("x"),
         F.explode(F.array(
             F.struct(F.lit("papers").alias("metric"), F.col("papers").cast("double").alias("value")),
             F.struct(F.lit("avg_title_words").alias("metric"), F.col("avg_title_words").alias("value")),
             F.struct(F.lit("avg_summary_words").alias("metric"), F.col("avg_summary_words").alias("value")),
             F.struct(F.lit("avg_authors").alias("metric"), F.col("avg_authors").alias("value")),
         )).alias("m"),
-    ).select("domain_key", "x", "m.metric", "m.value")
-    return trend.trend_fit(long, "x", "value", ["domain_key", "metric"]).orderBy("domain_key", "metric")
+    ).select("domain_key", "month", "x", "m.metric", "m.value")
+
+
+def trend_fits_all_domains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trend lines of all four monthly metrics for every exact domain, in one job."""
+    series = monthly_series_all_domains(spark, base_dir)
+    return trend.trend_fit(series, "x", "value", ["domain_key", "metric"]).orderBy("domain_key", "metric")
 
 
 # Reports ---------------------------------------------------------------------------
