@@ -7,6 +7,7 @@ expressions for cleaning and scoring, and one parallel partitioned write.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from corpuslens.functions import text as tx
 from corpuslens.functions.columns import domain_key, domain_key_value
 from corpuslens.functions.lexicons import Lexicons
+from corpuslens.operators.dataset import paper_records
 from corpuslens.session import new_run_dir
-from corpuslens.sources import harvest, storage, tables
+from corpuslens.sources import harvest, releases, storage, tables
 from corpuslens.sources.tables import ENRICHED_COLUMNS, ENRICHED_SCHEMA, RAW_COLUMNS
 
 
@@ -63,6 +65,17 @@ def load_domains(spark: SparkSession, store_root: str, domains, start_year: int,
     return read_enriched_table(spark, table)
 
 
+def enrich_and_publish(papers: DataFrame, lex: Lexicons, name: str, domains: Sequence[str], cleaner: str = "tokens") -> DataFrame:
+    """Like :func:`enrich_and_load` for some domains, but readers of ``name`` never see a domain half replaced.
+
+    The rows are written beside the old ones and shown all at once. A load that is stopped
+    at any point leaves the old rows readable.
+    """
+    keys = [domain_key_value(d) for d in domains]
+    rows = papers.where(domain_key("harvest_domain").isin(keys))
+    return releases.publish_domains(enrich(rows, lex, cleaner), name, keys).select(*ENRICHED_COLUMNS)
+
+
 def read_enriched_table(spark: SparkSession, table: str) -> DataFrame:
     """The enriched catalog table with its columns in the enriched order."""
     return spark.table(table).select(*ENRICHED_COLUMNS)
@@ -348,3 +361,8 @@ def run_stream_enrich_and_load(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream-enrich")
     lex = _inputs(spark, base_dir, "stop_words", "sentiment_lexicon")
     return feeds.stream_enrich_and_load(spark, f"{base_dir}/{FEED_TABLE}", lex, out, ck)
+
+
+def run_publish_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per stored paper, published as a new data set."""
+    return releases.publish(paper_records(_papers(spark, base_dir)), new_table_name("dataset"), ["paper_id"])
