@@ -24,15 +24,23 @@ from corpuslens.llm.url_filter import url_host
 
 #: A node is cut when its importance is below this value, on a scale from 0 to 1.
 LEAST_IMPORTANCE = 0.2
-#: Different pages that must show a node before it can count as part of a template.
-LEAST_PAGES = 10
+#: Pages that a node is judged as if it had besides its own, each with other contents. Few pages are thus weak
+#: evidence: outside a marked article, three pages that all show the same are enough, inside it takes eight.
+UNSEEN_PAGES, UNSEEN_PAGES_IN_MAIN = 1, 6
 #: Weight of contents, as against form, in a node's importance.
 CONTENT_WEIGHT = 0.9
 
+# Attributes are read as browsers do: a quote opens a value only right after the equals sign.
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)|'([^']*)|([^\s"'>][^\s>]*+))?+['"]?+)?+""", re.A)
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S
+    r"""
+    <!--(?:-?>|.*?(?:--!?>|\Z))
+    |<(/?)([a-zA-Z][^\s/>]*+)
+     ((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s"'>][^\s>]*+)?+)?+)*+)(?:>|\Z)
+    |<[!?/][^>]*+(?:>|\Z)
+    """,
+    re.S | re.A | re.X,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|(\bhidden\b)""")
 _WORDS = re.compile(r"[a-z]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -44,7 +52,7 @@ _BLOCKS = frozenset(
 )
 #: Elements that never hold a page's main text.
 _ASIDE_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script search select style "
+    "aside audio button canvas datalist dialog footer head iframe menu nav noscript object script search select style "
     "svg template textarea title video".split()
 )
 #: Words in class names, ids and roles that mark such parts.
@@ -55,7 +63,14 @@ _ASIDE_NAMES = frozenset(
     "sponsor sponsored subscribe toolbar widget".split()
 )
 _HEADER_NAMES = frozenset({"header", "masthead", "topbar"})
-_COMMENT_NAMES = frozenset({"comment", "comments", "reply", "replies"})
+_COMMENT_NAMES = frozenset({"comment", "comments", "disqus", "replies", "reply", "respond"})
+#: Words that may stand beside them in one name, as in "main-menu" or "related-posts". Any other word gives
+#: the name another meaning, as in "related-work", "search-results" or "has-sidebar".
+_PART_NAMES = frozenset(
+    "area article articles bar block bottom box button buttons container content desktop fixed global group header icons info "
+    "inner item items js left link links list main mobile outer page panel post posts primary right row secondary section "
+    "site slot sticky thread top unit wrap wrapper".split()
+)
 # An opening tag ends open elements of these kinds, up to the nearest of the second kinds.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -63,45 +78,63 @@ _ENDS = {
 }
 
 
+@dataclass
+class _Part:
+    """An element whose name marks it as beside the main text, though it may turn out to hold the page's contents."""
+
+    length: int = 0
+    has_title: bool = False
+
+
 @dataclass
 class _Element:
     tag: str
     path: str
-    aside: bool = False
+    gone: bool = False
     main: bool = False
+    wrapped: bool = False
+    parts: tuple[_Part, ...] = ()
     form: list[str] = field(default_factory=list)
 
 
+@dataclass
+class Block:
+    """A piece of text without a break."""
+
+    path: str
+    text: str
+    aside: bool  # marked as a menu, notice, form or the like
+    main: bool  # inside an article or main part
+    wrapped: bool  # that part stands inside an element marked as aside
+
+
 @dataclass
 class Page:
     """Text blocks in page order, and the form of each element."""
 
-    blocks: list[tuple[str, str, bool, bool]]  # path, text, marked as aside, inside the main part
+    blocks: list[Block]
     forms: list[tuple[str, str]]  # path, its children's labels without repeats
 
 
 def _attributes(text: str) -> dict[str, str]:
-    return {(m[1] or m[5]).lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(text)} if text.strip("/ ") else {}
+    found: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(text):
+        found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
+    return found
 
 
-def _is_aside(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
-    if tag in _ASIDE_TAGS or "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
+def _marks(attributes: dict[str, str]) -> set[str]:
+    """The words of those class names, ids and roles that say nothing but which part of a page this is."""
     names = f"{attributes.get('class', '')} {attributes.get('id', '')} {attributes.get('role', '')}".lower()
-    if tag in ("article", "main"):
-        return bool(_COMMENT_NAMES & set(names.split()))
-    if tag == "header" and not in_main:
-        return True
-    if not names.strip() or tag in ("html", "body"):
-        return False
-    words = {w for name in names.split() if not name.startswith(("no-", "has-", "with-", "without-")) for w in _WORDS.findall(name)}
-    return bool(words & _ASIDE_NAMES) or (not in_main and bool(words & _HEADER_NAMES))
+    known = _ASIDE_NAMES | _HEADER_NAMES | _COMMENT_NAMES | _PART_NAMES
+    return {w for words in map(_WORDS.findall, names.split()) if known.issuperset(words) for w in words}
 
 
 def read_page(source: str | None) -> Page:
     """Split a page into text blocks; a null page has none."""
     source = source or ""
     page = Page([], [])
+    found_blocks: list[tuple[Block, tuple[_Part, ...]]] = []
     stack = [_Element("", "")]
     pieces: list[str] = []
 
@@ -109,8 +142,11 @@ def read_page(source: str | None) -> Page:
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text:
-            block = next(e for e in reversed(stack) if e.tag in _BLOCKS or not e.tag)
-            page.blocks.append((block.path, text, stack[-1].aside, stack[-1].main))
+            block, inside = next(e for e in reversed(stack) if e.tag in _BLOCKS or not e.tag), stack[-1]
+            found_blocks.append((Block(block.path, text, inside.gone, inside.main, inside.wrapped), inside.parts))
+            for part in inside.parts if not inside.gone else ():
+                part.length += len(text)
+                part.has_title |= block.tag == "h1"
 
     def close(to: int) -> None:
         while len(stack) > to:
@@ -161,11 +197,26 @@ def read_page(source: str | None) -> Page:
         label = ".".join([tag, *re.sub(r"\d+", "0", attributes.get("class", "")).lower().split()])
         if not parent.form or parent.form[-1] != label:
             parent.form.append(label)
-        main = parent.main or tag in ("article", "main") or attributes.get("role") == "main"
-        aside = parent.aside or _is_aside(tag, attributes, parent.main)
-        stack.append(_Element(tag, f"{parent.path}/{label}" if tag in _BLOCKS else parent.path, aside, main))
+        marks = _marks(attributes) if tag not in ("html", "body") else set()
+        comments = bool(marks & _COMMENT_NAMES)
+        gone = (
+            parent.gone or comments or tag in _ASIDE_TAGS or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+            or (tag == "header" and not parent.main)
+        )
+        element = _Element(tag, f"{parent.path}/{label}" if tag in _BLOCKS else parent.path, gone, parent.main, parent.wrapped, parent.parts)
+        if tag in ("article", "main") or attributes.get("role") == "main":
+            if not parent.main:
+                element.main, element.wrapped, element.parts = True, bool(parent.parts), ()
+        elif tag == "form" or marks & _ASIDE_NAMES or (not parent.main and marks & _HEADER_NAMES):
+            element.parts = (*parent.parts, _Part())
+        stack.append(element)
     flush()
     close(1)
+    # A part with the page's title and most of its text is its contents, whatever its name.
+    half = sum(len(block.text) for block, _ in found_blocks if not block.aside) / 2
+    for block, parts in found_blocks:
+        block.aside |= any(not part.has_title or part.length <= half for part in parts)
+        page.blocks.append(block)
     return page
 
 
@@ -175,9 +226,9 @@ def _number(text: str) -> int:
 
 def main_text(page: Page, template: set[int]) -> str:
     """The blocks that belong to the page itself, one per line."""
-    kept = [(text, main) for path, text, aside, main in page.blocks if not aside and _number(path) not in template]
-    inside = [text for text, main in kept if main]
-    return "\n".join(inside or [text for text, _ in kept])
+    kept = [b for b in page.blocks if not b.aside and _number(b.path) not in template]
+    main = [b for b in kept if b.main]
+    return "\n".join(b.text for b in [b for b in main if not b.wrapped] or main or kept)
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
@@ -187,6 +238,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     arrangements that a node's children take. Contents count by how unevenly each
     text is spread over the pages: 0 if all pages show it, 1 if only one does.
     Pages with the same text count once, and a node on one page has importance 1.
+    On few pages, equal contents may be chance and count less.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,25 +246,26 @@ def style_tree(pages: DataFrame) -> DataFrame:
             out = []
             for host, source in zip(rows["host"], rows["html"]):
                 page = read_page(source)
-                own = _number("\n".join(text for _, text, aside, _ in page.blocks if not aside))
-                marks = {(_number(path), True, _number(text)) for path, text, _, _ in page.blocks}
-                texts = {node for node, _, _ in marks}
-                marks |= {(node, False, _number(form)) for path, form in page.forms if (node := _number(path)) in texts}
+                own = _number("\n".join(b.text for b in page.blocks if not b.aside))
+                main = {_number(b.path): b.main for b in page.blocks}
+                marks = {(_number(b.path), b.main, True, _number(b.text)) for b in page.blocks}
+                marks |= {(node, main[node], False, _number(form)) for path, form in page.forms if (node := _number(path)) in main}
                 out += [(host, own, *mark) for mark in marks]
-            yield pd.DataFrame(out, columns=["host", "page", "node", "content", "feature"])
+            yield pd.DataFrame(out, columns=["host", "page", "node", "main", "content", "feature"])
 
-    marks = pages.select("host", "html").mapInPandas(read, "host string, page long, node long, content boolean, feature long")
+    marks = pages.select("host", "html").mapInPandas(read, "host string, page long, node long, main boolean, content boolean, feature long")
     marks = stored(marks.distinct(), "page-marks")
-    counted = marks.groupBy("host", "node", "content", "feature").agg(F.count("*").alias("n"))
+    counted = marks.groupBy("host", "node", "content", "feature").agg(F.count("*").alias("n"), F.max("main").alias("main"))
     shown = marks.select("host", "node", "page").distinct().groupBy("host", "node").agg(F.count("*").alias("pages"))
     totals = counted.groupBy("host", "node").agg(
+        F.max("main").alias("main"),
         F.avg(F.when(F.col("content"), F.log("n"))).alias("spread"),
         F.sum(F.when(~F.col("content"), F.col("n"))).alias("forms"),
         F.sum(F.when(~F.col("content"), F.col("n") * F.log("n"))).alias("form_logs"),
     )
-    scale = F.log("pages")
-    content = 1 - F.coalesce("spread", F.lit(0.0)) / scale
-    form = F.coalesce((F.log("forms") - F.col("form_logs") / F.col("forms")) / scale, F.lit(0.0))
+    unseen = F.when(F.col("main"), UNSEEN_PAGES_IN_MAIN).otherwise(UNSEEN_PAGES)
+    content = 1 - F.coalesce("spread", F.lit(0.0)) / F.log(F.col("pages") + unseen)
+    form = F.coalesce((F.log("forms") - F.col("form_logs") / F.col("forms")) / F.log("pages"), F.lit(0.0))
     importance = F.when(F.col("pages") > 1, CONTENT_WEIGHT * content + (1 - CONTENT_WEIGHT) * F.least(form, F.lit(1.0)))
     return totals.join(shown, ["host", "node"]).select("host", "node", "pages", F.coalesce(importance, F.lit(1.0)).alias("importance"))
 
@@ -227,7 +280,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     templates = stored(
         style_tree(pages.select(url_host("url").alias("host"), "html"))
-        .where((F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES))
+        .where(F.col("importance") < LEAST_IMPORTANCE)
         .groupBy("host")
         .agg(F.collect_set("node").alias("_template"))
         .withColumnRenamed("host", "_host"),
