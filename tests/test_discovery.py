@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from corpuslens.functions.lexicons import Lexicons
+from corpuslens.operators.authors import author_profiles
 from corpuslens.operators.bursts import term_bursts
 from corpuslens.operators.phrases import frequent_phrases
 from corpuslens.operators.turning_points import piece_starts, trend_breaks
@@ -130,3 +131,17 @@ def test_known_breaks_are_found(spark):
     assert got["bent", 1]["slope"] > 0 > got["bent", 2]["slope"]
     assert tuple(got["one", 1])[2:] == ("2000-01", "2000-01", 1, None, None)
     assert got["line", 1]["slope"] == pytest.approx(0.1) and got["few", 1]["points"] == 23
+
+
+def test_author_profiles(spark):
+    D = datetime.date
+    crowd = [f"C{i}" for i in range(3000)]
+    rows = [("p1", D(2020, 1, 1), "a", [" Ann\n", "Bo", "Bo", None, " "]), ("p1", D(2019, 1, 1), "b", ["Ann", "Cy"]), ("p2", D(2021, 1, 1), "a", ["Bo"]),
+            ("p3", D(2021, 1, 1), "c", None), ("p4", D(2022, 1, 1), "c", ["Dee", *crowd])]
+    table = spark.createDataFrame([(None, None, d, i, a, c, [], "x") for i, d, c, a in rows + rows[:1]], STORED_SCHEMA)
+    got = {r["author"]: tuple(r)[1:] for r in author_profiles(table).collect()}
+    assert len(got) == 3004
+    assert got["Ann"] == (1, D(2019, 1, 1), D(2020, 1, 1), 2, 2)
+    assert got["Bo"] == (2, D(2020, 1, 1), D(2021, 1, 1), 1, 2)
+    assert got["Cy"] == (1, D(2019, 1, 1), D(2019, 1, 1), 1, 2)
+    assert got["Dee"][:4] == (1, D(2022, 1, 1), D(2022, 1, 1), 1) and got["Dee"][4] == pytest.approx(3000, rel=0.05)
