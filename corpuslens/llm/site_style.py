@@ -42,6 +42,7 @@ _MARKUP = re.compile(
     re.S | re.A | re.X,
 )
 _WORDS = re.compile(r"[a-z]+")
+_HEADING = re.compile(r"/h[1-6][^/]*\Z")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript xmp iframe noembed noframes".split())
@@ -225,8 +226,8 @@ def _number(text: str) -> int:
 
 
 def main_text(page: Page, template: set[int]) -> str:
-    """The blocks that belong to the page itself, one per line."""
-    kept = [b for b in page.blocks if not b.aside and _number(b.path) not in template]
+    """The blocks that belong to the page itself, one per line. Headings of a marked article always do."""
+    kept = [b for b in page.blocks if not b.aside and (b.main and _HEADING.search(b.path) or _number(b.path) not in template)]
     main = [b for b in kept if b.main]
     return "\n".join(b.text for b in [b for b in main if not b.wrapped] or main or kept)
 
@@ -237,7 +238,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     ``pages`` has ``host`` and ``html``. Form counts by the entropy of the
     arrangements that a node's children take. Contents count by how unevenly each
     text is spread over the pages: 0 if all pages show it, 1 if only one does.
-    Pages with the same text count once, and a node on one page has importance 1.
+    Pages with the same main text count once, and a node on one page has importance 1.
     On few pages, equal contents may be chance and count less.
     """
 
@@ -246,7 +247,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
             out = []
             for host, source in zip(rows["host"], rows["html"]):
                 page = read_page(source)
-                own = _number("\n".join(b.text for b in page.blocks if not b.aside))
+                own = _number(main_text(page, set()))
                 main = {_number(b.path): b.main for b in page.blocks}
                 marks = {(_number(b.path), b.main, True, _number(b.text)) for b in page.blocks}
                 marks |= {(node, main[node], False, _number(form)) for path, form in page.forms if (node := _number(path)) in main}

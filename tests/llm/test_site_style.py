@@ -54,7 +54,7 @@ def pages_of(host, n, rng):
 
 
 def brute_force_tree(sources):
-    pages = {"\n".join(b.text for b in page.blocks if not b.aside): page for page in map(site_style.read_page, sources)}
+    pages = {site_style.main_text(page, set()): page for page in map(site_style.read_page, sources)}
     texts, forms, shown = defaultdict(Counter), defaultdict(Counter), Counter()
     for page in pages.values():
         nodes = {b.path for b in page.blocks}
@@ -84,3 +84,11 @@ def test_the_tree_finds_unnamed_menus_on_small_and_large_hosts(spark):
     for host in ("one", "three", "many"):
         got = {r["node"]: r["importance"] for r in tree.where(tree.host == host).collect()}
         assert got == pytest.approx(brute_force_tree([s for h, s, _ in made if h == host]))
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    edited = [STORY.replace("Second", f"Second, edited {i},") for i in range(12)]
+    rows = [(i, "http://copies/", f"<div>Offer {i}</div>{STORY}") for i in range(12)]
+    rows += [(100 + i, "http://edited/", source) for i, source in enumerate(edited)]
+    found = {r["page_id"]: r["_text"] for r in site_style.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert all(found[i] == TEXT and found[100 + i] == text_of(edited[i]) for i in range(12))
