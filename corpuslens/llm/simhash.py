@@ -93,7 +93,8 @@ def near_pairs(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     probes = prints.select(
         F.explode(F.array(*exact, *changed)).alias("chain"), F.col("print").alias("other"), F.col("id").alias("other_id")
     )
-    found = index.join(probes, "chain").where("print < other")
+    # Spark judges the probes by the size of ``prints``, some 70 times too small, and would broadcast them.
+    found = index.join(probes.hint("merge"), "chain").where("print < other")
 
     apart = F.col("print").bitwiseXOR(F.col("other"))
     first = F.lit(None).cast("int")

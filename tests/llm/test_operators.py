@@ -64,6 +64,12 @@ def test_every_pair_of_near_fingerprints_is_found_once(spark, bits):
     assert len(found) == len(set(found)) and set(found) == want
 
 
+def test_probes_for_near_fingerprints_are_not_broadcast(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("print"), "id")
+    plan = simhash.near_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fingerprint_counts_repeated_shingles():
     words = ["a", "b", "c", "d", "e", "a", "b", "c", "d"]
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 4]), 42) for i in range(6)]
