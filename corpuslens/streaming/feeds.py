@@ -195,8 +195,9 @@ def enrich_batch(batch: DataFrame, batch_id: int, out_dir: str, lex: Lexicons) -
     rows = rows.withColumns({
         "domain_key": domain_key("query_domain"), "year": F.year("submission_date").cast("int"),
     }).select(*ENRICHED_COLUMNS)
+    # Gathered by partition first; otherwise every task would write a file for each domain and year.
     (
-        rows.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        rows.hint("rebalance", "domain_key", "year").withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("domain_key", "year", "batch_id").parquet(f"{out_dir}/table")
     )

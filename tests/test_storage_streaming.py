@@ -236,6 +236,17 @@ def test_stream_load_and_word_counts_survive_a_restart(spark, sf001):
     assert rows_of(counts) == rows_of(batch)
 
 
+def test_stream_load_writes_one_file_for_each_domain_and_year_of_a_batch(spark, sf001):
+    lex = Lexicons.from_tables(stop_words=tables.read_table(spark, sf001, "stop_words"),
+                               sentiment_lexicon=tables.read_table(spark, sf001, "sentiment_lexicon"))
+    entries = tables.read_table(spark, sf001, "feed_entries").limit(200).repartition(4)
+    out = fresh_dir()
+    feeds.enrich_batch(entries, 0, out, lex)
+    table = feeds.read_enriched_stream_table(spark, out)
+    parts = table.select("domain_key", "year").distinct().count()
+    assert 1 < parts < table.count() and table.select(F.input_file_name()).distinct().count() == parts
+
+
 def test_slice_store_scan_skips_years_never_stored(spark):
     root = os.path.join(fresh_dir(), "slices")
     rows = jobs.enrich(edge_papers(spark), LEX).select("domain_key", "year", *tables.RAW_COLUMNS)
