@@ -7,29 +7,15 @@ overwrite semantics, so a failed job leaves the previous files in place.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslens.session import session_conf
 from corpuslens.sources.tables import RAW_COLUMNS
 
 
-@contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str):
-    """Set a session setting for the duration of one write, then restore it."""
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
 def write_partitioned_dynamic(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write a Parquet dataset, replacing only the partitions present in ``df``.
 
@@ -90,7 +76,7 @@ def replace_domains(df: DataFrame, table: str, domain_column: str = "domain_key"
             ordered.limit(0).write.format(fmt).options(**(options or {}))
             .partitionBy(domain_column, year_column).saveAsTable(table)
         )
-    with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         ordered.hint("rebalance", domain_column, year_column).write.mode("overwrite").insertInto(table)
     written = {
         (r[0], r[1]) for r in ordered.select(domain_column, year_column).distinct().collect()

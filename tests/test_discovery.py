@@ -145,3 +145,22 @@ def test_author_profiles(spark):
     assert got["Bo"] == (2, D(2020, 1, 1), D(2021, 1, 1), 1, 2)
     assert got["Cy"] == (1, D(2019, 1, 1), D(2019, 1, 1), 1, 2)
     assert got["Dee"][:4] == (1, D(2022, 1, 1), D(2022, 1, 1), 1) and got["Dee"][4] == pytest.approx(3000, rel=0.05)
+
+
+def test_sketches_of_crowded_papers_are_merged_without_sorting(spark):
+    day, crowd = datetime.date(2020, 1, 1), [f"C{i}" for i in range(2000)]
+    rows = [(None, None, day, f"p{i}", crowd[i:], "a", [], "x") for i in range(4)] + [(None, None, day, "q", ["C9", "Ann"], "a", [], "x")]
+    bus, store = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+    bus.waitUntilEmpty(30_000)
+    before = store.executionsCount()
+    profiles = author_profiles(spark.createDataFrame(rows, STORED_SCHEMA))
+    bus.waitUntilEmpty(30_000)
+    runs = [store.executionsList().apply(i) for i in range(before, store.executionsCount())]
+    fallbacks = []
+    for run in runs:
+        values = store.executionMetrics(run.executionId())
+        metrics = [run.metrics().apply(i) for i in range(run.metrics().size())]
+        fallbacks += [values.get(m.accumulatorId()) for m in metrics if m.name() == "number of sort fallback tasks"]
+    assert fallbacks and all(f.isEmpty() or f.get() == "0" for f in fallbacks)
+    got = {r["author"]: r["coauthors"] for r in profiles.collect()}
+    assert got["Ann"] == 1 and got["C9"] == pytest.approx(2000, rel=0.05)
