@@ -30,6 +30,8 @@ _KNOWN_WORDS = 1 << 17
 _BLOCK = 1 << 10
 #: Documents that a task holds the results of at once.
 _DOCUMENTS = 512
+#: Shingles of the documents that are compared as one block; each document counts as some more.
+_BLOCK_SHINGLES, _PER_DOCUMENT = 1 << 18, 64
 
 
 class _WordHashes(dict):
@@ -119,15 +121,29 @@ def least_matches(compared: int, percent: int, miss: float = MISS) -> int:
     return compared + 1
 
 
-def _asked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The sets that occur in ``pairs``. Their rows are stored, so that Spark only moves ``sets`` when these are many."""
-    rows = stored(pairs.select(F.col("low").alias("row")).union(pairs.select("high")).distinct(), "asked-rows")
-    return sets.join(rows, "row", "left_semi")
+def _stay(own: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Positions of the pairs of signatures that may be alike enough, compared batch by batch."""
+    left, equal = np.arange(len(other)), np.zeros(len(other), int)
+    for at in range(0, other.shape[1], BATCH):
+        ours = own[:, at : at + BATCH] if len(own) == 1 else own[left, at : at + BATCH]
+        equal = equal + (ours == other[left, at : at + BATCH]).sum(1)
+        stay = equal >= least_matches(min(at + BATCH, other.shape[1]), percent)
+        left, equal = left[stay], equal[stay]
+    return left
+
+
+def _asked(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of ``rows``. These are stored, so that Spark only moves ``sets`` when they are many."""
+    return sets.join(stored(rows.distinct(), "asked-rows"), "row", "left_semi")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("low").alias("row")).union(pairs.select("high"))
 
 
 def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose sizes and signatures allow the asked similarity."""
-    asked = _asked(pairs, sets)
+    asked = _asked(_ends(pairs), sets)
     sides = [
         asked.select(F.col("row").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("signature").alias(f"signature_{side}"))
         for side in ("low", "high")
@@ -136,12 +152,7 @@ def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             own, other = (np.frombuffer(b"".join(rows[f"signature_{s}"]), "u2").reshape(len(rows), -1) for s in ("low", "high"))
-            left, equal = np.arange(len(rows)), np.zeros(len(rows), int)
-            for at in range(0, own.shape[1], BATCH):
-                equal = equal + (own[left, at : at + BATCH] == other[left, at : at + BATCH]).sum(1)
-                stay = equal >= least_matches(min(at + BATCH, own.shape[1]), percent)
-                left, equal = left[stay], equal[stay]
-            yield rows.iloc[left][["low", "high"]]
+            yield rows.iloc[_stay(own, other, percent)][["low", "high"]]
 
     both = pairs.join(sides[0], "low").join(sides[1], "high")
     sized = both.where(100 * F.least("n_low", "n_high") >= percent * F.greatest("n_low", "n_high"))
@@ -151,7 +162,7 @@ def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets share at least ``percent`` of their union."""
     pairs = stored(_promising(pairs, sets, percent), "promising-pairs")
-    needed = _asked(pairs, sets.select("row", "shingles"))
+    needed = _asked(_ends(pairs), sets.select("row", "shingles"))
 
     own, other = (needed.select(F.col("row").alias(side), F.col("shingles").alias(name)) for side, name in (("low", "own"), ("high", "other")))
     both = pairs.join(own, "low").join(other, "high")
@@ -167,18 +178,66 @@ def _divided_bands(members: DataFrame) -> DataFrame:
     return bands.where("groups > 1").select("band", "main", "n", (F.col("n") - F.col("inside")).alias("outside"))
 
 
-def _band_pairs(members: DataFrame, divided: DataFrame, every: bool, turn: int) -> DataFrame:
-    """Pairs of a band that are in different groups: ``low`` and ``high``, each once.
+def _turn_pairs(members: DataFrame, divided: DataFrame, turn: int) -> DataFrame:
+    """Each member outside its band's largest group with one member of that group, another one in each turn."""
+    both = members.join(divided.select("band", "main"), "band")
+    outside = both.where("group <> main").select("band", F.col("row").alias("own"))
+    met = both.where("group = main").groupBy("band").agg(F.min_by("row", F.xxhash64("row", F.lit(turn))).alias("row"))
+    return outside.join(met, "band").select(F.least("own", "row").alias("low"), F.greatest("own", "row").alias("high")).distinct()
 
-    The members outside the band's largest group meet all others if ``every``,
-    otherwise one member of that group, another one in each turn.
+
+def _blocks(members: DataFrame, divided: DataFrame, sets: DataFrame) -> DataFrame:
+    """Documents dealt into blocks that must be compared: ``first`` and ``second`` block, ``row``, ``group``, ``block``.
+
+    Documents of a large band go to the same few blocks. Two blocks meet if they hold
+    members of one band that are in different groups, and only with the members of such bands.
     """
-    both = members.join(divided.select("band", "main"), "band")
-    outside = both.where("group <> main").select("band", F.col("row").alias("own"), F.col("group").alias("own_group"))
-    if not every:
-        both = both.where("group = main").groupBy("band", "main", "group").agg(F.min_by("row", F.xxhash64("row", F.lit(turn))).alias("row"))
-    met = outside.join(both, "band").where("own_group <> group AND (group = main OR own < row)")
-    return met.select(F.least("own", "row").alias("low"), F.greatest("own", "row").alias("high")).distinct()
+    both = members.join(divided.select("band", "main", "n"), "band")
+    near = both.groupBy("row").agg(F.max_by("main", F.struct("n", "main")).alias("near"))
+    near = stored(near.join(sets.select("row", "n_shingles"), "row"), "crowds")
+    counts = near.groupBy("near").agg(F.ceil(F.sum(F.col("n_shingles") + _PER_DOCUMENT) / _BLOCK_SHINGLES).alias("blocks"))
+    block = F.xxhash64("near", F.pmod(F.xxhash64("row"), "blocks"))
+    entries = stored(both.join(near.join(counts, "near").select("row", block.alias("block")), "row"), "block-members")
+
+    held = entries.groupBy("band", "block").agg(F.max(F.col("group") != F.col("main")).alias("outside"), F.count("*").alias("held"))
+    one, two = held.where("outside").select("band", F.col("block").alias("own"), F.col("held").alias("n_own")), held.select("band", "block")
+    met = one.join(two, "band").where("own <> block OR n_own > 1")
+    met = met.select("band", F.least("own", "block").alias("first"), F.greatest("own", "block").alias("second")).distinct()
+    sides = met.select("band", "first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
+    return sides.join(entries, ["band", "block"]).select("first", "second", "row", "group", "block").distinct()
+
+
+def _block_links(members: DataFrame, divided: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between all documents that share a band but are in different groups: ``low`` and ``high``.
+
+    Pairs of a crowded band are too many to be written as rows, each with its two sets.
+    So sets are dealt out by blocks, and a task compares the documents of two blocks.
+    The comparisons still grow with the members outside the largest group times all members.
+    """
+    dealt = stored(_blocks(members, divided, sets), "blocks")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        sizes, groups, blocks, ids = (rows[c].to_numpy() for c in ("n_shingles", "group", "block", "row"))
+        signatures = np.frombuffer(b"".join(rows["signature"]), "u2").reshape(len(rows), -1)
+        known, codes = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)
+        starts, marked = np.cumsum(sizes) - sizes, np.zeros(len(known), bool)
+        within, found = rows["first"].iat[0] == rows["second"].iat[0], []
+        for i in range(len(rows) - 1):
+            later = np.arange(i + 1, len(rows))
+            alike = 100 * np.minimum(sizes[i], sizes[later]) >= percent * np.maximum(sizes[i], sizes[later])
+            left = later[alike & (groups[later] != groups[i]) & (within | (blocks[later] != blocks[i]))]
+            left = left[_stay(signatures[[i]], signatures[left], percent)]
+            if len(left):
+                own = codes[starts[i] : starts[i] + sizes[i]]
+                marked[own] = True
+                shared = np.array([np.count_nonzero(marked[codes[starts[j] : starts[j] + sizes[j]]]) for j in left])
+                marked[own] = False
+                left = left[100 * shared >= percent * (sizes[i] + sizes[left] - shared)]
+                found.append(np.stack([np.minimum(ids[i], ids[left]), np.maximum(ids[i], ids[left])], 1))
+        return pd.DataFrame(np.concatenate([np.zeros((0, 2), "i8"), *found]), columns=["low", "high"])
+
+    full = dealt.join(_asked(dealt.select("row"), sets.select("row", "n_shingles", "signature", "shingles")), "row")
+    return full.groupBy("first", "second").applyInPandas(compare, "low long, high long").distinct()
 
 
 def _all_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -187,21 +246,22 @@ def _all_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     A band of many near copies would give a pair for every two of them. So while
     the pairs outnumber the band entries several times, each document meets one
     member of its band's largest group, which soon joins most copies. Once
-    that no longer helps, all pairs that are still in different groups are compared.
+    that no longer helps, all that are still in different groups are compared, block by block.
     """
     entries, before, turn = shared.count(), float("inf"), 0
     members = shared.withColumn("group", F.col("row"))
     links = tried = None
     while True:
-        divided = stored(_divided_bands(members), "divided-bands")
+        # The first turn has compared both members of each band of two.
+        divided = stored(_divided_bands(members).where(F.col("n") > (2 if turn else 1)), "divided-bands")
         rest = divided.agg(F.sum(F.col("outside") * F.col("n"))).first()[0] or 0
-        every = rest <= 4 * entries or rest > 0.75 * before
-        pairs = _band_pairs(members, divided, every, turn)
+        if rest <= 4 * entries or rest > 0.75 * before:
+            found = stored(_block_links(members, divided, sets, percent), "links")
+            return links.unionByName(found) if links else found
+        pairs = _turn_pairs(members, divided, turn)
         pairs = stored(pairs.join(tried, ["low", "high"], "left_anti") if tried else pairs, "band-pairs")
         found = stored(_links(pairs, sets, percent), "links")
         links = links.unionByName(found) if links else found
-        if every:
-            return links
         tried = tried.unionByName(pairs) if tried else pairs
         groups = components(links, "joined-sets").select(F.col("node").alias("row"), "component")
         members = stored(shared.join(groups, "row", "left").select("band", "row", F.coalesce("component", "row").alias("group")), "grouped-bands")

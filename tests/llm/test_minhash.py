@@ -59,6 +59,29 @@ def test_large_group_of_near_copies_is_joined(spark):
     assert found == _expected(texts)
 
 
+def test_crowd_of_unlike_copies_is_compared_in_blocks(spark, monkeypatch):
+    """Most pairs share a band, but few are alike enough: no table may hold a row for each pair."""
+    rng = random.Random(6)
+    texts = {}
+    for i in range(300):
+        text = [f"b{k}" for k in range(100)]
+        for k in rng.sample(range(100), rng.choice([1, 3, 3, 3])):
+            text[k] = f"x{i}"
+        texts[i] = " ".join(text)
+    rows, stored = {}, minhash.stored
+
+    def counted(df, label):
+        out = stored(df, label)
+        rows[label] = max(rows.get(label, 0), out.count())
+        return out
+
+    monkeypatch.setattr(minhash, "stored", counted)
+    monkeypatch.setattr(minhash, "_BLOCK_SHINGLES", 1 << 13, raising=False)  # some blocks, so that they meet
+    found = {i: (n, g) for i, n, g in _found(spark, list(texts.items()))}
+    assert found == _expected(texts)
+    assert max(rows.values()) <= rows["shared-bands"]
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     rows = [(5, "a b c d e"), (5, "a b c d e"), (None, "a b c d e"), (None, "only this row says so"), (3, "A B C D E")]
     assert sorted(_found(spark, rows), key=str) == sorted([(5, 2, 3), (5, 2, 3), (None, 2, 3), (None, 2, None), (3, 2, 3)], key=str)
